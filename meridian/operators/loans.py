@@ -132,3 +132,56 @@ def reject_counts(validated: DataFrame) -> DataFrame:
         .groupBy("rule")
         .agg(F.count("*").alias("rows"))
     )
+
+
+def best_threshold_rule(train: DataFrame, holdout: DataFrame, features: list[str]) -> DataFrame:
+    """Best single-feature rule ``value < q`` or ``value > q`` by hold-out F1 over train quartiles.
+
+    Candidates (feature x quartile x direction) are a literal-sized table;
+    hold-out rows are unpivoted per feature and joined to their feature's
+    candidates, so each hold-out row meets six candidates.
+    """
+    qs = (0.25, 0.5, 0.75)
+    quart = train.agg(
+        *[F.percentile(F.col(f).cast("double"), F.array(*[F.lit(q) for q in qs])).alias(f"_q{i}") for i, f in enumerate(features)]
+    )
+    cands = quart.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_fi"),
+                        F.lit(f).alias("feature"),
+                        F.lit(q).alias("quantile"),
+                        F.col(f"_q{i}")[k].alias("threshold"),
+                        F.lit(d).alias("direction"),
+                        F.lit(di).alias("_di"),
+                    )
+                    for i, f in enumerate(features)
+                    for k, q in enumerate(qs)
+                    for di, d in enumerate(("<", ">"))
+                ]
+            )
+        ).alias("c")
+    ).select("c.*")
+    long = holdout.select(
+        "label", F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in features])).alias("x")
+    ).select("label", "x.feature", "x.v")
+    # At most three quartiles x two directions per feature.
+    j = long.join(F.broadcast(cands), "feature")
+    pred = F.coalesce(
+        F.when(F.col("direction") == "<", F.col("v") < F.col("threshold")).otherwise(F.col("v") > F.col("threshold")), F.lit(False)
+    )
+    g = j.withColumn("_p", pred).groupBy("_fi", "feature", "quantile", "threshold", "direction", "_di").agg(
+        F.count("*").alias("n"),
+        F.count_if("_p").alias("pp"),
+        F.count_if(F.col("_p") & (F.col("label") == 1)).alias("tp"),
+        F.count_if(F.col("label") == 1).alias("pos"),
+    )
+    g = g.where((F.col("pp") > 0) & (F.col("pp") < F.col("n")))
+    precision = F.when(F.col("pp") > 0, F.col("tp") / F.col("pp")).otherwise(0.0)
+    recall = F.when(F.col("pos") > 0, F.col("tp") / F.col("pos")).otherwise(0.0)
+    g = g.withColumn("_pr", precision).withColumn("_re", recall)
+    g = g.withColumn("f1", F.when(F.col("_pr") + F.col("_re") > 0, 2 * F.col("_pr") * F.col("_re") / (F.col("_pr") + F.col("_re"))).otherwise(0.0))
+    best = g.groupBy().agg(F.min_by(F.struct("feature", "quantile", "threshold", "direction", "f1"), F.struct(-F.col("f1"), "_fi", "quantile", "_di")).alias("b"))
+    return best.where(F.col("b").isNotNull()).select("b.*")
