@@ -83,30 +83,36 @@ def severity_rank(col: str = "severity"):
     return rank
 
 
-def trigger_cooldown(firings: DataFrame, cooldown_hours: int = COOLDOWN_HOURS) -> DataFrame:
+def trigger_cooldown(firings: DataFrame, cooldown_hours: int = COOLDOWN_HOURS, initial_state: DataFrame | None = None) -> DataFrame:
     """Accepted firings per model: outranking the active trigger, none accepted in the previous cooldown.
 
     Accepted triggers stay active and must strictly outrank each other, so a
     model accepts at most one trigger per severity rank; the fold over the
     ordered firings is therefore at most four rounds of "first eligible
     firing after the last accepted one", each a join with a one-row-per-model
-    state and a grouped ``min_by``.
+    state and a grouped ``min_by``.  ``initial_state`` (model_id, _last_us,
+    _active) continues the fold from earlier firings.
     """
     f = firings.withColumn("_rank", severity_rank()).withColumn("_us", F.unix_micros("ts"))
     order = F.struct("_us", "rule_order", "instance_id")
-    state = None
+
+    def eligible():
+        return (F.col("_us") >= F.col("_last_us") + cooldown_hours * HOUR_US) & (F.col("_rank") > F.col("_active"))
+
     accepted = []
-    for _ in range(len(SEVERITY_RANK)):
-        if state is None:
-            cand = f
+    state = None
+    for round_no in range(len(SEVERITY_RANK)):
+        if round_no == 0:
+            if initial_state is None:
+                cand = f
+            else:
+                # One row per model.
+                cand = f.join(F.broadcast(initial_state), "model_id", "left").where(F.col("_last_us").isNull() | eligible())
         else:
-            cand = f.join(F.broadcast(state), "model_id").where(
-                (F.col("_us") >= F.col("_last_us") + cooldown_hours * HOUR_US) & (F.col("_rank") > F.col("_active"))
-            )
+            cand = f.join(F.broadcast(state), "model_id").where(eligible())
         picked = cand.groupBy("model_id").agg(F.min_by(F.struct("ts", "_us", "trigger_type", "severity", "_rank"), order).alias("a"))
         picked = picked.select("model_id", "a.*")
         accepted.append(picked.select("model_id", "ts", "trigger_type", "severity", "_rank"))
-        # The state holds one row per model.
         state = picked.select("model_id", F.col("_us").alias("_last_us"), F.col("_rank").alias("_active"))
     out = accepted[0]
     for a in accepted[1:]:
@@ -114,3 +120,11 @@ def trigger_cooldown(firings: DataFrame, cooldown_hours: int = COOLDOWN_HOURS) -
     return out.select(
         "model_id", "ts", "trigger_type", "severity", F.col("_rank").alias("priority"), F.lit(DATA_WINDOW_DAYS).alias("data_window_days")
     )
+
+
+def cooldown_state(accepted: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """(model_id, _last_us, _active) after ``accepted``: both grow with every accepted trigger."""
+    s = accepted.select("model_id", F.unix_micros("ts").alias("_last_us"), F.col("priority").cast("int").alias("_active"))
+    if previous is not None:
+        s = s.unionByName(previous.select("model_id", "_last_us", F.col("_active").cast("int")))
+    return s.groupBy("model_id").agg(F.max("_last_us").alias("_last_us"), F.max("_active").alias("_active"))
