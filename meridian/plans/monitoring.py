@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import catalog, evaluation, gates, monitoring, predictions
 from meridian.sources.sinks import append_log, write_report, write_result
-from meridian.sources.tables import read_table
+from meridian.sources.tables import NAN_SAFE_DUCKDB, read_table
 
 
 def _merged_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +274,7 @@ SELECT model_version, n AS sample_count, accuracy, precision, recall, f1,
 FROM f
 """
 
-METRIC_HISTOGRAMS_SQL = """
+METRIC_HISTOGRAMS_SQL = NAN_SAFE_DUCKDB + """
 WITH v AS (
   SELECT 'latency_seconds' AS metric, latency_ms / 1000.0 AS v FROM prediction_requests WHERE status_code = 200
   UNION ALL SELECT 'probability', probability FROM prediction_requests WHERE status_code = 200

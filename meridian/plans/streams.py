@@ -4,13 +4,14 @@ from meridian.streaming.feedback import stream_feedback
 from meridian.streaming.rates import stream_rates
 from meridian.streaming.scoring import stream_scoring
 from meridian.streaming.triggers import stream_triggers
+from meridian.sources.tables import NAN_SAFE_DUCKDB
 
 __all__ = ["stream_feedback", "stream_rates", "stream_scoring", "stream_triggers"]
 
 
 # Reference SQL (DuckDB): what each stream's final result equals over the whole tables.
 
-STREAM_SCORING_SQL = """
+STREAM_SCORING_SQL = NAN_SAFE_DUCKDB + """
 WITH v AS (
   SELECT *, coalesce(loan_amount > 0 AND income >= 0 AND credit_score BETWEEN 300 AND 850 AND debt_to_income BETWEEN 0 AND 1
                      AND employment_years BETWEEN 0 AND 40 AND NOT isnan(loan_amount) AND NOT isnan(income)
@@ -25,7 +26,7 @@ SELECT request_id, logged_at, valid, risk_score,
 FROM s
 """
 
-STREAM_RATES_SQL = """
+STREAM_RATES_SQL = NAN_SAFE_DUCKDB + """
 WITH s AS (SELECT * FROM prediction_requests WHERE status_code = 200)
 SELECT 'pred_1m' AS kind, time_bucket(INTERVAL 1 MINUTE, ts) AS window_start, NULL::INT AS band, count(*) AS rows,
        count(*) / 60.0 AS rate

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.operators import triggers
-from meridian.sources.tables import read_table
+from meridian.sources.tables import NAN_SAFE_DUCKDB, read_table
 
 
 def retraining_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def trigger_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the trigger jobs.
 
-RETRAINING_TRIGGERS_SQL = """
+RETRAINING_TRIGGERS_SQL = NAN_SAFE_DUCKDB + """
 WITH s AS (
   SELECT model_id, instance_id, ts, CASE WHEN isnan(accuracy) THEN NULL ELSE accuracy END AS accuracy, CASE WHEN isnan(error_rate) THEN NULL ELSE error_rate END AS error_rate,
          CASE WHEN isnan(f1_score) THEN NULL ELSE f1_score END AS f1_score, CASE WHEN isnan(data_drift_score) THEN NULL ELSE data_drift_score END AS data_drift_score,

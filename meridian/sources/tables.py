@@ -123,3 +123,9 @@ def nan_to_null(col: str) -> Column:
     """A double column with NaN turned into NULL."""
     c = F.col(col)
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+
+
+# Prefix for reference SQL run in DuckDB over these Parquet files: the files'
+# min/max statistics leave NaN out, and DuckDB's statistics propagation would
+# then fold isnan() to false and keep NaN values that the SQL means to drop.
+NAN_SAFE_DUCKDB = "SET disabled_optimizers = 'statistics_propagation';\n"
