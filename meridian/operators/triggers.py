@@ -32,9 +32,9 @@ RULES = (
 
 
 def clean_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per (model_id, instance_id, ts), NaN metrics as NULL."""
+    """One row per (model_id, instance_id, ts), NaN metrics as NULL; ts as an instant (UTC wall clock if stored without zone)."""
     metrics = sorted({r[0] for r in RULES})
-    rows = snapshots.dropDuplicates(["model_id", "instance_id", "ts"])
+    rows = snapshots.withColumn("ts", F.col("ts").cast("timestamp")).dropDuplicates(["model_id", "instance_id", "ts"])
     for m in metrics:
         rows = rows.withColumn(m, F.when(F.isnan(F.col(m)), F.lit(None).cast("double")).otherwise(F.col(m)))
     return rows.select("model_id", "instance_id", "ts", *metrics)
