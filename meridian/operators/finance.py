@@ -278,6 +278,7 @@ def roi_interval(costs: DataFrame, streams: DataFrame, draws: int = 1000, seed:
     roi = totals.join(cost, "experiment_id").select(
         "experiment_id", (100.0 * (F.col("rev") - F.col("cost")) / F.col("cost")).alias("roi")
     )
+    # Exactly ``draws`` values per experiment, so Spark's in-buffer percentile is bounded.
     return roi.groupBy("experiment_id").agg(
         F.percentile("roi", F.lit(0.025)).alias("roi_p025"), F.percentile("roi", F.lit(0.975)).alias("roi_p975")
     )

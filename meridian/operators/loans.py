@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.operators.evaluation import binary_metrics
+from meridian.operators.ordering import exact_percentiles
 
 
 def status_label(status: str = "loan_status") -> Column:
@@ -142,28 +143,23 @@ def best_threshold_rule(train: DataFrame, holdout: DataFrame, features: list[str
     candidates, so each hold-out row meets six candidates.
     """
     qs = (0.25, 0.5, 0.75)
-    quart = train.agg(
-        *[F.percentile(F.col(f).cast("double"), F.array(*[F.lit(q) for q in qs])).alias(f"_q{i}") for i, f in enumerate(features)]
+    index = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i))])
+    train_long = train.select(
+        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in features])).alias("x")
+    ).select("x.feature", "x.v")
+    quartiles = exact_percentiles(train_long, ["feature"], "v", qs, name="q")
+    directions = F.array(*[F.struct(F.lit(d).alias("direction"), F.lit(di).alias("_di")) for di, d in enumerate(("<", ">"))])
+    cands = (
+        quartiles.select("feature", F.posexplode("q").alias("_k", "threshold"))
+        .select(
+            index[F.col("feature")].alias("_fi"),
+            "feature",
+            F.array(*[F.lit(q) for q in qs])[F.col("_k")].alias("quantile"),
+            "threshold",
+            F.explode(directions).alias("d"),
+        )
+        .select("_fi", "feature", "quantile", "threshold", "d.direction", "d._di")
     )
-    cands = quart.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_fi"),
-                        F.lit(f).alias("feature"),
-                        F.lit(q).alias("quantile"),
-                        F.col(f"_q{i}")[k].alias("threshold"),
-                        F.lit(d).alias("direction"),
-                        F.lit(di).alias("_di"),
-                    )
-                    for i, f in enumerate(features)
-                    for k, q in enumerate(qs)
-                    for di, d in enumerate(("<", ">"))
-                ]
-            )
-        ).alias("c")
-    ).select("c.*")
     long = holdout.select(
         "label", F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in features])).alias("x")
     ).select("label", "x.feature", "x.v")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.stats import safe_div
 from meridian.operators.evaluation import binary_metrics
+from meridian.operators.ordering import exact_percentiles
 from meridian.sources.tables import DEFAULT_AS_OF, ts_literal
 
 
@@ -107,7 +108,7 @@ def metric_histograms(served: DataFrame) -> DataFrame:
 
 def quantile_label(served: DataFrame, by: str = "experiment_id", q: float = 0.85) -> DataFrame:
     """high_risk when risk_score is strictly above its key's q-quantile (linear interpolation)."""
-    cuts = served.groupBy(by).agg(F.percentile(F.col("risk_score"), F.lit(q)).alias("p85"))
+    cuts = exact_percentiles(served, [by], "risk_score", [q]).select(by, F.col("percentiles")[0].alias("p85"))
     # One row per experiment: a bounded side.
     out = served.join(F.broadcast(cuts), by, "left")
     return out.select("request_id", by, "p85", (F.col("risk_score") > F.col("p85")).alias("high_risk"))
@@ -126,10 +127,12 @@ def rollback_check(
     max_p99_ms: float = 800.0,
 ) -> DataFrame:
     """First hourly window per key whose error rate or p99 latency breached its limit."""
-    hourly = requests.groupBy(by, F.window("ts", "1 hour").start.alias("hour")).agg(
-        (F.count_if(F.col("status_code") >= 500) / F.count("*")).alias("error_rate"),
-        F.percentile(F.col("latency_ms"), F.lit(0.99)).alias("p99_latency"),
+    timed = requests.withColumn("hour", F.window("ts", "1 hour").start)
+    rates = timed.groupBy(by, "hour").agg((F.count_if(F.col("status_code") >= 500) / F.count("*")).alias("error_rate"))
+    p99 = exact_percentiles(timed, [by, "hour"], "latency_ms", [0.99]).select(
+        by, "hour", F.col("percentiles")[0].alias("p99_latency")
     )
+    hourly = rates.join(p99, [by, "hour"], "left")
     reason = F.when(F.col("error_rate") > max_error_rate, "error_rate").when(
         F.col("p99_latency") > max_p99_ms, "latency"
     )

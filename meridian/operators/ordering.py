@@ -1,11 +1,13 @@
-"""Running totals in a global order without putting a whole key in one task.
-
-ROC and PR curves, the AUC and the KS statistic all need cumulative counts
-in score order.  A window partitioned by the key alone would sort every
-distinct score of a hot model or feature in one task.  Instead the ordered
-values are cut into range buckets per key: bucket totals are tiny, so their
-offsets come from a small window, and the running sums inside each
-(key, bucket) partition are spread over many tasks.
+"""Running totals and exact percentiles in a global order without putting a whole key in one task.
+
+ROC and PR curves, the AUC, the KS statistic and exact percentiles all need
+cumulative counts in value order.  A window partitioned by the key alone
+would sort every distinct value of a hot model or feature in one task, and
+Spark's exact ``percentile`` aggregate keeps every distinct value of a
+group in one buffer.  Instead the ordered values are cut into range buckets
+per key: bucket totals are tiny, so their offsets come from a small window,
+and the running sums inside each (key, bucket) partition are spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -50,3 +52,52 @@ def running_totals(
     for v in values:
         out = out.withColumn(f"{prefix}{v}", F.col(f"_off_{v}") + F.sum(v).over(inside))
     return out.drop("_o", "_lo", "_hi", "_b", *[f"_off_{v}" for v in values])
+
+
+def exact_percentiles(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    probs,
+    buckets: int = DEFAULT_BUCKETS,
+    name: str = "percentiles",
+) -> DataFrame:
+    """(keys..., ``name``): per key, the exact percentiles of ``value`` at ``probs``, in that order.
+
+    Percentiles interpolate linearly between order statistics as NumPy and
+    Spark's ``percentile`` do: position ``(n-1)*p`` between the values at
+    ranks floor and ceil.  NULL and NaN values are left out; a key with no
+    values has no row.  The work is a count per (key, value), bucketed
+    running totals, and a lookup of the (at most two) values whose rank
+    ranges cover each position, so no task holds all values of a key.
+    """
+    v = F.col(value).cast("double")
+    counts = (
+        df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys, v.alias("_v")).agg(F.count("*").alias("_c"))
+    )
+    ranked = running_totals(counts, keys, "_v", ["_c"], buckets=buckets)
+    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    targets = (
+        sizes.select(*keys, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_q"))
+        .withColumn("_pos", (F.col("_n") - 1) * F.col("_q"))
+        .withColumn("_lo", F.floor("_pos"))
+        .withColumn("_hi", F.ceil("_pos"))
+    )
+    first_rank = F.col("cum__c") - F.col("_c")
+
+    def covers(rank: str):
+        return (first_rank <= F.col(rank)) & (F.col(rank) < F.col("cum__c"))
+
+    # One row per key and percentile; a distinct value covers a rank range,
+    # so each target meets at most two values.
+    hits = ranked.join(F.broadcast(targets), keys).where(covers("_lo") | covers("_hi"))
+    at = hits.groupBy(*keys, "_i").agg(
+        F.max("_pos").alias("_pos"),
+        F.max("_lo").alias("_lo"),
+        F.max(F.when(covers("_lo"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(covers("_hi"), F.col("_v"))).alias("_vhi"),
+    )
+    interpolated = F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
+    at = at.withColumn("_x", F.when(F.col("_vhi") == F.col("_vlo"), F.col("_vlo")).otherwise(interpolated))
+    out = at.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_i", "_x"))).alias("_xs"))
+    return out.select(*keys, F.transform("_xs", lambda x: x["_x"]).alias(name))

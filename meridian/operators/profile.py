@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
+from meridian.operators.ordering import exact_percentiles
+
 
 def _is_null(df: DataFrame, c: str):
     col = F.col(c)
@@ -68,7 +70,11 @@ def string_columns(df: DataFrame, exclude=("desc",)) -> list[str]:
 
 
 def profile_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, extremes and interpolated quartiles per numeric column."""
+    """Count, mean, sample deviation, extremes and interpolated quartiles per numeric column.
+
+    Moments come from one pass over the table; the quartiles from the
+    distributed exact percentiles over the unpivoted (column, value) rows.
+    """
     cols = columns or numeric_columns(df)
     aggs = []
     for i, c in enumerate(cols):
@@ -78,7 +84,6 @@ def profile_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFram
             F.avg(v).alias(f"m{i}"),
             F.stddev_samp(v).alias(f"s{i}"),
             F.min(v).alias(f"lo{i}"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
             F.max(v).alias(f"hi{i}"),
         ]
     one = df.agg(*aggs)
@@ -91,16 +96,29 @@ def profile_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFram
                     F.col(f"m{i}").alias("mean"),
                     F.col(f"s{i}").alias("std"),
                     F.col(f"lo{i}").alias("min"),
-                    F.col(f"q{i}")[0].alias("p25"),
-                    F.col(f"q{i}")[1].alias("p50"),
-                    F.col(f"q{i}")[2].alias("p75"),
                     F.col(f"hi{i}").alias("max"),
                 )
                 for i, c in enumerate(cols)
             ]
         )
     )
-    return one.select(rows.alias("r")).select("r.*")
+    moments = one.select(rows.alias("r")).select("r.*")
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])).alias("x")
+    ).select("x.column_name", "x.v")
+    quartiles = exact_percentiles(long, ["column_name"], "v", (0.25, 0.5, 0.75), name="q")
+    out = moments.join(quartiles, "column_name", "left")
+    return out.select(
+        "column_name",
+        "count",
+        "mean",
+        "std",
+        "min",
+        F.col("q")[0].alias("p25"),
+        F.col("q")[1].alias("p50"),
+        F.col("q")[2].alias("p75"),
+        "max",
+    )
 
 
 def profile_categories(df: DataFrame, columns: list[str] | None = None, top: int = 10) -> DataFrame:

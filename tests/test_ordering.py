@@ -32,3 +32,21 @@ def test_running_totals_match_cumsum(spark, buckets, descending):
     merged = got.merge(pdf, on=["k", "v"])
     assert len(merged) == len(pdf) == len(got)
     assert (merged["cum_c"] == merged["want"]).all()
+
+
+def test_exact_percentiles_match_numpy(spark):
+    import numpy as np
+
+    from meridian.operators.ordering import exact_percentiles
+
+    rows = _rows()
+    rows += [("a", None, 1), ("nan", float("nan"), 1), ("nulls", None, 1)]
+    df = spark.createDataFrame(rows, "k string, v double, c int").repartition(6)
+    probs = (0.0, 0.2, 0.33, 0.5, 0.85, 0.99, 1.0)
+    got = {r.k: r.percentiles for r in exact_percentiles(df, ["k"], "v", probs, buckets=16).collect()}
+    # Keys without a usable value have no row.
+    assert set(got) == {"hot", "a", "b", "single"}
+    for key, values in got.items():
+        sample = [v for k, v, _ in rows if k == key and v is not None]
+        want = np.percentile(sample, [100 * p for p in probs])
+        assert values == pytest.approx(list(want), rel=1e-12, abs=1e-15)
