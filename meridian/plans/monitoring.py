@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meridian.operators import catalog, evaluation, gates, monitoring, predictions
 from meridian.sources.sinks import append_log, write_report, write_result
 from meridian.sources.tables import NAN_SAFE_DUCKDB, read_table
+from meridian.streaming import merge
 
 
 def _merged_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +30,11 @@ def _labelled_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts served predictions and label feedback into the merged table; rejects unmatched feedback.
 
-    The merge is idempotent, so a stopped run is resumed by running it again.
+    The upsert runs as a file stream with a checkpoint, one state version per
+    micro-batch, so a stopped run resumes from the last input it processed
+    and a rerun over the same inputs leaves the same table.
     """
-    state = _merged_state(spark, data_dir)
+    state = merge.latest_state(spark, merge.merge_stream(spark, data_dir))
     fb = read_table(spark, data_dir, "label_feedback")
     write_result(predictions.unmatched_feedback(state, fb), "merged_predictions_rejects")
     return write_result(predictions.merged_view(state), "merged_predictions")

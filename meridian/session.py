@@ -73,5 +73,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def path_is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on the file system Spark reads from."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def local_dir_exists(path: str) -> bool:
     return os.path.isdir(path)

@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meridian.session import output_path, path_exists
+from meridian.session import output_path, path_exists, path_is_dir
 
 
 def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -22,15 +22,18 @@ def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, max_files: int = 1) -> DataFrame:
-    """A table's Parquet file(s) as a file stream with the table's schema."""
+    """A table as a file stream with the table's schema.
+
+    ``<data_dir>/<table>.parquet`` may be one file or a folder of Parquet
+    files; new files added to the folder are picked up by later runs.
+    """
     folder = data_dir.rstrip("/")
-    schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    path = f"{folder}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if path_is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def batch_writer(root: str, *outputs: tuple[str, callable]):

@@ -65,3 +65,38 @@ def test_stratified_split_keeps_class_shares(spark, small_dir):
         total = sum(n for (s, lab), n in shares.items() if lab == label)
         for split, share in (("train", 0.6), ("validation", 0.2), ("test", 0.2)):
             assert shares[(split, label)] == pytest.approx(share * total, abs=1.5)
+
+
+def test_merge_resumes_from_the_last_processed_input(spark, small_dir, tmp_path):
+    from meridian.operators import predictions
+    from meridian.streaming import merge
+
+    # Each table as a folder of files; the second half of each arrives after a stop.
+    requests = pq.read_table(os.path.join(small_dir, "prediction_requests.parquet"))
+    feedback = pq.read_table(os.path.join(small_dir, "label_feedback.parquet"))
+    data = tmp_path / "tables"
+    for name, table in (("prediction_requests", requests), ("label_feedback", feedback)):
+        os.makedirs(data / f"{name}.parquet")
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), str(data / f"{name}.parquet" / "part-0.parquet"))
+    root = merge.merge_stream(spark, str(data))
+    first = predictions.merged_view(merge.latest_state(spark, root)).count()
+    for name, table in (("prediction_requests", requests), ("label_feedback", feedback)):
+        half = table.num_rows // 2
+        pq.write_table(table.slice(half), str(data / f"{name}.parquet" / "part-1.parquet"))
+    root = merge.merge_stream(spark, str(data))
+    versions = sorted(r.batch for r in spark.read.parquet(f"{root}/state").select("batch").distinct().collect())
+    assert len(versions) >= 2
+    resumed = predictions.merged_view(merge.latest_state(spark, root))
+    whole = predictions.merged_view(
+        predictions.fold(
+            predictions.prediction_state(read_table(spark, small_dir, "prediction_requests")),
+            predictions.label_state(read_table(spark, small_dir, "label_feedback")),
+        )
+    )
+    cols = list(predictions.MERGED_COLUMNS)
+    assert first < resumed.count()
+    assert _rows(resumed, cols) == _rows(whole, cols)
+    # A third run with no new input leaves the table as it is.
+    again = predictions.merged_view(merge.latest_state(spark, merge.merge_stream(spark, str(data))))
+    assert _rows(again, cols) == _rows(whole, cols)
