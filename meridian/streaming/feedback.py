@@ -2,11 +2,14 @@
 
 Both tables are read as streams.  A watermarked stream-stream interval join
 pairs each served prediction row with feedback received within 30 days of
-it; Spark drops join state once the watermarks pass the bound.  Served
-prediction keys are logged too, so the final step can keep only pairs whose
-prediction is the request's first one, then take the latest matching label.
-Feedback outside the bound, or later than the watermark, is left to the
-batch merge of the merged predictions table.
+it; Spark drops join state once the watermarks pass the bound.  Every
+micro-batch appends its pairs and folds their labels into a live labels
+table (latest label per request, one version per batch).  Served prediction
+keys are logged too, so the final step can keep only pairs whose prediction
+is the request's first one, then take the latest matching label.  Feedback
+that matched nothing within the bound, or arrived behind the watermark, is
+written to a late-feedback table for the batch merge of the merged
+predictions table, which folds every label whatever its delay.
 """
 
 from __future__ import annotations
@@ -14,7 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.operators import predictions
+from meridian.session import path_exists
 from meridian.streaming.runtime import batch_writer, read_output, read_stream, run_available, stream_root
+from meridian.sources.tables import read_table
 
 DELAY_BOUND = "30 days"
 
@@ -39,12 +45,33 @@ def stream_feedback(spark: SparkSession, data_dir: str, delay_bound: str = DELAY
         ),
         "inner",
     ).drop("f_request_id")
-    run_available(joined.writeStream.foreachBatch(batch_writer(root, ("matched", lambda b: b))), root, "matched")
+    append_pairs = batch_writer(root, ("matched", lambda b: b))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        append_pairs(batch, batch_id)
+        fold_live_labels(spark, root, batch, batch_id)
+
+    run_available(joined.writeStream.foreachBatch(process), root, "matched")
     keys = read_stream(spark, data_dir, "prediction_requests").where(F.col("status_code") == 200).select(
         "request_id", F.col("ts").alias("p_ts"), F.col("logged_at").alias("p_logged_at")
     )
     run_available(keys.writeStream.foreachBatch(batch_writer(root, ("predictions", lambda b: b))), root, "predictions")
-    return final_labels(read_output(spark, root, "predictions"), read_output(spark, root, "matched"))
+    matched = read_output(spark, root, "matched")
+    # Feedback the stream did not pair goes to the batch merge.
+    late = read_table(spark, data_dir, "label_feedback").join(matched.select("feedback_id").distinct(), "feedback_id", "left_anti")
+    late.write.mode("overwrite").parquet(f"{root}/late_feedback")
+    return final_labels(read_output(spark, root, "predictions"), matched)
+
+
+def fold_live_labels(spark: SparkSession, root: str, pairs: DataFrame, batch_id: int) -> None:
+    """Folds a micro-batch's matched labels into the live labels table (latest label per request)."""
+    labels = predictions.label_state(pairs.select(F.col("request_id"), "received_at", "feedback_id", "actual_value"))
+    prev_path = f"{root}/live_labels/batch={batch_id - 1}"
+    previous = spark.read.parquet(prev_path) if batch_id > 0 and path_exists(spark, prev_path) else None
+    if previous is not None:
+        labels = labels.unionByName(previous.select("request_id", "f"))
+    live = labels.groupBy("request_id").agg(F.max("f").alias("f"))
+    live.write.mode("overwrite").parquet(f"{root}/live_labels/batch={batch_id}")
 
 
 def final_labels(predictions: DataFrame, matched: DataFrame) -> DataFrame:
