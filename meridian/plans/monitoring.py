@@ -90,7 +90,8 @@ def metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def _served_first(spark: SparkSession, data_dir: str) -> DataFrame:
     from meridian.sources.tables import served_requests
 
-    return served_requests(read_table(spark, data_dir, "prediction_requests"))
+    # Only the columns the label needs ride through the de-duplication, so the scan reads only those.
+    return served_requests(read_table(spark, data_dir, "prediction_requests"), ["experiment_id", "risk_score"])
 
 
 def quantile_label(spark: SparkSession, data_dir: str) -> DataFrame:
