@@ -118,6 +118,28 @@ def readout(customers: DataFrame, by=("experiment_id",)) -> DataFrame:
     )
 
 
+def chi_square_test(customers: DataFrame, by=("experiment_id",), alpha: float = 0.05) -> DataFrame:
+    """2x2 chi-square (Yates) per key with Cramér's V = sqrt(chi2 / N) and the Wald interval of the lift.
+
+    A zero margin gives statistic 0, p 1, V 0 and, since both rates are then
+    equal and 0 or 1, the interval (0, 0).
+    """
+    counts = arm_counts(customers, by).where((F.col("n_control") > 0) & (F.col("n_treatment") > 0))
+    out = with_wald_interval(with_yates_chi2(with_rates(counts)))
+    n = (F.col("n_control") + F.col("n_treatment")).cast("double")
+    return out.select(
+        *by,
+        "n_control",
+        "n_treatment",
+        "chi2",
+        "chi_p",
+        (F.col("chi_p") < alpha).alias("significant"),
+        F.sqrt(F.col("chi2") / n).alias("cramers_v"),
+        "ci_low",
+        "ci_high",
+    )
+
+
 def welch_t_test(customers: DataFrame, value: str = "revenue", by=("experiment_id",)) -> DataFrame:
     """Welch's t test of ``value`` between treatment and control, per key.
 

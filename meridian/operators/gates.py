@@ -48,6 +48,20 @@ def quality_verdict(thresholds: dict | None = None):
     )
 
 
+STAGE_PREFERENCE = ("Production", "Staging", "None")
+
+
+def latest_model(runs: DataFrame) -> DataFrame:
+    """Per model name, the newest version in the most preferred stage present (Production, Staging, None).
+
+    Archived runs are never chosen; a model with only archived runs has no row.
+    """
+    pref = F.array_position(F.array(*[F.lit(x) for x in STAGE_PREFERENCE]), F.col("stage"))
+    w = Window.partitionBy("model_name").orderBy(pref, F.col("version").desc(), F.col("run_id").desc())
+    ranked = runs.where(pref > 0).withColumn("_rn", F.row_number().over(w))
+    return ranked.where(F.col("_rn") == 1).select("model_name", "version", "run_id", "stage")
+
+
 def model_release_gate(runs: DataFrame, degraded_pct: float = -5.0) -> DataFrame:
     """Verdict per run, and the change against its model's production run."""
     w = Window.partitionBy("model_name").orderBy(F.col("version").desc(), F.col("run_id").desc())

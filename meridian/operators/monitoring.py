@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.stats import safe_div
@@ -185,3 +185,28 @@ def resource_usage(events: DataFrame, as_of: datetime = DEFAULT_AS_OF, capacity:
         level.alias("level"),
         "mean_hold_hours",
     )
+
+
+def _shown(fmt: str, value: Column) -> Column:
+    """``value`` formatted with ``fmt``; NULL stays NULL."""
+    return F.when(value.isNotNull(), F.format_string(fmt, value))
+
+
+def describe_features(requests: DataFrame) -> DataFrame:
+    """Display strings of each request's features: money with thousands separators, ratios as percentages.
+
+    Numbers are rounded half up.  A missing feature gives a missing string;
+    the loan-to-income ratio reads N/A when income is not positive.
+    """
+    amount, income = F.col("loan_amount"), F.col("income")
+    return requests.select(
+        "request_id",
+        _shown("$%,.0f", amount).alias("loan_amount"),
+        _shown("$%,.0f", income).alias("annual_income"),
+        _shown("%.0f", F.col("credit_score")).alias("credit_score"),
+        _shown("%.1f%%", F.col("debt_to_income") * 100).alias("debt_to_income_ratio"),
+        _shown("%.1f years", F.col("employment_years")).alias("employment_years"),
+        F.when(income > 0, _shown("%.1f%%", amount / income * 100))
+        .when(income.isNotNull(), F.lit("N/A"))
+        .alias("loan_to_income_ratio"),
+    )

@@ -25,6 +25,11 @@ def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_result(result, "experiment_readout")
 
 
+def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yates chi-square of conversion per experiment with Cramér's V and the lift interval."""
+    return experiments.chi_square_test(_customers(spark, data_dir))
+
+
 def welch_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's t test of revenue per customer, per experiment."""
     return experiments.welch_t_test(_customers(spark, data_dir), value="revenue")
@@ -291,3 +296,9 @@ SELECT experiment_id, count(*) AS metrics, count_if(p_value < 0.05) AS significa
        count_if(p_value < 0.05 AND impact < 0) AS negative, max(annual) FILTER (WHERE metric = 'revenue') AS revenue_annual
 FROM ({IMPACT_TEST_SQL}) GROUP BY 1
 """
+
+CHI_SQUARE_TEST_SQL = NORMAL_CDF_SQL_MACROS + f"""
+SELECT experiment_id, n_control, n_treatment, chi2, chi_p, chi_p < 0.05 AS significant,
+       sqrt(chi2 / (n_control + n_treatment)) AS cramers_v, ci_low, ci_high
+FROM ({_READOUT_BODY})
+"""

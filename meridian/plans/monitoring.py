@@ -94,6 +94,19 @@ def _served_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return served_requests(read_table(spark, data_dir, "prediction_requests"), ["experiment_id", "risk_score"])
 
 
+def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display strings of every served request's features."""
+    from meridian.sources.tables import REQUEST_FEATURES, served_requests
+
+    served = served_requests(read_table(spark, data_dir, "prediction_requests"), list(REQUEST_FEATURES))
+    return monitoring.describe_features(served)
+
+
+def latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest registered version per model in its most preferred stage."""
+    return gates.latest_model(read_table(spark, data_dir, "model_versions"))
+
+
 def quantile_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.quantile_label(_served_first(spark, data_dir))
 
@@ -320,3 +333,11 @@ SNAPSHOT_RETENTION_SQL = """
 SELECT DISTINCT model_id, instance_id, ts, accuracy, f1_score, error_rate, sample_count FROM model_snapshots
 WHERE ts > TIMESTAMPTZ '2026-10-02 00:00:00+00' AND ts <= TIMESTAMPTZ '2026-11-01 00:00:00+00'
 """
+
+LATEST_MODEL_SQL = """
+SELECT model_name, version, run_id, stage FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_name
+      ORDER BY CASE stage WHEN 'Production' THEN 1 WHEN 'Staging' THEN 2 ELSE 3 END, version DESC, run_id DESC) AS rn
+  FROM model_versions WHERE stage IN ('Production', 'Staging', 'None'))
+WHERE rn = 1
+"""

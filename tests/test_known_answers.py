@@ -129,3 +129,12 @@ def test_classification_report_case(spark):
     assert report["accuracy"].f1 == pytest.approx(0.78)
     assert report["weighted avg"].precision == pytest.approx(0.7715447154471545, rel=1e-12)
     assert report["weighted avg"].f1 == pytest.approx(0.7611842105263159, rel=1e-12)
+
+
+def test_chi_square_report_adds_cramers_v(spark):
+    got = experiments.chi_square_test(_customers(spark, {"a": (45, 500, 65, 500), "z": (0, 10, 0, 12)})).collect()
+    by_id = {r.experiment_id: r for r in got}
+    assert by_id["a"].cramers_v == pytest.approx(0.060724, abs=1e-6)
+    assert not by_id["a"].significant
+    z = by_id["z"]
+    assert (z.chi2, z.chi_p, z.cramers_v, z.ci_low, z.ci_high) == (0.0, 1.0, 0.0, 0.0, 0.0)
