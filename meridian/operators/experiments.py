@@ -140,6 +140,16 @@ def chi_square_test(customers: DataFrame, by=("experiment_id",), alpha: float =
     )
 
 
+def bonferroni(tests: DataFrame, p: str = "chi_p", alpha: float = 0.05, comparisons: int = 2) -> DataFrame:
+    """Judges ``p`` against alpha / comparisons; p-values and intervals are left as they are."""
+    corrected = alpha / comparisons
+    return (
+        tests.withColumn("corrected_alpha", F.lit(corrected))
+        .withColumn("significant", F.col(p) < F.lit(corrected))
+        .withColumn("confidence_level", F.lit(1.0 - corrected))
+    )
+
+
 def welch_t_test(customers: DataFrame, value: str = "revenue", by=("experiment_id",)) -> DataFrame:
     """Welch's t test of ``value`` between treatment and control, per key.
 

@@ -30,6 +30,12 @@ def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.chi_square_test(_customers(spark, data_dir))
 
 
+def bonferroni_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chi-square report judged at alpha .05 split over two comparisons."""
+    tests = experiments.bonferroni(experiments.chi_square_test(_customers(spark, data_dir)))
+    return tests.select("experiment_id", "chi2", "chi_p", "corrected_alpha", "significant", "confidence_level", "ci_low", "ci_high")
+
+
 def welch_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's t test of revenue per customer, per experiment."""
     return experiments.welch_t_test(_customers(spark, data_dir), value="revenue")
@@ -302,3 +308,8 @@ SELECT experiment_id, n_control, n_treatment, chi2, chi_p, chi_p < 0.05 AS signi
        sqrt(chi2 / (n_control + n_treatment)) AS cramers_v, ci_low, ci_high
 FROM ({_READOUT_BODY})
 """
+
+BONFERRONI_READOUT_SQL = NORMAL_CDF_SQL_MACROS + f"""
+SELECT experiment_id, chi2, chi_p, 0.025 AS corrected_alpha, chi_p < 0.025 AS significant, 0.975 AS confidence_level, ci_low, ci_high
+FROM ({_READOUT_BODY})
+"""
