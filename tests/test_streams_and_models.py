@@ -100,3 +100,19 @@ def test_merge_resumes_from_the_last_processed_input(spark, small_dir, tmp_path)
     # A third run with no new input leaves the table as it is.
     again = predictions.merged_view(merge.latest_state(spark, merge.merge_stream(spark, str(data))))
     assert _rows(again, cols) == _rows(whole, cols)
+
+
+def test_missing_numerics_take_the_exact_training_median(spark, odd_dir):
+    import numpy as np
+
+    train = models.model_inputs(model_jobs.labelled_splits(spark, odd_dir).where(F.col("split") == "train"))
+    stage = models.median_fill(train)
+    cols = [f"_num_{c}" for c in models.NUMERIC_FEATURES]
+    pdf = train.select(*cols).toPandas()
+    # A row with every numeric missing comes out as the medians.
+    blank = train.limit(1).select(*[F.lit(None).cast("double").alias(c) for c in cols])
+    filled = stage.transform(blank).first()
+    for c in models.NUMERIC_FEATURES:
+        values = pdf[f"_num_{c}"].dropna()
+        want = float(np.median(values)) if len(values) else 0.0
+        assert filled[f"_imp_{c}"] == pytest.approx(want, rel=1e-12)
