@@ -341,3 +341,29 @@ SELECT model_name, version, run_id, stage FROM (
   FROM model_versions WHERE stage IN ('Production', 'Staging', 'None'))
 WHERE rn = 1
 """
+
+MODEL_RELEASE_GATE_SQL = """
+WITH m AS (
+  SELECT *, coalesce(accuracy, 0) AS a0, coalesce(f1_score, 0) AS f0, coalesce(precision, 0) AS p0, coalesce(recall, 0) AS r0
+  FROM model_versions),
+v AS (
+  SELECT *, (a0 < 0.75 OR f0 < 0.70 OR p0 < 0.65 OR r0 < 0.65) AS below,
+         (a0 >= 0.85)::INT + (f0 >= 0.80)::INT + (p0 >= 0.75)::INT + (r0 >= 0.75)::INT AS excellent,
+         (a0 >= 0.80)::INT + (f0 >= 0.75)::INT + (p0 >= 0.70)::INT + (r0 >= 0.70)::INT AS target
+  FROM m),
+prod AS (
+  SELECT model_name, run_id AS prod_run, accuracy AS pa, f1_score AS pf FROM (
+    SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY version DESC, run_id DESC) AS rn
+    FROM model_versions WHERE stage = 'Production') WHERE rn = 1),
+j AS (SELECT v.*, prod.prod_run, prod.pa, prod.pf, prod.prod_run IS NOT NULL AND v.run_id <> prod.prod_run AS cmp
+      FROM v LEFT JOIN prod USING (model_name))
+SELECT run_id, model_name, version,
+       CASE WHEN below THEN 'rejected' WHEN excellent >= 2 THEN 'production' WHEN target >= 3 THEN 'staging'
+            ELSE 'deploy_with_monitoring' END AS verdict,
+       CASE WHEN cmp THEN accuracy - pa END AS accuracy_delta,
+       CASE WHEN cmp THEN f1_score - pf END AS f1_delta,
+       CASE WHEN cmp AND pa <> 0 THEN 100 * (accuracy - pa) / pa END AS accuracy_change_pct,
+       CASE WHEN cmp THEN coalesce(100 * (accuracy - pa) / nullif(pa, 0) < -5, false)
+                          OR coalesce(100 * (f1_score - pf) / nullif(pf, 0) < -5, false) END AS degraded
+FROM j
+"""

@@ -66,3 +66,26 @@ def test_feature_descriptions(spark):
             assert r.loan_to_income_ratio == "N/A"
         else:
             assert r.loan_to_income_ratio == _half_up(amount / income * 100, 1) + "%"
+
+
+def test_profile_missing_counts_nulls_and_nan(spark, odd_dir):
+    import math
+
+    import pyarrow.parquet as pq
+
+    from meridian.plans import loans
+
+    got = {r.column_name: r for r in loans.profile_missing(spark, odd_dir).collect()}
+    table = pq.read_table(f"{odd_dir}/loan_applications.parquet").to_pydict()
+    schema = spark.read.parquet(f"{odd_dir}/loan_applications.parquet").schema
+    rows = len(next(iter(table.values())))
+    total = 0
+    for field in schema.fields:
+        values = table[field.name]
+        nulls = sum(1 for v in values if v is None or (isinstance(v, float) and math.isnan(v)))
+        total += nulls
+        r = got[field.name]
+        assert (r.data_type, r.null_count, r.rows, r.columns) == (field.dataType.simpleString(), nulls, rows, len(schema.fields))
+        assert r.null_pct == 100.0 * nulls / rows
+    assert set(got) == {f.name for f in schema.fields}
+    assert next(iter(got.values())).null_cell_pct == 100.0 * total / (rows * len(schema.fields))
