@@ -116,3 +116,18 @@ def test_missing_numerics_take_the_exact_training_median(spark, odd_dir):
         values = pdf[f"_num_{c}"].dropna()
         want = float(np.median(values)) if len(values) else 0.0
         assert filled[f"_imp_{c}"] == pytest.approx(want, rel=1e-12)
+
+
+def test_feature_pipeline_reports_the_fitted_preparation(spark, small_dir):
+    import numpy as np
+
+    stats = model_jobs.feature_pipeline(spark, small_dir).collect()
+    train = models.model_inputs(model_jobs.labelled_splits(spark, small_dir).where(F.col("split") == "train")).toPandas()
+    medians = {r.column_name: r.value for r in stats if r.statistic == "median"}
+    for c in models.NUMERIC_FEATURES:
+        values = train[f"_num_{c}"].dropna()
+        assert medians[c] == pytest.approx(float(np.median(values)) if len(values) else 0.0, rel=1e-12)
+    for c in models.CATEGORICAL_FEATURES:
+        slots = sorted((int(r.value), r.category) for r in stats if r.statistic == "index" and r.column_name == c)
+        assert [k for k, _ in slots] == list(range(len(slots)))
+        assert {cat for _, cat in slots} == set(train[f"_cat_{c}"])
