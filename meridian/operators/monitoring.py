@@ -106,6 +106,35 @@ def metric_histograms(served: DataFrame) -> DataFrame:
     )
 
 
+def arm_summary(served: DataFrame, by: str = "experiment_id", control: str = "control") -> DataFrame:
+    """Per key and logged arm: requests, predicted defaults, their rate and the mean probability, against control.
+
+    ``lift`` and ``probability_diff`` are the arm minus the control arm;
+    ``relative_lift`` is lift over the control rate, 0 when that rate is 0.
+    Keys without a control arm get NULL comparisons.
+    """
+    g = served.groupBy(by, "arm").agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("prediction") == 1).alias("predicted_defaults"),
+        F.avg("probability").alias("mean_probability"),
+    ).withColumn("default_rate", safe_div(F.col("predicted_defaults").cast("double"), "requests", 0.0))
+    # One row per key.
+    base = g.where(F.col("arm") == control).select(by, F.col("default_rate").alias("_cr"), F.col("mean_probability").alias("_cp"))
+    out = g.join(base, by, "left")
+    lift = F.col("default_rate") - F.col("_cr")
+    return out.select(
+        by,
+        "arm",
+        "requests",
+        "predicted_defaults",
+        "default_rate",
+        "mean_probability",
+        lift.alias("lift"),
+        F.when(F.col("_cr").isNotNull(), safe_div(lift, "_cr", 0.0)).alias("relative_lift"),
+        (F.col("mean_probability") - F.col("_cp")).alias("probability_diff"),
+    )
+
+
 def quantile_label(served: DataFrame, by: str = "experiment_id", q: float = 0.85) -> DataFrame:
     """high_risk when risk_score is strictly above its key's q-quantile (linear interpolation)."""
     cuts = exact_percentiles(served, [by], "risk_score", [q]).select(by, F.col("percentiles")[0].alias("p85"))

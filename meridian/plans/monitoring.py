@@ -94,6 +94,14 @@ def _served_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return served_requests(read_table(spark, data_dir, "prediction_requests"), ["experiment_id", "risk_score"])
 
 
+def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served requests per experiment and arm with predicted default rate and mean probability, against control."""
+    from meridian.sources.tables import served_requests
+
+    served = served_requests(read_table(spark, data_dir, "prediction_requests"), ["experiment_id", "arm", "prediction", "probability"])
+    return monitoring.arm_summary(served)
+
+
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display strings of every served request's features."""
     from meridian.sources.tables import REQUEST_FEATURES, served_requests
@@ -367,3 +375,18 @@ SELECT run_id, model_name, version,
                           OR coalesce(100 * (f1_score - pf) / nullif(pf, 0) < -5, false) END AS degraded
 FROM j
 """
+
+ARM_SUMMARY_SQL = """
+WITH s AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY ts, logged_at) AS rn
+    FROM prediction_requests WHERE status_code = 200) WHERE rn = 1),
+g AS (SELECT experiment_id, arm, count(*) AS requests, count_if(prediction = 1) AS predicted_defaults,
+             avg(probability) AS mean_probability, count_if(prediction = 1) / count(*) AS default_rate
+      FROM s GROUP BY ALL),
+c AS (SELECT experiment_id, default_rate AS cr, mean_probability AS cp FROM g WHERE arm = 'control')
+SELECT g.experiment_id, arm, requests, predicted_defaults, default_rate, mean_probability, default_rate - cr AS lift,
+       CASE WHEN cr IS NULL THEN NULL WHEN cr = 0 THEN 0 ELSE (default_rate - cr) / cr END AS relative_lift,
+       mean_probability - cp AS probability_diff
+FROM g LEFT JOIN c USING (experiment_id)
+"""
