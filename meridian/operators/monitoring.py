@@ -216,6 +216,38 @@ def resource_usage(events: DataFrame, as_of: datetime = DEFAULT_AS_OF, capacity:
     )
 
 
+def _capped(score: Column, cap: float = 100.0) -> Column:
+    """min(score, cap), NULL when the score is NULL (``least`` alone would return the cap)."""
+    return F.when(score.isNotNull(), F.least(score, F.lit(cap)))
+
+
+def risk_scores(served: DataFrame) -> DataFrame:
+    """The four risk scores the serving endpoints report, each capped at 100.
+
+    interpretable: 100*(.3*LTI + .4*(850-score)/100 + .2*ratio + .1/(years+1)), LTI = loan/income or 10 without income;
+    blended: 70*probability + (850-score)/8.5 + 20*ratio;
+    ratio_weighted: 30*loan/income + 40*(850-score)/100 + 30*ratio, the cap when income is 0 and the loan positive;
+    amount_weighted: 2*(.3*loan + .7*ratio).
+    """
+    loan, income, score = F.col("loan_amount"), F.col("income"), F.col("credit_score")
+    ratio, years = F.col("debt_to_income"), F.col("employment_years")
+    lti = F.when(income <= 0, F.lit(10.0)).otherwise(loan / income)
+    interpretable = 100 * (0.3 * lti + 0.4 * (850 - score) / 100 + 0.2 * ratio + 0.1 / (years + 1))
+    blended = 70 * F.col("probability") + (850 - score) / 8.5 + 20 * ratio
+    tail = 40 * (850 - score) / 100 + 30 * ratio
+    ratio_weighted = F.when(income != 0, 30 * loan / income + tail).when(
+        (income == 0) & tail.isNotNull(), F.when(loan > 0, F.lit(100.0))
+    )
+    amount_weighted = 2 * (0.3 * loan + 0.7 * ratio)
+    return served.select(
+        "request_id",
+        _capped(interpretable).alias("interpretable"),
+        _capped(blended).alias("blended"),
+        _capped(ratio_weighted).alias("ratio_weighted"),
+        _capped(amount_weighted).alias("amount_weighted"),
+    )
+
+
 def _shown(fmt: str, value: Column) -> Column:
     """``value`` formatted with ``fmt``; NULL stays NULL."""
     return F.when(value.isNotNull(), F.format_string(fmt, value))

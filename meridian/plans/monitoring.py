@@ -102,6 +102,14 @@ def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.arm_summary(served)
 
 
+def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four serving risk scores of every served request."""
+    from meridian.sources.tables import REQUEST_FEATURES, served_requests
+
+    served = served_requests(read_table(spark, data_dir, "prediction_requests"), [*REQUEST_FEATURES, "probability"])
+    return monitoring.risk_scores(served)
+
+
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display strings of every served request's features."""
     from meridian.sources.tables import REQUEST_FEATURES, served_requests
@@ -390,3 +398,22 @@ SELECT g.experiment_id, arm, requests, predicted_defaults, default_rate, mean_pr
        mean_probability - cp AS probability_diff
 FROM g LEFT JOIN c USING (experiment_id)
 """
+
+RISK_SCORES_SQL = """
+WITH s AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY ts, logged_at) AS rn
+    FROM prediction_requests WHERE status_code = 200) WHERE rn = 1),
+r AS (
+  SELECT request_id,
+    100 * (0.3 * CASE WHEN income <= 0 THEN 10 ELSE loan_amount / income END + 0.4 * (850 - credit_score) / 100
+           + 0.2 * debt_to_income + 0.1 / (employment_years + 1)) AS a,
+    70 * probability + (850 - credit_score) / 8.5 + 20 * debt_to_income AS b,
+    CASE WHEN income <> 0 THEN 30 * loan_amount / income + 40 * (850 - credit_score) / 100 + 30 * debt_to_income
+         WHEN income = 0 AND credit_score IS NOT NULL AND debt_to_income IS NOT NULL AND loan_amount > 0 THEN 100 END AS c,
+    2 * (0.3 * loan_amount + 0.7 * debt_to_income) AS d
+  FROM s)
+SELECT request_id, CASE WHEN a IS NOT NULL THEN least(a, 100) END AS interpretable, CASE WHEN b IS NOT NULL THEN least(b, 100) END AS blended,
+       CASE WHEN c IS NOT NULL THEN least(c, 100) END AS ratio_weighted, CASE WHEN d IS NOT NULL THEN least(d, 100) END AS amount_weighted
+FROM r
+"""

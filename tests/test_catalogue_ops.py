@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from meridian.operators import gates, monitoring, segments
 
 RUNS = "run_id string, model_name string, version int, stage string"
@@ -89,3 +91,25 @@ def test_profile_missing_counts_nulls_and_nan(spark, odd_dir):
         assert r.null_pct == 100.0 * nulls / rows
     assert set(got) == {f.name for f in schema.fields}
     assert next(iter(got.values())).null_cell_pct == 100.0 * total / (rows * len(schema.fields))
+
+
+def test_risk_scores_edges(spark):
+    rows = [
+        (1, 20000.0, 80000.0, 700.0, 0.3, 4.0, 0.2),
+        (2, 5000.0, 0.0, 700.0, 0.3, 4.0, 0.2),  # no income
+        (3, 20000.0, 80000.0, None, 0.3, 4.0, 0.2),  # a missing score must not read as the cap
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "request_id long, loan_amount double, income double, credit_score double, debt_to_income double, "
+        "employment_years double, probability double",
+    )
+    got = {r.request_id: r for r in monitoring.risk_scores(df).collect()}
+    a = got[1]
+    assert a.interpretable == pytest.approx(min(100.0, 100 * (0.3 * 0.25 + 0.4 * 1.5 + 0.2 * 0.3 + 0.1 / 5)))
+    assert a.blended == pytest.approx(min(100.0, 70 * 0.2 + 150 / 8.5 + 20 * 0.3))
+    assert a.ratio_weighted == pytest.approx(min(100.0, 30 * 0.25 + 40 * 1.5 + 30 * 0.3))
+    assert a.amount_weighted == 100.0
+    assert got[2].ratio_weighted == 100.0 and got[2].interpretable == 100.0
+    c = got[3]
+    assert (c.interpretable, c.blended, c.ratio_weighted) == (None, None, None)
