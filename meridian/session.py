@@ -39,14 +39,17 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for persisted results and checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder
-    already set on the context).  When neither is set, a fresh private
-    folder is created and registered as the checkpoint folder, which is what
-    a local run wants.
+    already set on the context).  When neither is set, a local session gets
+    a fresh private folder, registered as the checkpoint folder; any other
+    master is refused, since its executors would not share that folder.
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            # Executors on other machines could not see a folder on this one.
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder every executor shares")
         configured = tempfile.mkdtemp(prefix="meridian-")
         spark.conf.set(_CHECKPOINT_KEY, configured)
     # Keep the context's checkpoint folder in step so DataFrame.checkpoint() works.
