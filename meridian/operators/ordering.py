@@ -26,16 +26,20 @@ def running_totals(
     descending: bool = False,
     buckets: int = DEFAULT_BUCKETS,
     prefix: str = "cum_",
+    totals: bool = False,
 ) -> DataFrame:
     """Adds ``cum_<v>``: the sum of ``v`` over rows of the same key up to and including this one.
 
     ``df`` must hold at most one row per (keys, order), e.g. counts per
     distinct value.  Rows are ordered by ``order`` ascending, or descending.
+    With ``totals``, ``total_<v>`` (the key's sum of ``v``) is added too; it
+    comes from the same per-key aggregate as the bucket bounds.
     """
     sign = -1.0 if descending else 1.0
     o = F.col(order).cast("double") * F.lit(sign)
     ranged = df.withColumn("_o", o)
-    bounds = ranged.groupBy(*keys).agg(F.min("_o").alias("_lo"), F.max("_o").alias("_hi"))
+    sums = [F.sum(v).alias(f"total_{v}") for v in values] if totals else []
+    bounds = ranged.groupBy(*keys).agg(F.min("_o").alias("_lo"), F.max("_o").alias("_hi"), *sums)
     span = F.col("_hi") - F.col("_lo")
     bucket = F.when(span > 0, F.least(F.floor((F.col("_o") - F.col("_lo")) / span * buckets), F.lit(buckets - 1))).otherwise(
         F.lit(0)
@@ -68,36 +72,28 @@ def exact_percentiles(
     Spark's ``percentile`` do: position ``(n-1)*p`` between the values at
     ranks floor and ceil.  NULL and NaN values are left out; a key with no
     values has no row.  The work is a count per (key, value), bucketed
-    running totals, and a lookup of the (at most two) values whose rank
-    ranges cover each position, so no task holds all values of a key.
+    running totals, and one grouped aggregate that keeps, for each
+    position, the distinct value whose rank range covers it; partial
+    aggregation reduces that to one row per key and task before the
+    shuffle, so no task holds all values of a key.
     """
     v = F.col(value).cast("double")
     counts = (
         df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys, v.alias("_v")).agg(F.count("*").alias("_c"))
     )
-    ranked = running_totals(counts, keys, "_v", ["_c"], buckets=buckets)
-    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    targets = (
-        sizes.select(*keys, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_q"))
-        .withColumn("_pos", (F.col("_n") - 1) * F.col("_q"))
-        .withColumn("_lo", F.floor("_pos"))
-        .withColumn("_hi", F.ceil("_pos"))
-    )
-    first_rank = F.col("cum__c") - F.col("_c")
-
-    def covers(rank: str):
-        return (first_rank <= F.col(rank)) & (F.col(rank) < F.col("cum__c"))
-
-    # One row per key and percentile; a distinct value covers a rank range,
-    # so each target meets at most two values.
-    hits = ranked.join(F.broadcast(targets), keys).where(covers("_lo") | covers("_hi"))
-    at = hits.groupBy(*keys, "_i").agg(
-        F.max("_pos").alias("_pos"),
-        F.max("_lo").alias("_lo"),
-        F.max(F.when(covers("_lo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(covers("_hi"), F.col("_v"))).alias("_vhi"),
-    )
-    interpolated = F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
-    at = at.withColumn("_x", F.when(F.col("_vhi") == F.col("_vlo"), F.col("_vlo")).otherwise(interpolated))
-    out = at.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_i", "_x"))).alias("_xs"))
-    return out.select(*keys, F.transform("_xs", lambda x: x["_x"]).alias(name))
+    ranked = running_totals(counts, keys, "_v", ["_c"], buckets=buckets, totals=True)
+    n, last = F.col("total__c"), F.col("cum__c")
+    first = last - F.col("_c")
+    picks = []
+    for k, p in enumerate(probs):
+        pos = (n - 1) * F.lit(float(p))
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            covered = (first <= rank) & (rank < last)
+            picks.append(F.max(F.when(covered, F.col("_v"))).alias(f"_{side}{k}"))
+    at = ranked.groupBy(*keys).agg(F.max("total__c").alias("_n"), *picks)
+    values = []
+    for k, p in enumerate(probs):
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        lo, hi = F.col(f"_lo{k}"), F.col(f"_hi{k}")
+        values.append(F.when(hi == lo, lo).otherwise(lo + (pos - F.floor(pos)) * (hi - lo)))
+    return at.select(*keys, F.array(*values).alias(name))
