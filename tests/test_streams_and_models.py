@@ -131,3 +131,33 @@ def test_feature_pipeline_reports_the_fitted_preparation(spark, small_dir):
         slots = sorted((int(r.value), r.category) for r in stats if r.statistic == "index" and r.column_name == c)
         assert [k for k, _ in slots] == list(range(len(slots)))
         assert {cat for _, cat in slots} == set(train[f"_cat_{c}"])
+
+
+def test_stream_feedback_keeps_live_labels_and_hands_late_feedback_on(spark, small_dir, tmp_path):
+    from meridian.plans.streams import stream_feedback
+    from meridian.streaming.runtime import stream_root
+
+    # A fresh copy of the two tables, so the stream starts without a checkpoint.
+    folder = tmp_path / "tables"
+    os.makedirs(folder)
+    for name in ("prediction_requests", "label_feedback"):
+        pq.write_table(pq.read_table(os.path.join(small_dir, f"{name}.parquet")), str(folder / f"{name}.parquet"))
+    small_dir = str(folder)
+    result = stream_feedback(spark, small_dir)
+    root = stream_root(spark, "stream_feedback", small_dir)
+    live = spark.read.parquet(f"{root}/live_labels")
+    last = live.agg(F.max("batch")).first()[0]
+    live = live.where(F.col("batch") == last)
+    matched = spark.read.parquet(f"{root}/matched")
+    # The live table holds, per request, the latest label among its matched feedback.
+    want = matched.groupBy("request_id").agg(F.max(F.struct("received_at", "feedback_id", "actual_value")).alias("f"))
+    assert _rows(live.select("request_id", "f.feedback_id"), ["request_id", "feedback_id"]) == _rows(
+        want.select("request_id", "f.feedback_id"), ["request_id", "feedback_id"]
+    )
+    # Every feedback row is either paired by the stream or handed to the batch merge, never both.
+    feedback = read_table(spark, small_dir, "label_feedback").select("feedback_id").distinct()
+    late = spark.read.parquet(f"{root}/late_feedback").select("feedback_id").distinct()
+    paired = matched.select("feedback_id").distinct()
+    assert late.join(paired, "feedback_id").count() == 0
+    assert late.count() + paired.count() == feedback.count()
+    assert result.count() > 0
