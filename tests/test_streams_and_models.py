@@ -161,3 +161,38 @@ def test_stream_feedback_keeps_live_labels_and_hands_late_feedback_on(spark, sma
     assert late.join(paired, "feedback_id").count() == 0
     assert late.count() + paired.count() == feedback.count()
     assert result.count() > 0
+
+
+def _two_part_table(folder, table, source_dir, sort_by=None):
+    """Writes a table as a folder holding its first half; returns a function that adds the second half."""
+    data = pq.read_table(os.path.join(source_dir, f"{table}.parquet"))
+    if sort_by:
+        data = data.sort_by([(c, "ascending") for c in sort_by])
+    target = folder / f"{table}.parquet"
+    os.makedirs(target)
+    half = data.num_rows // 2
+    pq.write_table(data.slice(0, half), str(target / "part-0.parquet"))
+    return lambda: pq.write_table(data.slice(half), str(target / "part-1.parquet"))
+
+
+def test_stream_scoring_restarts_without_loss_or_repeats(spark, small_dir, tmp_path):
+    folder = tmp_path / "tables"
+    add_rest = _two_part_table(folder, "prediction_requests", small_dir)
+    first = stream_scoring(spark, str(folder)).count()
+    add_rest()
+    again = stream_scoring(spark, str(folder))
+    batch = score_requests(read_table(spark, small_dir, "prediction_requests"))
+    cols = list(SCORED_COLUMNS)
+    assert 0 < first < again.count()
+    assert _rows(again, cols) == _rows(batch, cols)
+
+
+def test_stream_triggers_carry_state_across_runs(spark, small_dir, tmp_path):
+    folder = tmp_path / "tables"
+    add_rest = _two_part_table(folder, "model_snapshots", small_dir, sort_by=["ts", "instance_id"])
+    stream_triggers(spark, str(folder))
+    add_rest()
+    stream = stream_triggers(spark, str(folder))
+    batch = triggers.trigger_cooldown(triggers.retraining_triggers(read_table(spark, small_dir, "model_snapshots")))
+    cols = ["model_id", "ts", "trigger_type", "severity"]
+    assert _rows(stream, cols) == _rows(batch, cols)
