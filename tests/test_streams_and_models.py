@@ -196,3 +196,17 @@ def test_stream_triggers_carry_state_across_runs(spark, small_dir, tmp_path):
     batch = triggers.trigger_cooldown(triggers.retraining_triggers(read_table(spark, small_dir, "model_snapshots")))
     cols = ["model_id", "ts", "trigger_type", "severity"]
     assert _rows(stream, cols) == _rows(batch, cols)
+
+
+def test_stream_rates_count_every_row_across_runs(spark, small_dir, tmp_path):
+    from meridian.plans.streams import stream_rates
+    from meridian.streaming.rates import final_rates, partial_counts
+
+    folder = tmp_path / "tables"
+    add_rest = _two_part_table(folder, "prediction_requests", small_dir)
+    stream_rates(spark, str(folder))
+    add_rest()
+    stream = stream_rates(spark, str(folder))
+    batch = final_rates(partial_counts(read_table(spark, small_dir, "prediction_requests")))
+    cols = ["kind", "window_start", "band", "rows", "rate"]
+    assert _rows(stream, cols) == _rows(batch, cols)
