@@ -119,3 +119,35 @@ def test_npv_and_irr_match_loops(spark):
     assert irr["loses"] < 0 < irr["pays"]
     assert irr["only_costs"] == 0.0
     assert math.isfinite(irr["pays"])
+
+
+COSTS = ("cost_id long, experiment_id string, category string, description string, currency string, amount double, "
+         "allocation_percentage double, is_recurring boolean, frequency_days int")
+STREAMS = ("stream_id long, experiment_id string, stream_name string, baseline_revenue double, uplift_revenue double, ci_low double, "
+           "ci_high double, time_to_realize_days int, revenue_duration_days int, attribution_model string, currency string")
+
+
+def test_roi_interval_exact_without_uncertainty_and_centred_with_it(spark):
+    costs = spark.createDataFrame(
+        [(1, "fixed", "infra", "setup", "USD", 10000.0, 0.5, False, None), (2, "wide", "infra", "setup", "USD", 10000.0, 1.0, False, None)],
+        COSTS,
+    )
+    streams = spark.createDataFrame(
+        [
+            (1, "fixed", "a", 0.0, 6000.0, 6000.0, 6000.0, 0, 365, "direct", "USD"),
+            (2, "fixed", "b", 0.0, 1500.0, 1500.0, 1500.0, 0, 365, "direct", "USD"),
+            (3, "wide", "c", 0.0, 20000.0, 12000.0, 28000.0, 0, 365, "direct", "USD"),
+        ],
+        STREAMS,
+    )
+    got = {r.experiment_id: r for r in finance.roi_interval(costs, streams).collect()}
+    # No uncertainty: every draw is the uplift, so both ends equal the plain ROI.
+    assert got["fixed"].roi_p025 == pytest.approx(100 * (7500 - 5000) / 5000)
+    assert got["fixed"].roi_p975 == pytest.approx(100 * (7500 - 5000) / 5000)
+    # Normal(20000, 4000): the 95% range of ROI is about 100*(20000 -/+ 1.96*4000 - 10000)/10000.
+    wide = got["wide"]
+    assert wide.roi_p025 == pytest.approx(100 * (20000 - 1.96 * 4000 - 10000) / 10000, abs=8.0)
+    assert wide.roi_p975 == pytest.approx(100 * (20000 + 1.96 * 4000 - 10000) / 10000, abs=8.0)
+    # Draws are seeded by key, so a rerun gives the same interval.
+    again = {r.experiment_id: r for r in finance.roi_interval(costs, streams).collect()}
+    assert (again["wide"].roi_p025, again["wide"].roi_p975) == (wide.roi_p025, wide.roi_p975)
