@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators import catalog, evaluation, gates, monitoring, predictions
 from meridian.sources.sinks import append_log, write_report, write_result
-from meridian.sources.tables import NAN_SAFE_DUCKDB, read_table
+from meridian.sources.tables import NAN_SAFE_DUCKDB, REQUEST_FEATURES, read_table, served_requests
 from meridian.streaming import merge
 
 
@@ -88,32 +88,24 @@ def metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _served_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    from meridian.sources.tables import served_requests
-
     # Only the columns the label needs ride through the de-duplication, so the scan reads only those.
     return served_requests(read_table(spark, data_dir, "prediction_requests"), ["experiment_id", "risk_score"])
 
 
 def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served requests per experiment and arm with predicted default rate and mean probability, against control."""
-    from meridian.sources.tables import served_requests
-
     served = served_requests(read_table(spark, data_dir, "prediction_requests"), ["experiment_id", "arm", "prediction", "probability"])
     return monitoring.arm_summary(served)
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four serving risk scores of every served request."""
-    from meridian.sources.tables import REQUEST_FEATURES, served_requests
-
     served = served_requests(read_table(spark, data_dir, "prediction_requests"), [*REQUEST_FEATURES, "probability"])
     return monitoring.risk_scores(served)
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display strings of every served request's features."""
-    from meridian.sources.tables import REQUEST_FEATURES, served_requests
-
     served = served_requests(read_table(spark, data_dir, "prediction_requests"), list(REQUEST_FEATURES))
     return monitoring.describe_features(served)
 
