@@ -8,7 +8,6 @@ tests) does :func:`output_root` create a private folder and register it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,8 +49,9 @@ def output_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             # Executors on other machines could not see a folder on this one.
             raise ValueError(f"set {_CHECKPOINT_KEY} to a folder every executor shares")
-        configured = tempfile.mkdtemp(prefix="meridian-")
-        spark.conf.set(_CHECKPOINT_KEY, configured)
+        # The setting is fixed once a session runs; the context's folder is not.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meridian-"))
+        configured = spark.sparkContext.getCheckpointDir()
     # Keep the context's checkpoint folder in step so DataFrame.checkpoint() works.
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
@@ -82,7 +82,3 @@ def path_is_dir(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
-
-
-def local_dir_exists(path: str) -> bool:
-    return os.path.isdir(path)
