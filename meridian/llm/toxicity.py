@@ -116,25 +116,24 @@ def train(
     counts = seen.where("swap = 0").groupBy("feature").agg(distance.alias("distance"), F.count("*").alias("n"))
     chosen = counts.where("n >= 3 and distance >= 4").orderBy(F.desc("distance"), "feature").limit(MAX_FEATURES)
     names = [r["feature"] for r in chosen.select("feature").collect()]
-    column = {f: i for i, f in enumerate(names)}
-    held = F.broadcast(seen.sparkSession.createDataFrame([(f,) for f in names], "feature string"))
-    used = seen.join(held, "feature").toPandas()
-    return _fit(used, column, sample.select("row", "label").toPandas(), swap_penalty)
+    numbered = seen.sparkSession.createDataFrame(list(zip(names, range(len(names)))), "feature string, column int")
+    used = seen.join(F.broadcast(numbered), "feature").select("row", "swap", "column", "value").toPandas()
+    return _fit(used, names, sample.select("row", "label").toPandas(), swap_penalty)
 
 
-def _fit(used: pd.DataFrame, column: dict[str, int], rows: pd.DataFrame, swap_penalty: float, steps: int = 400) -> Model:
+def _fit(used: pd.DataFrame, names: list[str], rows: pd.DataFrame, swap_penalty: float, steps: int = 400) -> Model:
     """Logistic regression with equal weight for both classes and a squared penalty on swap changes (Adam)."""
     labels = rows.drop_duplicates("row").set_index("row")["label"]
-    texts = used[used["swap"] == 0].drop_duplicates(["row", "feature"])
-    at, of = labels.index.get_indexer(texts["row"]), texts["feature"].map(column).to_numpy(int)
+    texts = used[used["swap"] == 0].drop_duplicates(["row", "column"])
+    at, of = labels.index.get_indexer(texts["row"]), texts["column"].to_numpy()
     y = labels.to_numpy(float)
     weight = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum()))
     swaps = used[used["swap"] > 0]
     pair = swaps.groupby(["row", "swap"]).ngroup().to_numpy()
-    pairs, changed = (pair.max() + 1 if len(pair) else 0), swaps["feature"].map(column).to_numpy(int)
+    pairs, changed = (pair.max() + 1 if len(pair) else 0), swaps["column"].to_numpy()
     sign = swaps["value"].to_numpy(float)
 
-    n = len(column)
+    n = len(names)
     w = np.zeros(n + 1)  # the last is the bias
     first, second = np.zeros(n + 1), np.zeros(n + 1)
     for step in range(1, steps + 1):
@@ -146,7 +145,7 @@ def _fit(used: pd.DataFrame, column: dict[str, int], rows: pd.DataFrame, swap_pe
             slope[:n] += swap_penalty / pairs * np.bincount(changed, sign * change[pair], n)
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         w -= 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    return Model({f: float(w[i]) for f, i in column.items()}, float(w[n]))
+    return Model(dict(zip(names, w[:n].tolist())), float(w[n]))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", name: str = "score") -> DataFrame:
