@@ -90,7 +90,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list
 
     known = docs.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     sums = known.mapInPandas(tally, "lang string, trigram long, n long").groupBy("lang", "trigram").agg(F.sum("n").alias("n"))
-    profiles, found = _profiles(), sums.toPandas()
+    profiles, found = _profiles(), sums.toArrow().to_pandas()
     names, rows = [], []
     for name, part in sorted(found.groupby("lang"), key=lambda x: x[0]):
         vector = profiles.bundle(part["trigram"].to_numpy(), part["n"].to_numpy())

@@ -54,7 +54,7 @@ def log_ratios(docs: DataFrame, target: str, text: str = "text") -> np.ndarray:
     sums = rows.mapInPandas(count, "bucket int, raw long, trusted long").groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")
     )
-    found = sums.toPandas().set_index("bucket").reindex(range(BUCKETS), fill_value=0)
+    found = sums.toArrow().to_pandas().set_index("bucket").reindex(range(BUCKETS), fill_value=0)
     if not found["trusted"].sum():
         return np.zeros(BUCKETS)
     share = (found + 1) / (found.sum() + BUCKETS)

@@ -117,8 +117,8 @@ def train(
     chosen = counts.where("n >= 3 and distance >= 4").orderBy(F.desc("distance"), "feature").limit(MAX_FEATURES)
     names = [r["feature"] for r in chosen.select("feature").collect()]
     numbered = seen.sparkSession.createDataFrame(list(zip(names, range(len(names)))), "feature string, column int")
-    used = seen.join(F.broadcast(numbered), "feature").select("row", "swap", "column", "value").toPandas()
-    return _fit(used, names, sample.select("row", "label").toPandas(), swap_penalty)
+    used = seen.join(F.broadcast(numbered), "feature").select("row", "swap", "column", "value").toArrow().to_pandas()
+    return _fit(used, names, sample.select("row", "label").toArrow().to_pandas(), swap_penalty)
 
 
 def _fit(used: pd.DataFrame, names: list[str], rows: pd.DataFrame, swap_penalty: float, steps: int = 400) -> Model:

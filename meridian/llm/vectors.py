@@ -181,7 +181,7 @@ def near_duplicate_vectors(
 def _links(distinct: DataFrame, min_cosine: float) -> DataFrame:
     """(id, links, root) of the vectors that have a neighbour, one row per tile that found one."""
     radius = float(np.sqrt(2 - 2 * min_cosine))
-    sample = distinct.orderBy(F.xxhash64("vector")).limit(SAMPLE_VECTORS).select("vector").toPandas()
+    sample = distinct.orderBy(F.xxhash64("vector")).limit(SAMPLE_VECTORS).select("vector").toArrow().to_pandas()
     quantiser = Quantiser(_unit(sample["vector"]))
     given = distinct.select("id", F.col("label").cast("string").alias("label"), "vector", "copies")
     schema = T.StructType([*given.schema, T.StructField("list", T.IntegerType()), T.StructField("home", T.BooleanType())])
