@@ -29,7 +29,7 @@ from tokenizers.models import BPE
 
 from meridian.llm.common import per_worker
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 SLICE_CHARS = 2_000_000
 
 
