@@ -144,9 +144,7 @@ def roc_auc(df: DataFrame, by, score: str = "probability", actual: str = "actual
         (F.col("positives") > 0) & (F.col("negatives") > 0),
         F.col("_w") / (F.col("positives").cast("double") * F.col("negatives")),
     )
-    return out.where((F.col("positives") > 0) & (F.col("negatives") > 0)).select(
-        *by, "positives", "negatives", auc.alias("auc")
-    )
+    return out.select(*by, "positives", "negatives", auc.alias("auc"))
 
 
 def _descending_curve(df: DataFrame, by, score: str, actual: str) -> DataFrame:

@@ -244,7 +244,7 @@ def sample_size(
     )
     traffic = experiments.select(
         "experiment_id",
-        F.get_json_object("config", "$.daily_traffic").cast("double").alias("daily_traffic"),
+        F.get_json_object("config", "$.daily_traffic").try_cast("double").alias("daily_traffic"),
     )
     out = (
         base.crossJoin(F.broadcast(grid))

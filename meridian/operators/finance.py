@@ -155,7 +155,10 @@ def irr(flows: DataFrame, lo: float = -0.99, hi: float = 1.0, iterations: int =
 
     root = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), state, step, lambda acc: (acc["a"] + acc["b"]) / 2.0)
     g = g.withColumn("_r", F.when((F.col("_slo") * F.col("_shi")) < 0, root))
-    annual = F.least(F.greatest(F.pow(1.0 + F.col("_r"), 365.0) - 1.0, F.lit(-99.0)), F.lit(1000.0))
+    # Without a bracketed root the rate is unknown; greatest() alone would return its lower bound.
+    annual = F.when(
+        F.col("_r").isNotNull(), F.least(F.greatest(F.pow(1.0 + F.col("_r"), 365.0) - 1.0, F.lit(-99.0)), F.lit(1000.0))
+    )
     pct = F.when((F.col("npos") == 0) | (F.col("nneg") == 0), F.lit(0.0)).otherwise(100.0 * annual)
     return g.select("experiment_id", pct.alias("irr_pct"))
 

@@ -74,7 +74,7 @@ RISK_BOUNDS = tuple(float(10 * i) for i in range(1, 11))
 def metric_histograms(served: DataFrame) -> DataFrame:
     """Cumulative ``<=`` bucket counts with sum and count for latency (s), probability and risk score."""
     specs = (
-        ("latency_seconds", F.col("latency_ms") / 1000.0, LATENCY_BOUNDS_SECONDS),
+        ("latency_ms", F.col("latency_ms") / 1000.0, LATENCY_BOUNDS_SECONDS),
         ("probability", F.col("probability"), PROBABILITY_BOUNDS),
         ("risk_score", F.col("risk_score"), RISK_BOUNDS),
     )

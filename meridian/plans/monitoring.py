@@ -207,8 +207,9 @@ r AS (SELECT *, rank() OVER (PARTITION BY model_version ORDER BY probability) AS
 s AS (SELECT model_version, count_if(actual_value = 1) AS positives, count_if(actual_value = 0) AS negatives,
              sum(CASE WHEN actual_value = 1 THEN lo + (ties - 1) / 2.0 END) AS rank_sum FROM r GROUP BY 1)
 SELECT model_version, positives, negatives,
-       (rank_sum - positives * (positives + 1) / 2.0) / (positives * negatives) AS auc
-FROM s WHERE positives > 0 AND negatives > 0
+       CASE WHEN positives > 0 AND negatives > 0
+            THEN (rank_sum - positives * (positives + 1) / 2.0) / (positives * negatives) END AS auc
+FROM s
 """
 
 SCORE_HISTOGRAM_SQL = f"""
@@ -301,11 +302,11 @@ FROM f
 
 METRIC_HISTOGRAMS_SQL = NAN_SAFE_DUCKDB + """
 WITH v AS (
-  SELECT 'latency_seconds' AS metric, latency_ms / 1000.0 AS v FROM prediction_requests WHERE status_code = 200
+  SELECT 'latency_ms' AS metric, latency_ms / 1000.0 AS v FROM prediction_requests WHERE status_code = 200
   UNION ALL SELECT 'probability', probability FROM prediction_requests WHERE status_code = 200
   UNION ALL SELECT 'risk_score', risk_score FROM prediction_requests WHERE status_code = 200),
 b(metric, le) AS (
-  SELECT 'latency_seconds', unnest([0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0, 'inf'::DOUBLE])
+  SELECT 'latency_ms', unnest([0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0, 'inf'::DOUBLE])
   UNION ALL SELECT 'probability', unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 'inf'::DOUBLE])
   UNION ALL SELECT 'risk_score', unnest([10.0, 20, 30, 40, 50, 60, 70, 80, 90, 100, 'inf'::DOUBLE])),
 t AS (SELECT metric, sum(v) AS s, count(v) AS n FROM v WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY 1)

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.session import output_path
+from meridian.session import fresh_path, output_path
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
@@ -25,8 +25,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 
 def write_result(df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
-    """Write a named result table under the session's output folder."""
-    return write_table(df, output_path(df.sparkSession, "tables", name), mode, partition_by)
+    """Write a named result table to a new folder of its own, so that no later run changes the returned rows."""
+    return write_table(df, fresh_path(df.sparkSession, "tables", name), mode, partition_by)
 
 
 def append_log(df: DataFrame, name: str, measured_at: datetime | None = None) -> DataFrame:

@@ -21,16 +21,20 @@ def stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
     return output_path(spark, "streams", f"{job}-{key}")
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """A table as a file stream with the table's schema.
 
     ``<data_dir>/<table>.parquet`` may be one file or a folder of Parquet
-    files; new files added to the folder are picked up by later runs.
+    files; new files added to the folder are picked up by later runs.  One
+    micro-batch takes all files at hand: with ``max_files`` set, watermarks
+    move between batches and may pass rows that a later file still holds.
     """
     folder = data_dir.rstrip("/")
     path = f"{folder}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if path_is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)

@@ -47,8 +47,8 @@ def test_default_model_quality_and_round_trip(spark, small_dir):
     # A forest must beat chance on the hold-out split and fit its training split.
     assert quality["test"].auc > 0.55
     assert quality["train"].accuracy >= quality["test"].accuracy
-    saved = PipelineModel.load(output_path(spark, *model_jobs.DEFAULT_MODEL))
-    again = PipelineModel.load(output_path(spark, *model_jobs.DEFAULT_MODEL))
+    saved = PipelineModel.load(model_jobs.model_path(spark, small_dir, model_jobs.DEFAULT_MODEL))
+    again = PipelineModel.load(model_jobs.model_path(spark, small_dir, model_jobs.DEFAULT_MODEL))
     rows = model_jobs.labelled_splits(spark, small_dir).where(F.col("split") == "test")
     a = _rows(models.score(saved, rows), ["loan_id", "probability"])
     b = _rows(models.score(again, rows), ["loan_id", "probability"])
