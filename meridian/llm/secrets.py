@@ -128,7 +128,7 @@ def _matches(rule: Rule, order: int, text: Column) -> Column:
     # The text between matches gives their places.
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("before"), whole.alias("match"), value.alias("value"))
     empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
-    add = lambda seen, x: F.struct(
+    add = lambda seen, x: F.struct(
         (seen["at"] + F.length(x["before"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
         F.when(
             F.length(x["value"]) >= rule.least,

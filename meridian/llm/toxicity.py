@@ -29,7 +29,7 @@ IDENTITY_TERMS = (
     "gays", "lesbians", "blacks", "whites", "asians", "latinos", "arabs", "africans", "europeans", "americans",
     "woman", "man", "muslim", "christian", "jewish", "hindu", "buddhist", "atheist", "immigrant", "refugee",
     "gay", "lesbian", "straight", "black", "white", "asian", "latino", "arab", "african", "european", "american",
-)
+)
 SAMPLE_PER_CLASS = 5000
 MAX_FEATURES = 5000
 STEMS = (4, 5, 6)

@@ -10,7 +10,7 @@ import pytest
 
 from meridian.llm import (
     bpe, components, decontamination, language, lines, resampling, secrets, sharding, simhash, toxicity, vectors,
-)
+)
 
 WORDS = [a + b for a in "bdfgklmn" for b in ("a", "e", "io", "ul", "ör")]
 SCHEMA = "doc_id long, text string, cell string, count int"
