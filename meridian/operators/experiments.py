@@ -342,8 +342,8 @@ def stopping_decision(
     )
 
 
-def daily_stopping_looks(customers: DataFrame, experiments: DataFrame, cap: int = 10_000) -> DataFrame:
-    """Replays the stopping rules at every daily look of every experiment.
+def _looks(customers: DataFrame, experiments: DataFrame, cap: int) -> DataFrame:
+    """Cumulative arm counts, rates, tests and the decision at every daily look of every experiment.
 
     Rows are counted per (experiment, day, arm) first, so the windows run
     over a day spine whose size is bounded by the calendar, not the data.
@@ -382,8 +382,37 @@ def daily_stopping_looks(customers: DataFrame, experiments: DataFrame, cap: int
         .withColumn("days", whole_days_between(F.col("start_date"), look_end))
     )
     looks = with_power(with_wald_interval(with_yates_chi2(with_rates(looks))))
-    looks = looks.withColumn("decision", stopping_decision(cap=cap))
-    return looks.select(
+    return looks.withColumn("decision", stopping_decision(cap=cap))
+
+
+def stopping_advice(customers: DataFrame, experiments: DataFrame, cap: int = 10_000) -> DataFrame:
+    """The decision at each experiment's latest look, with its confidence and Cohen's h."""
+    looks = _looks(customers, experiments, cap)
+    fields = F.struct("look_date", "decision", "chi_p", "n_control", "n_treatment", "pc", "pt")
+    last = looks.groupBy("experiment_id").agg(F.max_by(fields, "look_date").alias("l")).select("experiment_id", "l.*")
+    last = last.where((F.col("n_control") > 0) & (F.col("n_treatment") > 0))
+    d = F.col("decision")
+    confidence = (
+        F.when(d == "harmful_effect", 0.9)
+        .when(d == "significance_reached", 1 - F.col("chi_p"))
+        .when(d == "maximum_duration", F.when(F.greatest("n_control", "n_treatment") >= cap, 0.8).otherwise(0.7))
+        .when(d.isin("maximum_sample_size", "futility_detected"), 0.8)
+        .when(d == "insufficient_power", 0.7)
+        .otherwise(0.5)
+    )
+    return last.select(
+        "experiment_id",
+        "look_date",
+        "decision",
+        (d != "continue").alias("stop"),
+        confidence.alias("confidence"),
+        (2 * F.asin(F.sqrt("pt")) - 2 * F.asin(F.sqrt("pc"))).alias("cohens_h"),
+    )
+
+
+def daily_stopping_looks(customers: DataFrame, experiments: DataFrame, cap: int = 10_000) -> DataFrame:
+    """Replays the stopping rules at every daily look of every experiment."""
+    return _looks(customers, experiments, cap).select(
         "experiment_id",
         "look_date",
         "days",

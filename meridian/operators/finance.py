@@ -59,6 +59,19 @@ def total_revenue(streams: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     return streams.groupBy("experiment_id").agg(F.sum(value).alias("revenue"))
 
 
+def revenue_interval(streams: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Revenue within the horizon and its 95 percent interval; each stream's bounds span four deviations."""
+    counts = F.least("revenue_duration_days", F.lit(horizon) - F.col("time_to_realize_days")) > 0
+    variance = F.when(counts, F.pow((F.col("ci_high") - F.col("ci_low")) / 4.0, 2)).otherwise(0.0)
+    spread = streams.groupBy("experiment_id").agg(F.sqrt(F.sum(variance)).alias("_sd"))
+    return total_revenue(streams, horizon).join(spread, "experiment_id").select(
+        "experiment_id",
+        "revenue",
+        (F.col("revenue") - 1.96 * F.col("_sd")).alias("revenue_low"),
+        (F.col("revenue") + 1.96 * F.col("_sd")).alias("revenue_high"),
+    )
+
+
 def roi_totals(costs: DataFrame, streams: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     out = (
         experiment_keys(costs, streams)

@@ -48,13 +48,8 @@ def metric_moments(customers: DataFrame, metrics=IMPACT_METRICS) -> DataFrame:
     )
 
 
-def impact_test(
-    customers: DataFrame,
-    experiments: DataFrame,
-    as_of: datetime = DEFAULT_AS_OF,
-    min_rows: int = 100,
-) -> DataFrame:
-    """Tests, sizes, annualises and recommends per (experiment, metric)."""
+def tested_metrics(customers: DataFrame, min_rows: int = 100) -> DataFrame:
+    """Moments, standard errors, effect and p-value per (experiment, metric) with enough rows to test."""
     m = metric_moments(customers).where(
         (F.col("nc") >= min_rows)
         & (F.col("nt") >= min_rows)
@@ -62,13 +57,6 @@ def impact_test(
         & (F.sqrt("vt") > 0)
         & (F.col("mc") >= 0)
     )
-    window = experiments.select(
-        "experiment_id",
-        F.greatest(
-            F.lit(1),
-            whole_days_between(F.col("start_date"), F.coalesce(F.col("end_date"), ts_literal(as_of))),
-        ).alias("days"),
-    )
     pooled = (F.col("mc") * F.col("nc") + F.col("mt") * F.col("nt")) / (F.col("nc") + F.col("nt"))
     se_pooled = F.sqrt(pooled * (1 - pooled) * (1.0 / F.col("nc") + 1.0 / F.col("nt")))
     m = (
@@ -93,9 +81,26 @@ def impact_test(
             ).otherwise(F.when(F.col("t").isNull(), F.lit(1.0)).otherwise(approx_t_two_sided_p("t", "df"))),
         )
     )
-    m = m.join(window, "experiment_id", "left").withColumn("days", F.coalesce(F.col("days"), F.lit(1)))
-    relative = F.when(F.col("mc") != 0, F.col("impact") / F.col("mc"))
-    m = m.withColumn("relative", relative).withColumn("annual", F.col("impact") * 365.0 / F.col("days"))
+    return m.withColumn("relative", F.when(F.col("mc") != 0, F.col("impact") / F.col("mc")))
+
+
+def impact_test(
+    customers: DataFrame,
+    experiments: DataFrame,
+    as_of: datetime = DEFAULT_AS_OF,
+    min_rows: int = 100,
+) -> DataFrame:
+    """Tests, sizes, annualises and recommends per (experiment, metric)."""
+    window = experiments.select(
+        "experiment_id",
+        F.greatest(
+            F.lit(1),
+            whole_days_between(F.col("start_date"), F.coalesce(F.col("end_date"), ts_literal(as_of))),
+        ).alias("days"),
+    )
+    m = tested_metrics(customers, min_rows).join(window, "experiment_id", "left")
+    m = m.withColumn("days", F.coalesce(F.col("days"), F.lit(1)))
+    m = m.withColumn("annual", F.col("impact") * 365.0 / F.col("days"))
     rec = (
         F.when((F.col("p_value") >= 0.1) | (F.col("impact") <= 0), "reject")
         .when(F.col("p_value") >= 0.05, "test_more")
@@ -105,6 +110,46 @@ def impact_test(
     return m.select("experiment_id", "metric", "impact", "relative", "p_value", "annual", rec.alias("recommendation"))
 
 
+def impact_risk(customers: DataFrame, min_rows: int = 100) -> DataFrame:
+    """Effect size, 95 percent interval, power, significance tier and risk of acting per tested metric."""
+    m = tested_metrics(customers, min_rows)
+    conversion = F.col("metric") == "conversion"
+    pooled_sd = F.sqrt(((F.col("nc") - 1) * F.col("vc") + (F.col("nt") - 1) * F.col("vt")) / (F.col("nc") + F.col("nt") - 2))
+    h = 2 * F.asin(F.sqrt("mt")) - 2 * F.asin(F.sqrt("mc"))
+    margin = F.when(conversion, 1.959964 * F.col("se_pooled")).otherwise(1.96 * F.col("se_welch"))
+    n = (F.col("nc") + F.col("nt")) / 1000.0
+    m = (
+        m.withColumn("effect_size", F.when(conversion, h).otherwise(F.col("impact") / pooled_sd))
+        .withColumn("ci_low", F.col("impact") - margin)
+        .withColumn("ci_high", F.col("impact") + margin)
+        .withColumn("_e", F.abs("effect_size"))
+    )
+    power = (
+        F.when(F.col("_e") < 0.2, 0.2)
+        .when(F.col("_e") < 0.5, F.least(F.lit(0.8), 0.3 + n))
+        .when(F.col("_e") < 0.8, F.least(F.lit(0.9), 0.6 + n))
+        .otherwise(F.least(F.lit(0.95), 0.8 + n))
+    )
+    p = F.col("p_value")
+    tier = (
+        F.when(p < 0.01, "highly_significant").when(p < 0.05, "significant").when(p < 0.1, "marginally_significant")
+        .otherwise("not_significant")
+    )
+    relative = F.coalesce("relative", F.lit(0.0))
+    risk = (
+        F.when(p >= 0.1, "high")
+        .when(F.col("power") < 0.8, "medium")
+        .when(F.abs(relative) < 0.01, "low")
+        .when((F.col("ci_low") < 0) & (F.col("ci_high") > 0), "medium")
+        .when((relative > 0) & (F.col("ci_low") > 0), "low")
+        .when((relative < 0) & (F.col("ci_high") < 0), "high")
+        .otherwise("medium")
+    )
+    return m.withColumn("power", power).select(
+        "experiment_id", "metric", "effect_size", "ci_low", "ci_high", "power", tier.alias("significance"), risk.alias("risk")
+    )
+
+
 def impact_report(tests: DataFrame) -> DataFrame:
     """Per experiment: metrics tested, significant and signed counts, annual revenue impact."""
     sig = F.col("p_value") < 0.05

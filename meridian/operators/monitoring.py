@@ -158,7 +158,8 @@ def rollback_check(
     """First hourly window per key whose error rate or p99 latency breached its limit."""
     timed = requests.withColumn("hour", F.window("ts", "1 hour").start)
     rates = timed.groupBy(by, "hour").agg((F.count_if(F.col("status_code") >= 500) / F.count("*")).alias("error_rate"))
-    p99 = exact_percentiles(timed, [by, "hour"], "latency_ms", [0.99]).select(
+    # One group per key and hour: their number grows with the time span, so no broadcast is forced.
+    p99 = exact_percentiles(timed, [by, "hour"], "latency_ms", [0.99], few_keys=False).select(
         by, "hour", F.col("percentiles")[0].alias("p99_latency")
     )
     hourly = rates.join(p99, [by, "hour"], "left")
@@ -175,21 +176,92 @@ def rollback_check(
 RESOURCE_CAPACITY = {"compute": 100.0, "storage": 1000.0, "memory": 500.0, "gpu": 10.0, "network": 1000.0}
 
 
-def resource_usage(events: DataFrame, as_of: datetime = DEFAULT_AS_OF, capacity: dict | None = None) -> DataFrame:
-    """Used, available and utilisation per resource type, held allocations at ``as_of``, hold times."""
-    capacity = capacity or RESOURCE_CAPACITY
-    ev = events.dropDuplicates(["event_id"])
-    alloc = ev.where(F.col("action") == "allocate").groupBy("allocation_id").agg(
-        F.min_by(F.struct("ts", "resource_type", "amount"), F.col("ts")).alias("a")
+def resource_holds(events: DataFrame) -> DataFrame:
+    """(allocation_id, allocated_at, resource_type, amount, released_at): each allocation's first hold.
+
+    The release that ends a hold is the first one at or after the
+    allocation; NULL while it is still held.  Repeated events change nothing.
+    """
+    alloc = events.where(F.col("action") == "allocate").groupBy("allocation_id").agg(
+        F.min(F.struct("ts", "event_id", "resource_type", "amount")).alias("a")
     ).select("allocation_id", F.col("a.ts").alias("allocated_at"), "a.resource_type", "a.amount")
-    rel = ev.where(F.col("action") == "release").select("allocation_id", F.col("ts").alias("released_at"))
-    # The release that ends a hold is the first one at or after the allocation.
-    held = (
+    rel = events.where(F.col("action") == "release").select("allocation_id", F.col("ts").alias("released_at"))
+    return (
         alloc.join(rel, "allocation_id", "left")
         .withColumn("released_at", F.when(F.col("released_at") >= F.col("allocated_at"), F.col("released_at")))
         .groupBy("allocation_id", "allocated_at", "resource_type", "amount")
         .agg(F.min("released_at").alias("released_at"))
     )
+
+
+HOUR_US = 3_600_000_000
+
+
+def resource_peaks(events: DataFrame, as_of: datetime = DEFAULT_AS_OF, capacity: dict | None = None) -> DataFrame:
+    """Per resource type and UTC day: the most held at one moment, and the hours spent above capacity.
+
+    Every hold adds its amount when it starts and takes it away when it
+    ends.  The running sum of those changes is taken inside each hour, on top
+    of the sum of all earlier hours, so no task holds more than one hour of a
+    type.  Sums are decimal: a full resource must not seem overfull by a
+    rounding error.
+    """
+    capacity = capacity or RESOURCE_CAPACITY
+    caps = events.sparkSession.createDataFrame(list(capacity.items()), "resource_type string, capacity double")
+    end = F.least(F.coalesce(F.col("released_at"), ts_literal(as_of)), ts_literal(as_of))
+    held = (
+        resource_holds(events)
+        .join(F.broadcast(caps), "resource_type", "left_semi")
+        .select("resource_type", F.col("amount").cast("decimal(27,9)").alias("amount"),
+                F.unix_micros("allocated_at").alias("start"), F.unix_micros(end).alias("end"))
+        .where(F.col("start") < F.col("end"))
+    )
+    changes = held.select(
+        "resource_type",
+        F.explode(F.array(
+            F.struct(F.col("start").alias("us"), F.col("amount").alias("delta"), F.lit(1).alias("holds")),
+            F.struct(F.col("end").alias("us"), (-F.col("amount")).alias("delta"), F.lit(-1).alias("holds")),
+        )).alias("c"),
+    ).select("resource_type", "c.us", "c.delta", "c.holds")
+    # Each hour starts with a point of its own, so that what is carried over counts there too.
+    span = held.groupBy("resource_type").agg(F.min("start").alias("lo"), F.max("end").alias("hi"))
+    hours = F.sequence(F.floor(F.col("lo") / HOUR_US), F.floor(F.col("hi") / HOUR_US))
+    starts = span.select("resource_type", F.explode(hours).alias("_h")).select(
+        "resource_type", (F.col("_h") * HOUR_US).alias("us"), F.lit(0).cast("decimal(27,9)").alias("delta"), F.lit(0).alias("holds")
+    )
+    points = (
+        changes.unionByName(starts)
+        .groupBy("resource_type", F.floor(F.col("us") / HOUR_US).alias("hour"), "us")
+        .agg(F.sum("delta").cast("decimal(30,9)").alias("delta"), F.sum("holds").alias("holds"))
+    )
+    before = Window.partitionBy("resource_type").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = points.groupBy("resource_type", "hour").agg(F.sum("delta").alias("_d"), F.sum("holds").alias("_n")).select(
+        "resource_type", "hour",
+        F.coalesce(F.sum("_d").over(before), F.lit(0)).alias("_d0"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
+    )
+    inside = Window.partitionBy("resource_type", "hour").orderBy("us")
+    level = (
+        points.join(carried, ["resource_type", "hour"])
+        .withColumn("amount", (F.col("_d0") + F.sum("delta").over(inside)).cast("double"))
+        .withColumn("n", F.col("_n0") + F.sum("holds").over(inside))
+        .withColumn("until", F.coalesce(F.lead("us").over(inside), (F.col("hour") + 1) * HOUR_US))
+        .where(F.col("n") > 0)
+        .join(F.broadcast(caps), "resource_type")
+    )
+    day = F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int")).alias("day")
+    over = F.when(F.col("amount") > F.col("capacity"), F.col("until") - F.col("us")).otherwise(0)
+    out = level.groupBy("resource_type", "capacity", day).agg(F.max("amount").alias("peak"), F.sum(over).alias("_over"))
+    return out.select(
+        "resource_type", "day", "peak", safe_div(100.0 * F.col("peak"), "capacity").alias("peak_pct"),
+        (F.col("_over") / float(HOUR_US)).alias("hours_over"),
+    )
+
+
+def resource_usage(events: DataFrame, as_of: datetime = DEFAULT_AS_OF, capacity: dict | None = None) -> DataFrame:
+    """Used, available and utilisation per resource type, held allocations at ``as_of``, hold times."""
+    capacity = capacity or RESOURCE_CAPACITY
+    ev = events.dropDuplicates(["event_id"])
+    held = resource_holds(ev)
     at = ts_literal(as_of)
     holding = (F.col("allocated_at") <= at) & (F.col("released_at").isNull() | (F.col("released_at") > at))
     hours = (F.unix_micros("released_at") - F.unix_micros("allocated_at")) / 3.6e9

@@ -27,13 +27,15 @@ def running_totals(
     buckets: int = DEFAULT_BUCKETS,
     prefix: str = "cum_",
     totals: bool = False,
+    few_keys: bool = True,
 ) -> DataFrame:
     """Adds ``cum_<v>``: the sum of ``v`` over rows of the same key up to and including this one.
 
     ``df`` must hold at most one row per (keys, order), e.g. counts per
     distinct value.  Rows are ordered by ``order`` ascending, or descending.
     With ``totals``, ``total_<v>`` (the key's sum of ``v``) is added too; it
-    comes from the same per-key aggregate as the bucket bounds.
+    comes from the same per-key aggregate as the bucket bounds.  Set
+    ``few_keys`` to False where the number of keys grows with the data.
     """
     sign = -1.0 if descending else 1.0
     o = F.col(order).cast("double") * F.lit(sign)
@@ -44,8 +46,8 @@ def running_totals(
     bucket = F.when(span > 0, F.least(F.floor((F.col("_o") - F.col("_lo")) / span * buckets), F.lit(buckets - 1))).otherwise(
         F.lit(0)
     )
-    # One row per key: small enough to ship to every task of the join.
-    tagged = ranged.join(F.broadcast(bounds), keys).withColumn("_b", bucket.cast("int"))
+    # One row per key: with few keys, small enough to ship to every task of the join.
+    tagged = ranged.join(F.broadcast(bounds) if few_keys else bounds, keys).withColumn("_b", bucket.cast("int"))
     totals = tagged.groupBy(*keys, "_b").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -65,6 +67,7 @@ def exact_percentiles(
     probs,
     buckets: int = DEFAULT_BUCKETS,
     name: str = "percentiles",
+    few_keys: bool = True,
 ) -> DataFrame:
     """(keys..., ``name``): per key, the exact percentiles of ``value`` at ``probs``, in that order.
 
@@ -81,7 +84,7 @@ def exact_percentiles(
     counts = (
         df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys, v.alias("_v")).agg(F.count("*").alias("_c"))
     )
-    ranked = running_totals(counts, keys, "_v", ["_c"], buckets=buckets, totals=True)
+    ranked = running_totals(counts, keys, "_v", ["_c"], buckets=buckets, totals=True, few_keys=few_keys)
     n, last = F.col("total__c"), F.col("cum__c")
     first = last - F.col("_c")
     picks = []

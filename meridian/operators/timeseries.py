@@ -86,13 +86,32 @@ def _key_profile(keyed: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def seasonal_patterns(series: DataFrame, by: str = "experiment_id", min_strength: float = 0.3) -> DataFrame:
-    """Weekly, monthly, quarterly and yearly seasonality kept above ``min_strength``."""
+def season_means(series: DataFrame, by: str = "experiment_id") -> DataFrame:
+    """(key, period, season key, m): mean value per calendar key of every period that the series spans twice."""
     periods = F.array(*[F.struct(F.lit(p).alias("period"), k.cast("int").alias("key")) for p, k in _period_keys()])
     exploded = series.select(by, "value", "n", F.explode(periods).alias("p")).select(by, "value", "n", "p.period", "p.key")
-    exploded = exploded.where(F.col("n") >= 2 * F.col("period"))
-    means = exploded.groupBy(by, "period", "key").agg(F.avg("value").alias("m"))
-    prof = _key_profile(means, [by, "period"]).where(F.col("keys") >= 3)
+    return exploded.where(F.col("n") >= 2 * F.col("period")).groupBy(by, "period", "key").agg(F.avg("value").alias("m"))
+
+
+def season_extremes(series: DataFrame, by: str = "experiment_id", top: int = 2) -> DataFrame:
+    """The ``top`` busiest and quietest keys of every season that :func:`seasonal_patterns` finds."""
+    found = seasonal_patterns(series, by).select(by, "period")
+    means = season_means(series, by).join(found, [by, "period"], "left_semi")
+    # At most 366 keys per series and period.
+    season = Window.partitionBy(by, "period")
+    ranks = F.array(
+        F.struct(F.lit("peak").alias("kind"), F.row_number().over(season.orderBy(F.col("m").desc(), "key")).alias("rank")),
+        F.struct(F.lit("trough").alias("kind"), F.row_number().over(season.orderBy("m", "key")).alias("rank")),
+    )
+    rows = means.withColumn("_ranks", ranks).select(by, "period", "key", "m", F.inline("_ranks"))
+    return rows.where(F.col("rank") <= top).select(
+        by, "period", "kind", "rank", F.col("key").alias("season_key"), F.col("m").alias("mean_requests")
+    )
+
+
+def seasonal_patterns(series: DataFrame, by: str = "experiment_id", min_strength: float = 0.3) -> DataFrame:
+    """Weekly, monthly, quarterly and yearly seasonality kept above ``min_strength``."""
+    prof = _key_profile(season_means(series, by), [by, "period"]).where(F.col("keys") >= 3)
     total = series.groupBy(by).agg(F.var_pop("value").alias("var_values"))
     out = prof.join(total, by).withColumn(
         "strength", F.when(F.col("var_values") > 0, F.col("var_means") / F.col("var_values")).otherwise(0.0)

@@ -10,6 +10,9 @@ own rows needs, and partitions stay bounded by two days of one model.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,6 +125,74 @@ def trigger_cooldown(firings: DataFrame, cooldown_hours: int = COOLDOWN_HOURS, i
     )
 
 
+# Retraining options that a kind of trigger asks for.
+RETRAINING_OPTIONS = {
+    "data_drift": ["drift_adaptation"],
+    "concept_drift": ["concept_drift_handling", "feature_selection_refresh"],
+    "performance_degradation": ["hyperparameter_tuning", "model_architecture_search"],
+}
+
+
+def _accept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Accepted triggers of a partition sorted by model and time; keeps three numbers between rows."""
+    model, last, active = None, None, 0
+    for batch in batches:
+        keep = []
+        for m, us, rank in zip(batch["model_id"], batch["us"], batch["priority"]):
+            if m != model:
+                model, last, active = m, None, 0
+            taken = rank > active and (last is None or us >= last + COOLDOWN_HOURS * HOUR_US)
+            if rank == 0:
+                active = 0
+            elif taken:
+                last, active = us, rank
+            keep.append(taken)
+        yield batch[keep]
+
+
+def accepted_retraining(firings: DataFrame, events: DataFrame) -> DataFrame:
+    """(model_id, ts, trigger_type, severity, priority): triggers accepted between finished retrains.
+
+    Automatic firings and requests by hand are taken in time order.  A
+    finished retrain clears the model's active trigger, but not its
+    cooldown.  The number of acceptances has no bound, so each model's
+    triggers stream through one sorted pass instead of joins per rank.
+    """
+    automatic = firings.select("model_id", "ts", "trigger_type", "severity", "rule_order", severity_rank().alias("priority"))
+    ts = F.col("ts").cast("timestamp").alias("ts")
+    by_hand = events.where(F.col("action") == "requested").select(
+        "model_id", ts, F.lit("manual").alias("trigger_type"), F.lit("medium").alias("severity"),
+        F.lit(len(RULES)).alias("rule_order"), F.lit(SEVERITY_RANK["medium"]).alias("priority"),
+    )
+    # Rank 0 marks a finished retrain; its order puts it before triggers of the same time.
+    finished = events.where(F.col("action") == "completed").select(
+        "model_id", ts, F.lit("completed").alias("trigger_type"), F.lit("").alias("severity"),
+        F.lit(-1).alias("rule_order"), F.lit(0).alias("priority"),
+    )
+    rows = automatic.unionByName(by_hand).unionByName(finished).distinct().withColumn("us", F.unix_micros("ts"))
+    ordered = rows.repartition("model_id").sortWithinPartitions("model_id", "us", "rule_order")
+    return ordered.mapInPandas(_accept, ordered.schema).drop("us", "rule_order")
+
+
+def retraining_queue(accepted: DataFrame, labelled: DataFrame, window_days: int = DATA_WINDOW_DAYS) -> DataFrame:
+    """Accepted triggers as retraining requests: training window, labelled rows in it, and options."""
+    queue = accepted.withColumn("window_start", F.col("ts") - F.make_dt_interval(F.lit(window_days)))
+    rows = labelled.where(F.col("actual_value").isNotNull()).select(F.col("model_version").alias("model_id"), F.col("ts").alias("_ts"))
+    sizes = (
+        rows.join(queue.select("model_id", "ts", "window_start"), "model_id")
+        .where(F.col("_ts").between(F.col("window_start"), F.col("ts")))
+        .groupBy("model_id", "ts")
+        .agg(F.count("*").alias("training_rows"))
+    )
+    options = F.array().cast("array<string>")
+    for kind, names in RETRAINING_OPTIONS.items():
+        options = F.when(F.col("trigger_type") == kind, F.array(*[F.lit(n) for n in names])).otherwise(options)
+    return queue.join(sizes, ["model_id", "ts"], "left").select(
+        "model_id", "ts", "trigger_type", "severity", "priority", "window_start",
+        F.coalesce("training_rows", F.lit(0)).alias("training_rows"), options.alias("options"),
+    )
+
+
 def cooldown_state(accepted: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """(model_id, _last_us, _active) after ``accepted``: both grow with every accepted trigger."""
     s = accepted.select("model_id", F.unix_micros("ts").alias("_last_us"), F.col("priority").cast("int").alias("_active"))

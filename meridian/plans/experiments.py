@@ -87,6 +87,16 @@ def impact_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.impact_test(_customers(spark, data_dir), read_table(spark, data_dir, "experiments"))
 
 
+def impact_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, certainty and risk of every tested business effect."""
+    return impact.impact_risk(_customers(spark, data_dir))
+
+
+def stopping_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each experiment should stop as of its latest look."""
+    return experiments.stopping_advice(_customers(spark, data_dir), read_table(spark, data_dir, "experiments"))
+
+
 def impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impact tests rolled up per experiment."""
     return impact.impact_report(impact_test(spark, data_dir))

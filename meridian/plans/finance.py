@@ -17,6 +17,11 @@ def roi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.roi_totals(*_inputs(spark, data_dir))
 
 
+def revenue_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-year revenue per experiment with a 95 percent interval."""
+    return finance.revenue_interval(read_table(spark, data_dir, "revenue_streams"))
+
+
 def cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.cash_flows(*_inputs(spark, data_dir))
 

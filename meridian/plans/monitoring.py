@@ -136,6 +136,10 @@ def resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.resource_usage(read_table(spark, data_dir, "resource_events"))
 
 
+def resource_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.resource_peaks(read_table(spark, data_dir, "resource_events"))
+
+
 def promotion_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.promotion_checks(read_table(spark, data_dir, "model_versions"))
 

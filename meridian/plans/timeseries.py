@@ -21,6 +21,10 @@ def seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.seasonal_patterns(_series(spark, data_dir))
 
 
+def season_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ts.season_extremes(_series(spark, data_dir))
+
+
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.seasonality_profile(_series(spark, data_dir))
 

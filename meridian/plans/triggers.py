@@ -5,17 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.operators import triggers
+from meridian.plans.monitoring import labelled_predictions
+from meridian.sources.sinks import append_log, write_result
 from meridian.sources.tables import NAN_SAFE_DUCKDB, read_table
 
 
+def _firings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every firing, stored once for the passes over it."""
+    return write_result(triggers.retraining_triggers(read_table(spark, data_dir, "model_snapshots")), "trigger_firings")
+
+
 def retraining_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     out = triggers.retraining_triggers(read_table(spark, data_dir, "model_snapshots"))
     return out.select("model_id", "instance_id", "ts", "trigger_type", "severity", "value", "baseline")
 
 
 def trigger_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    firings = triggers.retraining_triggers(read_table(spark, data_dir, "model_snapshots")).persist()
-    return triggers.trigger_cooldown(firings)
+    return triggers.trigger_cooldown(_firings(spark, data_dir))
+
+
+def retraining_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted retraining requests, appended to the retraining log."""
+    accepted = triggers.accepted_retraining(_firings(spark, data_dir), read_table(spark, data_dir, "retraining_events"))
+    queue = triggers.retraining_queue(write_result(accepted, "accepted_triggers"), labelled_predictions(spark, data_dir))
+    result = write_result(queue, "retraining_queue")
+    append_log(result, "retraining_log")
+    return result
 
 
 # Reference SQL (DuckDB) for the trigger jobs.
