@@ -3,15 +3,18 @@
 A fingerprint is cut into two-bit segments and mapped to their bit counts.
 The Manhattan distance of two count vectors never exceeds the Hamming
 distance of the fingerprints, so pairs further apart than the limit there
-need no look.  The search lays a grid over the counts: the segments form
-``max_bits + 2`` blocks, and of two vectors within ``max_bits`` at least two
-blocks are equal, so the pair shares the grid cell of those two blocks.
-Fingerprints that share a cell are then compared exactly.
+need no look.  The search lays a grid over the counts: the segments form blocks,
+and of two vectors within ``max_bits`` at most ``max_bits`` blocks differ, so
+the pair shares the grid cell of some choice of all the other blocks.
+Fingerprints that share a cell are then compared exactly.  More blocks make
+more, emptier cells; their number follows the number of fingerprints, which
+keeps the comparisons per fingerprint bounded and never changes the links.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate, combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -24,6 +27,8 @@ from meridian.llm.components import connected_components, local_components
 
 SEED = 42
 _LOW_BITS = 0x5555555555555555
+_SEGMENTS = 32
+_ROW_COST = 200  # placing a fingerprint in one more cell, in comparisons
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -58,10 +63,21 @@ def fingerprints(docs: DataFrame, text: str, shingle_words: int) -> Column:
     return of(docs[text].cast("binary"))
 
 
-def _grid_masks(max_bits: int) -> list[int]:
-    """For each pair of blocks, the bits of the packed counts that belong to it (as signed longs)."""
-    blocks = [sum(3 << int(2 * s) for s in part) for part in np.array_split(np.arange(32), max_bits + 2)]
-    masks = [a | b for a, b in combinations(blocks, 2)]
+def _grid_blocks(n: int, max_bits: int) -> int:
+    """The number of blocks that makes searching ``n`` fingerprints cheapest."""
+
+    def cost(blocks: int) -> float:
+        # Two random segments have equal counts with probability 3/8.
+        met = n * 0.375 ** (_SEGMENTS * (blocks - max_bits) / blocks)
+        return comb(blocks, max_bits) * (_ROW_COST + met)
+
+    return min(range(max_bits + 2, _SEGMENTS + 1), key=cost)
+
+
+def _grid_masks(max_bits: int, blocks: int) -> list[int]:
+    """For each choice of ``blocks - max_bits`` blocks, their bits of the packed counts (as signed longs)."""
+    parts = [sum(3 << int(2 * s) for s in part) for part in np.array_split(np.arange(_SEGMENTS), blocks)]
+    masks = [sum(chosen) for chosen in combinations(parts, blocks - max_bits)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
@@ -94,22 +110,28 @@ def _links_in_tile(max_bits: int):
     return links
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int, cell_rows: int = 8192, tile_rows: int = 2048) -> DataFrame:
+def fingerprint_links(
+    prints: DataFrame, max_bits: int, cell_rows: int = 8192, tile_rows: int = 2048, blocks: int | None = None
+) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``max_bits`` of each other.
 
     ``prints`` has one row per different value in column ``fingerprint``.  A
     chain of returned links joins every such pair, without listing all pairs.
+    ``blocks`` sets the grid; by default it follows the number of rows.
     """
     if not 0 <= max_bits <= 30:
         raise ValueError("max_bits must lie between 0 and 30")
+    blocks = blocks or _grid_blocks(prints.count(), max_bits)
+    if not max_bits < blocks <= _SEGMENTS:
+        raise ValueError(f"blocks must lie between max_bits + 1 and {_SEGMENTS}")
     fp = F.col("fingerprint")
     # Bit counts of all 32 segments at once: a half adder puts each in the two bits of its segment.
     even, odd = fp.bitwiseAND(F.lit(_LOW_BITS)), F.shiftrightunsigned(fp, 1).bitwiseAND(F.lit(_LOW_BITS))
     counts = F.shiftleft(even.bitwiseAND(odd), 1).bitwiseOR(even.bitwiseXOR(odd))
-    masks = F.posexplode(F.array(*[F.lit(m) for m in _grid_masks(max_bits)])).alias("pair", "mask")
+    masks = F.posexplode(F.array(*[F.lit(m) for m in _grid_masks(max_bits, blocks)])).alias("choice", "mask")
     placed = prints.select("fingerprint", counts.alias("counts"), masks)
     tiles = tiled(
-        placed.select("fingerprint", F.xxhash64("pair", F.col("counts").bitwiseAND(F.col("mask"))).alias("key")),
+        placed.select("fingerprint", F.xxhash64("choice", F.col("counts").bitwiseAND(F.col("mask"))).alias("key")),
         F.col("key"),
         fp,
         cell_rows,

@@ -61,8 +61,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {r["node"]: r["component"] for r in found.collect()} == groups({n for p in links for n in p}, links)
 
 
-@pytest.mark.parametrize("cell_rows", [8192, 3])
-def test_fingerprint_links_join_all_close_pairs(spark, cell_rows):
+@pytest.mark.parametrize("cell_rows, blocks", [(8192, None), (3, None), (8192, 5), (8192, 8), (3, 7)])
+def test_fingerprint_links_join_all_close_pairs(spark, cell_rows, blocks):
     rng = random.Random(1)
     prints = {rng.getrandbits(64) for _ in range(60)}
     for p in list(prints):
@@ -70,7 +70,8 @@ def test_fingerprint_links_join_all_close_pairs(spark, cell_rows):
             prints.add(p := p ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 6))))
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
     rows = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
-    found = [tuple(r) for r in simhash.fingerprint_links(rows, 4, cell_rows=cell_rows, tile_rows=16).collect()]
+    links = simhash.fingerprint_links(rows, 4, cell_rows=cell_rows, tile_rows=16, blocks=blocks)
+    found = [tuple(r) for r in links.collect()]
     close = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) % (1 << 64)).bit_count() <= 4]
     assert close and groups(signed, found) == groups(signed, close)
 
