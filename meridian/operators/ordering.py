@@ -4,10 +4,11 @@ ROC and PR curves, the AUC, the KS statistic and exact percentiles all need
 cumulative counts in value order.  A window partitioned by the key alone
 would sort every distinct value of a hot model or feature in one task, and
 Spark's exact ``percentile`` aggregate keeps every distinct value of a
-group in one buffer.  Instead the ordered values are cut into range buckets
-per key: bucket totals are tiny, so their offsets come from a small window,
-and the running sums inside each (key, bucket) partition are spread over
-many tasks.
+group in one buffer.  Instead Spark's range partitioning cuts the rows, in
+order of key and value, into buckets of about equal row counts, however the
+values are spread.  Bucket totals are tiny, so their offsets come from a
+small window, and the running sums inside each bucket are spread over many
+tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +16,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+from meridian.sources.sinks import write_result
+
+
+def range_buckets(df: DataFrame, columns: list[str], buckets: int | None = None) -> DataFrame:
+    """``df`` with ``_b``, the number of its bucket in the order of ``columns``.
+
+    Spark samples the rows to set the bounds, so the result is stored: a
+    bucket number must not change when a task is repeated.
+    """
+    ranged = df.repartitionByRange(*([buckets] if buckets else []), *columns)
+    return write_result(ranged.withColumn("_b", F.spark_partition_id()), "range_buckets")
 
 
 def running_totals(
@@ -24,40 +35,32 @@ def running_totals(
     order: str,
     values: list[str],
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     prefix: str = "cum_",
     totals: bool = False,
-    few_keys: bool = True,
 ) -> DataFrame:
     """Adds ``cum_<v>``: the sum of ``v`` over rows of the same key up to and including this one.
 
     ``df`` must hold at most one row per (keys, order), e.g. counts per
     distinct value.  Rows are ordered by ``order`` ascending, or descending.
-    With ``totals``, ``total_<v>`` (the key's sum of ``v``) is added too; it
-    comes from the same per-key aggregate as the bucket bounds.  Set
-    ``few_keys`` to False where the number of keys grows with the data.
+    With ``totals``, ``total_<v>`` (the key's sum of ``v``) is added too.
+    ``buckets`` is the number of range buckets over all keys together, by
+    default that of the session's shuffles.
     """
     sign = -1.0 if descending else 1.0
-    o = F.col(order).cast("double") * F.lit(sign)
-    ranged = df.withColumn("_o", o)
-    sums = [F.sum(v).alias(f"total_{v}") for v in values] if totals else []
-    bounds = ranged.groupBy(*keys).agg(F.min("_o").alias("_lo"), F.max("_o").alias("_hi"), *sums)
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(span > 0, F.least(F.floor((F.col("_o") - F.col("_lo")) / span * buckets), F.lit(buckets - 1))).otherwise(
-        F.lit(0)
-    )
-    # One row per key: with few keys, small enough to ship to every task of the join.
-    tagged = ranged.join(F.broadcast(bounds) if few_keys else bounds, keys).withColumn("_b", bucket.cast("int"))
-    totals = tagged.groupBy(*keys, "_b").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    ranged = df.withColumn("_o", F.col(order).cast("double") * F.lit(sign))
+    tagged = range_buckets(ranged, [*keys, "_o"], buckets)
+    sums = tagged.groupBy(*keys, "_b").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_b", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values]
+    whole = [F.sum(f"_t_{v}").over(Window.partitionBy(*keys)).alias(f"total_{v}") for v in values] if totals else []
+    offsets = sums.select(
+        *keys, "_b", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values], *whole
     )
     inside = Window.partitionBy(*keys, "_b").orderBy("_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = tagged.join(offsets, [*keys, "_b"])
     for v in values:
         out = out.withColumn(f"{prefix}{v}", F.col(f"_off_{v}") + F.sum(v).over(inside))
-    return out.drop("_o", "_lo", "_hi", "_b", *[f"_off_{v}" for v in values])
+    return out.drop("_o", "_b", *[f"_off_{v}" for v in values])
 
 
 def exact_percentiles(
@@ -65,9 +68,8 @@ def exact_percentiles(
     keys: list[str],
     value: str,
     probs,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     name: str = "percentiles",
-    few_keys: bool = True,
 ) -> DataFrame:
     """(keys..., ``name``): per key, the exact percentiles of ``value`` at ``probs``, in that order.
 
@@ -84,7 +86,7 @@ def exact_percentiles(
     counts = (
         df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys, v.alias("_v")).agg(F.count("*").alias("_c"))
     )
-    ranked = running_totals(counts, keys, "_v", ["_c"], buckets=buckets, totals=True, few_keys=few_keys)
+    ranked = running_totals(counts, keys, "_v", ["_c"], buckets=buckets, totals=True)
     n, last = F.col("total__c"), F.col("cum__c")
     first = last - F.col("_c")
     picks = []

@@ -31,15 +31,17 @@ def label_state(feedback: DataFrame) -> DataFrame:
     return feedback.select("request_id", f)
 
 
-def fold(predictions: DataFrame, labels: DataFrame, merged_state: DataFrame | None = None) -> DataFrame:
-    """State table (request_id, p, f) folding new predictions and labels into an earlier state."""
+def fold(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """State table (request_id, p, f) of served predictions and labels."""
     p = predictions.select("request_id", "p", F.lit(None).cast(labels.schema["f"].dataType).alias("f"))
     f = labels.select("request_id", F.lit(None).cast(predictions.schema["p"].dataType).alias("p"), "f")
-    rows = p.unionByName(f)
-    if merged_state is not None:
-        rows = rows.unionByName(merged_state.select("request_id", "p", "f"))
+    return fold_states(p.unionByName(f))
+
+
+def fold_states(states: DataFrame) -> DataFrame:
+    """One row per request from any number of (request_id, p, f) rows."""
     # min and max skip NULL structs, so each side keeps its own winner.
-    return rows.groupBy("request_id").agg(F.min("p").alias("p"), F.max("f").alias("f"))
+    return states.groupBy("request_id").agg(F.min("p").alias("p"), F.max("f").alias("f"))
 
 
 def merged_view(state: DataFrame) -> DataFrame:
@@ -53,7 +55,6 @@ def merged_view(state: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_feedback(state: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Feedback rows whose request id has no served prediction."""
-    served = state.where(F.col("p").isNotNull()).select("request_id")
-    return feedback.join(served, "request_id", "left_anti")
+def unmatched_feedback(merged: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Feedback rows whose request id has no row in the merged table."""
+    return feedback.join(merged.select("request_id"), "request_id", "left_anti")

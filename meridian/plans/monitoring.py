@@ -30,14 +30,15 @@ def _labelled_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts served predictions and label feedback into the merged table; rejects unmatched feedback.
 
-    The upsert runs as a file stream with a checkpoint, one state version per
-    micro-batch, so a stopped run resumes from the last input it processed
-    and a rerun over the same inputs leaves the same table.
+    The upsert runs as a file stream with a checkpoint, so a stopped run
+    resumes from the last input it processed and a rerun over the same inputs
+    leaves the same table.
     """
     state = merge.latest_state(spark, merge.merge_stream(spark, data_dir))
-    fb = read_table(spark, data_dir, "label_feedback")
-    write_result(predictions.unmatched_feedback(state, fb), "merged_predictions_rejects")
-    return write_result(predictions.merged_view(state), "merged_predictions")
+    merged = write_result(predictions.merged_view(state), "merged_predictions")
+    rejects = predictions.unmatched_feedback(merged, read_table(spark, data_dir, "label_feedback"))
+    write_result(rejects, "merged_predictions_rejects")
+    return merged
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

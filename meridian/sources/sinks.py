@@ -40,5 +40,6 @@ def append_log(df: DataFrame, name: str, measured_at: datetime | None = None) ->
 
 
 def write_report(df: DataFrame, name: str) -> None:
-    """Write a small report as JSON lines (one object per row)."""
-    df.coalesce(1).write.mode("overwrite").json(output_path(df.sparkSession, "reports", name))
+    """Write a small report as JSON lines (one object per row), in one file."""
+    # A shuffle to one task leaves the steps before it parallel; coalesce would not.
+    df.repartition(1).write.mode("overwrite").json(output_path(df.sparkSession, "reports", name))

@@ -3,8 +3,8 @@
 Both tables are read as streams.  A watermarked stream-stream interval join
 pairs each served prediction row with feedback received within 30 days of
 it; Spark drops join state once the watermarks pass the bound.  Every
-micro-batch appends its pairs and folds their labels into a live labels
-table (latest label per request, one version per batch).  Served prediction
+micro-batch appends its pairs and the latest label of each of its requests
+to a live labels table, which :func:`live_labels` reads.  Served prediction
 keys are logged too, so the final step can keep only pairs whose prediction
 is the request's first one, then take the latest matching label.  Feedback
 that matched nothing within the bound, or arrived behind the watermark, is
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators import predictions
-from meridian.session import path_exists
 from meridian.streaming.runtime import batch_writer, read_output, read_stream, run_available, stream_root
 from meridian.sources.tables import read_table
 
@@ -49,7 +48,7 @@ def stream_feedback(spark: SparkSession, data_dir: str, delay_bound: str = DELAY
 
     def process(batch: DataFrame, batch_id: int) -> None:
         append_pairs(batch, batch_id)
-        fold_live_labels(spark, root, batch, batch_id)
+        append_live_labels(root, batch, batch_id)
 
     run_available(joined.writeStream.foreachBatch(process), root, "matched")
     keys = read_stream(spark, data_dir, "prediction_requests").where(F.col("status_code") == 200).select(
@@ -63,15 +62,19 @@ def stream_feedback(spark: SparkSession, data_dir: str, delay_bound: str = DELAY
     return final_labels(read_output(spark, root, "predictions"), matched)
 
 
-def fold_live_labels(spark: SparkSession, root: str, pairs: DataFrame, batch_id: int) -> None:
-    """Folds a micro-batch's matched labels into the live labels table (latest label per request)."""
-    labels = predictions.label_state(pairs.select(F.col("request_id"), "received_at", "feedback_id", "actual_value"))
-    prev_path = f"{root}/live_labels/batch={batch_id - 1}"
-    previous = spark.read.parquet(prev_path) if batch_id > 0 and path_exists(spark, prev_path) else None
-    if previous is not None:
-        labels = labels.unionByName(previous.select("request_id", "f"))
-    live = labels.groupBy("request_id").agg(F.max("f").alias("f"))
-    live.write.mode("overwrite").parquet(f"{root}/live_labels/batch={batch_id}")
+def _latest(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("request_id").agg(F.max("f").alias("f"))
+
+
+def append_live_labels(root: str, pairs: DataFrame, batch_id: int) -> None:
+    """Adds a micro-batch's latest matched label per request to the live labels table."""
+    labels = predictions.label_state(pairs.select("request_id", "received_at", "feedback_id", "actual_value"))
+    _latest(labels).write.mode("overwrite").parquet(f"{root}/live_labels/batch={batch_id}")
+
+
+def live_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The latest matched label per request over all micro-batches so far: (request_id, f)."""
+    return _latest(read_output(spark, root, "live_labels"))
 
 
 def final_labels(predictions: DataFrame, matched: DataFrame) -> DataFrame:

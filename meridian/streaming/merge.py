@@ -1,13 +1,12 @@
 """Restartable merge of served predictions and label feedback.
 
-Both tables are read as file streams.  Each micro-batch folds its
-prediction and label rows into the previous version of the merged state
-and writes version ``batch=<id>`` with overwrite.  The fold (minimum
-prediction struct, maximum label struct per request id) is associative,
-commutative and idempotent, so a replayed batch rewrites the same version,
-and the stream checkpoint makes a stopped job resume from the last input it
-processed.  Each version is read back from storage, which also cuts the
-lineage between batches.
+Both tables are read as file streams.  Each micro-batch folds its own
+prediction and label rows and writes them to ``batch=<id>`` with overwrite;
+reading the table folds all batches together.  The fold (minimum prediction
+struct, maximum label struct per request id) is associative, commutative
+and idempotent, so a batch's work depends on its own size only, a replayed
+batch rewrites the same folder, and the stream checkpoint makes a stopped
+job resume from the last input it processed.
 """
 
 from __future__ import annotations
@@ -16,24 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators import predictions
-from meridian.session import path_exists
 from meridian.streaming.runtime import read_stream, run_available, stream_root
 
 
-def _version(root: str, batch_id: int) -> str:
-    return f"{root}/state/batch={batch_id}"
-
-
-def fold_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Folds one micro-batch of (request_id, p, f) rows into the previous state version."""
-    prev_path = _version(root, batch_id - 1)
-    previous = spark.read.parquet(prev_path) if batch_id > 0 and path_exists(spark, prev_path) else None
-    state = predictions.fold(
-        batch.where(F.col("p").isNotNull()).select("request_id", "p"),
-        batch.where(F.col("f").isNotNull()).select("request_id", "f"),
-        previous,
-    )
-    state.write.mode("overwrite").parquet(_version(root, batch_id))
+def fold_batch(root: str, batch: DataFrame, batch_id: int) -> None:
+    """Writes the folded (request_id, p, f) rows of one micro-batch."""
+    predictions.fold_states(batch).write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
 
 
 def merge_stream(spark: SparkSession, data_dir: str) -> str:
@@ -45,12 +32,10 @@ def merge_stream(spark: SparkSession, data_dir: str) -> str:
     rows = preds.select("request_id", "p", F.lit(None).cast(f_type).alias("f")).unionByName(
         labels.select("request_id", F.lit(None).cast(p_type).alias("p"), "f")
     )
-    run_available(rows.writeStream.foreachBatch(lambda b, i: fold_batch(spark, root, b, i)), root, "merge")
+    run_available(rows.writeStream.foreachBatch(lambda b, i: fold_batch(root, b, i)), root, "merge")
     return root
 
 
 def latest_state(spark: SparkSession, root: str) -> DataFrame:
-    """The newest state version (request_id, p, f)."""
-    versions = spark.read.parquet(f"{root}/state")
-    last = versions.agg(F.max("batch")).first()[0]
-    return spark.read.parquet(_version(root, last))
+    """One (request_id, p, f) row per request, folded over all batches."""
+    return predictions.fold_states(spark.read.parquet(f"{root}/state"))

@@ -29,16 +29,19 @@ STATE_SCHEMA = "model_id string, _last_us bigint, _active int, max_us bigint, up
 def _evaluate(spark: SparkSession, root: str, lo_us: int | None, hi_us: int | None, state: DataFrame | None):
     """Accepted triggers among snapshots with lo < ts <= hi, continuing the cooldown from ``state``."""
     log = spark.read.parquet(f"{root}/snapshots").drop("batch")
-    us = F.unix_micros("ts")
+
+    def at(us: int):
+        return F.timestamp_micros(F.lit(us))
+
+    # Compared with literals, so that Parquet skips the files and row groups outside the look-back.
     context = log
     if lo_us is not None:
-        context = context.where(us > lo_us - triggers.DAY_US)
+        context = context.where(F.col("ts") > at(lo_us - triggers.DAY_US))
     if hi_us is not None:
-        context = context.where(us <= hi_us)
+        context = context.where(F.col("ts") <= at(hi_us))
     fired = triggers.retraining_triggers(context)
-    fus = F.unix_micros("ts")
     if lo_us is not None:
-        fired = fired.where(fus > lo_us)
+        fired = fired.where(F.col("ts") > at(lo_us))
     return triggers.trigger_cooldown(fired, initial_state=state)
 
 

@@ -50,3 +50,14 @@ def test_exact_percentiles_match_numpy(spark):
         sample = [v for k, v, _ in rows if k == key and v is not None]
         want = np.percentile(sample, [100 * p for p in probs])
         assert values == pytest.approx(list(want), rel=1e-12, abs=1e-15)
+
+
+def test_buckets_stay_balanced_beside_an_extreme_value(spark):
+    from meridian.operators.ordering import range_buckets
+
+    rows = [("k", float(i), 1) for i in range(4000)] + [("k", 1e12, 1), ("k", float("inf"), 1)]
+    df = spark.createDataFrame(rows, "k string, v double, c int").repartition(5)
+    sizes = [r["count"] for r in range_buckets(df, ["k", "v"], 8).groupBy("_b").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * len(rows) / 8
+    got = {r.v: r.cum_c for r in running_totals(df, ["k"], "v", ["c"], buckets=8).collect()}
+    assert got == {v: i + 1 for i, (_, v, _) in enumerate(rows)}

@@ -135,6 +135,7 @@ def test_feature_pipeline_reports_the_fitted_preparation(spark, small_dir):
 
 def test_stream_feedback_keeps_live_labels_and_hands_late_feedback_on(spark, small_dir, tmp_path):
     from meridian.plans.streams import stream_feedback
+    from meridian.streaming.feedback import live_labels
     from meridian.streaming.runtime import stream_root
 
     # A fresh copy of the two tables, so the stream starts without a checkpoint.
@@ -145,9 +146,7 @@ def test_stream_feedback_keeps_live_labels_and_hands_late_feedback_on(spark, sma
     small_dir = str(folder)
     result = stream_feedback(spark, small_dir)
     root = stream_root(spark, "stream_feedback", small_dir)
-    live = spark.read.parquet(f"{root}/live_labels")
-    last = live.agg(F.max("batch")).first()[0]
-    live = live.where(F.col("batch") == last)
+    live = live_labels(spark, root)
     matched = spark.read.parquet(f"{root}/matched")
     # The live table holds, per request, the latest label among its matched feedback.
     want = matched.groupBy("request_id").agg(F.max(F.struct("received_at", "feedback_id", "actual_value")).alias("f"))
