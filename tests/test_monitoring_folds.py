@@ -59,7 +59,7 @@ def test_auc_matches_pair_counting_with_ties(spark):
     rows.append(("one_class", 0.5, 1))
     df = spark.createDataFrame(rows, "model_version string, probability double, actual_value int")
     got = {r.model_version: r.auc for r in evaluation.roc_auc(df, ["model_version"]).collect()}
-    assert "one_class" not in got
+    assert got["one_class"] is None  # a row without an AUC
     for model in ("hot", "small"):
         pos = [p for m, p, y in rows if m == model and y == 1 and p is not None]
         neg = [p for m, p, y in rows if m == model and y == 0 and p is not None]
