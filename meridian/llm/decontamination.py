@@ -2,10 +2,10 @@
 
 The index holds one posting (term, doc, pos) per training word.  Each input
 partition writes its own segment, sorted by term, so building it moves no
-text and no posting between machines.  A phrase is looked up from its rarest
-term: that term's postings, shifted by its offset in the phrase, give the
-candidate starts, which are then intersected with the shifted postings of the
-next rarest term and at last of all others.
+posting between machines, and texts only if rows are repeated.  A phrase is
+looked up from its rarest term: that term's postings, shifted by its offset in
+the phrase, give the candidate starts, which are then intersected with the
+shifted postings of the next rarest term and at last of all others.
 """
 
 from __future__ import annotations
@@ -34,8 +34,16 @@ def doc_key(doc_id: str, text: str) -> Column:
 
 
 def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Stored postings (term, doc, pos) of every word of every document; terms are 64-bit hashes."""
-    words = docs.select(doc_key(doc_id, text).alias("doc"), F.posexplode(words_of(F.col(text))).alias("pos", "word"))
+    """Stored postings (term, doc, pos) of every word of every document; terms are 64-bit hashes.
+
+    Rows that share a key are indexed once, since a second posting of a place
+    would count as another word met there.
+    """
+    keyed = docs.select(doc_key(doc_id, text).alias("doc"), F.col(text).alias("text"))
+    # Texts move between machines only if some row is repeated.
+    if not keyed.groupBy("doc").count().where("count > 1").isEmpty():
+        keyed = keyed.dropDuplicates(["doc"])
+    words = keyed.select("doc", F.posexplode(words_of(F.col("text"))).alias("pos", "word"))
     return stored(words.select(F.xxhash64("word").alias("term"), "doc", "pos").sortWithinPartitions("term"), "postings")
 
 

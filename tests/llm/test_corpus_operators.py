@@ -108,6 +108,10 @@ def test_runs_need_enough_words_together(spark):
 
 def test_contamination_equals_brute_force(spark, docs, texts, none):
     items = [(1, texts[7][1]), (10, "A"), (2, None), (3, ""), (None, texts[8][1]), (4, texts[7][1])]
+    # Repeated rows that hold an item's passage, with and without an id.
+    again = [texts[7], texts[7], (None, texts[7][1]), (None, texts[7][1])]
+    texts = texts + again
+    docs = docs.union(spark.createDataFrame([(i, t, "x", 1) for i, t in again], SCHEMA))
     found = decontamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string"), 4).collect()
 
     def words(t):
