@@ -30,6 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def content_digest(df: DataFrame) -> str:
+    """Row count and sum of row hashes: the same for the same rows in any order, and different once a row changes."""
+    # The hash passes over NULLs, so their places are hashed as well.
+    nulls = F.array(*[F.col(c).isNull() for c in df.columns])
+    row_hash = F.xxhash64(F.lit(df.schema.simpleString()), nulls, *df.columns)
+    rows, total = df.agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).first()
+    return f"{rows}:{total}"
+
+
 def ts_literal(value: datetime) -> Column:
     """A timestamp literal that does not depend on the session time zone."""
     if value.tzinfo is None:

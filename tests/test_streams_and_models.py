@@ -13,7 +13,7 @@ from meridian.operators import models, triggers
 from meridian.plans import models as model_jobs
 from meridian.plans.streams import stream_scoring, stream_triggers
 from meridian.session import output_path
-from meridian.sources.tables import read_table
+from meridian.sources.tables import content_digest, read_table
 from meridian.streaming.scoring import SCORED_COLUMNS, score_requests
 
 
@@ -55,6 +55,27 @@ def test_default_model_quality_and_round_trip(spark, small_dir):
     assert a == b and len(a) == quality["test"].rows
 
 
+def test_default_model_follows_changed_loans(spark, small_dir, tmp_path):
+    loans = pq.read_table(os.path.join(small_dir, "loan_applications.parquet"))
+    found = []
+    for rows in (loans, loans.slice(0, loans.num_rows // 2)):
+        pq.write_table(rows, str(tmp_path / "loan_applications.parquet"))
+        found.append([
+            [tuple(r) for r in job(spark, str(tmp_path)).collect()]
+            for job in (model_jobs.feature_pipeline, model_jobs.feature_importance)
+        ])
+    assert found[0][0] != found[1][0] and found[0][1] != found[1][1]
+
+
+def test_content_digest_sees_every_change_but_not_the_order(spark):
+    def digest(*rows):
+        return content_digest(spark.createDataFrame(rows, "a long, b long"))
+
+    rows = [(1, None), (2, 3), (2, 3)]
+    assert digest(*rows) == digest(*rows[::-1])
+    assert len({digest(*rows), digest((None, 1), *rows[1:]), digest(*rows[:2]), digest(*rows[:2], (2, 4)), digest()}) == 5
+
+
 def test_stratified_split_keeps_class_shares(spark, small_dir):
     splits = model_jobs.labelled_splits(spark, small_dir)
     shares = {
