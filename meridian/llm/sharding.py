@@ -73,10 +73,10 @@ def assign_shards(docs: DataFrame, limit_bytes: int, key: list[str], text: str =
     address = F.shiftleft(F.shiftrightunsigned(F.xxhash64(*key), 64 - KEY_BITS), ROW_BITS).bitwiseOR(
         F.shiftrightunsigned(spread, 64 - ROW_BITS)
     )
-    rows = docs.select(F.struct("*").alias("row"), address.alias("address"))
-    size = F.coalesce(F.octet_length(F.col(f"row.`{text}`")), F.lit(0)).cast("long")
-    sizes = stored(rows.select("address", size.alias("bytes")), "row-sizes")
-    directory, depth, left = None, 0, sizes
+    size = F.coalesce(F.octet_length(F.col(f"`{text}`")), F.lit(0)).cast("long")
+    # Row ids can differ each time that docs is computed; a row must keep the address it was counted under.
+    rows = stored(docs.select(F.struct("*").alias("row"), address.alias("address"), size.alias("bytes")), "addressed-rows")
+    directory, depth, left = None, 0, rows.select("address", "bytes")
     while depth < ADDRESS_BITS:
         placed, left = _split_round(left, limit_bytes, depth)
         depth = min(depth + ROUND_BITS, ADDRESS_BITS)

@@ -156,6 +156,20 @@ def test_shards_stay_within_the_limit(docs, texts, none):
     assert sharding.assign_shards(none, limit, ["doc_id"]).count() == 0
 
 
+def test_shards_keep_all_rows_when_files_are_split_anew(spark, docs, texts, tmp_path):
+    docs.repartition(6).write.parquet(str(tmp_path / "docs"))
+    out = sharding.assign_shards(spark.read.parquet(str(tmp_path / "docs")), 2000, ["cell"])
+    # From here on all files are read as one partition.
+    together = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    for name, value in together.items():
+        spark.conf.set(name, value)
+    try:
+        assert Counter((r["doc_id"], r["text"]) for r in out.collect()) == Counter(texts)
+    finally:
+        for name in together:
+            spark.conf.unset(name)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(50, 16))
