@@ -107,30 +107,45 @@ def phrase_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
     return single.union(pairs.where("size = 2")).union(whole)
 
 
+def _terms_nearby(anchors: DataFrame, terms: DataFrame, lists: DataFrame, distance: int) -> DataFrame:
+    """``anchors`` with ``met``, the number of their query's ``terms`` at most ``distance`` words away; those without one go."""
+    span = 2 * distance + 1
+    blocks = F.sequence(F.floor((F.col("anchor") - distance) / span), F.floor((F.col("anchor") + distance) / span))
+    return (
+        anchors.join(broadcast_if_small(terms), "query")
+        .withColumn("block", F.explode(blocks))
+        .join(lists.withColumn("block", F.floor(F.col("pos") / span)), ["doc", "term", "block"])
+        .where(F.abs(F.col("pos") - F.col("anchor")) <= distance)
+        .groupBy("query", "doc", "anchor", "size")
+        .agg(F.count_distinct("term").alias("met"))
+    )
+
+
 def proximity_matches(index: DataFrame, queries: DataFrame, distance: int) -> DataFrame:
     """Places where all terms of a query (query, terms) lie close: rows (query, doc, pos).
 
     ``pos`` is an occurrence of the query's rarest term that has every other
     term at most ``distance`` words before or after it.  Repeated terms count
-    once.
+    once.  As for phrases, the next rarest term is looked for first.
     """
     wanted = queries.select("query", F.posexplode(F.array_distinct("terms")).alias("offset", "term"))
     ranked = _ranked_terms(index, wanted)
-    span = distance + 1
-    block = F.floor(F.col("pos") / span)
     anchors = index.join(broadcast_if_small(ranked.where("rank = 1")), "term").select(
-        "query", "doc", F.col("pos").alias("anchor"), "size", F.explode(F.array(block - 1, block, block + 1)).alias("block")
+        "query", "doc", F.col("pos").alias("anchor"), "size"
     )
-    others = index.join(broadcast_if_small(ranked.where("rank > 1").select("query", "term")), "term").select(
-        "query", "doc", "term", "pos", block.alias("block")
-    )
-    return (
-        anchors.join(others, ["query", "doc", "block"], "left")
-        .groupBy("query", "doc", "anchor", "size")
-        .agg(F.count_distinct(F.when(F.abs(F.col("pos") - F.col("anchor")) <= distance, F.col("term"))).alias("met"))
-        .where("met = size - 1")
-        .select("query", "doc", F.col("anchor").alias("pos"))
+
+    second = ranked.where("rank = 2").select("query", "term")
+    lists = index.join(broadcast_if_small(second.select("term").distinct()), "term", "left_semi")
+    pairs = stored(_terms_nearby(anchors.where("size > 1"), second, lists, distance).drop("met"), "close-pairs")
+
+    rest = ranked.where("rank > 2").select("query", "term")
+    near = stored(pairs.where("size > 2").select("doc").distinct(), "close-docs")
+    lists = index.join(broadcast_if_small(near), "doc", "left_semi").join(
+        broadcast_if_small(rest.select("term").distinct()), "term", "left_semi"
     )
+    whole = _terms_nearby(pairs.where("size > 2"), rest, lists, distance).where("met = size - 2").drop("met")
+    found = anchors.where("size = 1").unionByName(pairs.where("size = 2")).unionByName(whole)
+    return found.select("query", "doc", F.col("anchor").alias("pos"))
 
 
 def item_windows(items: DataFrame, size: int, item_id: str = "item_id", text: str = "text") -> DataFrame:
@@ -158,15 +173,22 @@ def contamination(
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
+    distance: int | None = None,
 ) -> DataFrame:
     """Per document row: id, ``n_words``, ``n_hit`` (words inside an item's window) and ``items`` (sorted ids as strings).
 
     Texts that are NULL or hold no word have zero words and hits.  Items
     without an id still mark words but are not listed.
+
+    With ``distance``, passages with words added or moved are looked for too:
+    ``n_near`` counts the places that have all words of an item's window at
+    most that many words from the rarest of them, and ``near_items`` lists
+    the items.
     """
     index = build_index(docs, doc_id, text)
     windows = stored(item_windows(items, size, item_id, item_text), "item-windows")
-    matches = stored(phrase_matches(index, windows.select("query", "terms").dropDuplicates(["query"])), "matches")
+    phrases = windows.select("query", "terms").dropDuplicates(["query"])
+    matches = stored(phrase_matches(index, phrases), "matches")
 
     before = Window.partitionBy("doc").orderBy("start", "size").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("size")
@@ -185,15 +207,31 @@ def contamination(
         .agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"))
     )
     lengths = index.groupBy("doc").agg((F.max("pos") + 1).cast("long").alias("n_words"))
-    return (
+    result = (
         docs.select(F.col(doc_id).alias("_id"), doc_key(doc_id, text).alias("doc"))
         .join(lengths, "doc", "left")
         .join(hits, "doc", "left")
         .join(found, "doc", "left")
-        .select(
-            F.col("_id").alias(doc_id),
-            F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
-            F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-            F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        )
     )
+    columns = [
+        F.col("_id").alias(doc_id),
+        F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+    ]
+    if distance is not None:
+        near = (
+            stored(proximity_matches(index, phrases, distance), "close-matches")
+            .join(windows.select("query", "item"), "query")
+            .groupBy("doc")
+            .agg(
+                F.count_distinct("pos").alias("n_near"),
+                F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("near_items"),
+            )
+        )
+        result = result.join(near, "doc", "left")
+        columns += [
+            F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
+            F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"),
+        ]
+    return result.select(*columns)

@@ -31,6 +31,7 @@ from meridian.sources.tables import read_table
 SIMHASH_SHINGLE_WORDS = 4
 SIMHASH_MAX_BITS = 4
 BENCHMARK_WINDOW = 10
+BENCHMARK_DISTANCE = 15
 SHARD_BYTES = 16 << 20
 TOXIC_FROM = 0.7
 VECTOR_COSINE = 0.93
@@ -132,9 +133,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its words inside ten-word windows of benchmark items, and those items."""
+    """Every document with its words inside ten-word windows of benchmark items, and those items.
+
+    The last two columns also count and name windows met with words added or moved.
+    """
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    found = decontamination.contamination(docs, items, BENCHMARK_WINDOW)
+    found = decontamination.contamination(docs, items, BENCHMARK_WINDOW, distance=BENCHMARK_DISTANCE)
     return found.select(
         "doc_id",
         "n_words",
@@ -142,6 +146,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near",
+        F.array_join("near_items", ",").alias("near_items"),
     )
 
 

@@ -141,6 +141,35 @@ def test_proximity_needs_all_terms_near_the_rarest(spark):
     assert decontamination.proximity_matches(index, terms, 3).count() == 1
 
 
+def test_benchmark_passages_with_added_words_are_near(spark):
+    rng = random.Random(4)
+    item = rng.sample(WORDS, 12)
+    # Made-up texts: a word added after every third, the words apart, and the exact passage.
+    added = " ".join(w + " zz" * (i % 3 == 2) for i, w in enumerate(item))
+    rows = [(0, added), (1, (" zz" * 9).join(item)), (2, " ".join(item)), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.contamination(docs, items, 5, distance=6).collect()
+    assert {r["doc_id"]: (r["n_hit"], r["near_items"]) for r in found} == {0: (0, ["7"]), 1: (0, []), 2: (12, ["7"]), 3: (0, [])}
+
+
+def test_proximity_equals_brute_force(spark):
+    rng = random.Random(6)
+    texts = [rng.choices("abcdefgh", weights=range(1, 9), k=40) for _ in range(20)]
+    queries = [rng.choices("abcdefgh", k=k) for k in (1, 2, 2, 3, 3, 4, 5)]
+    index = decontamination.build_index(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    )
+    asked = spark.createDataFrame(list(enumerate(queries)), "query long, words array<string>")
+    asked = asked.selectExpr("query", "transform(words, w -> xxhash64(w)) terms")
+    found = Counter(r["query"] for r in decontamination.proximity_matches(index, asked, 4).collect())
+    counts, want = Counter(w for t in texts for w in t), Counter()
+    for q, terms in enumerate(queries):
+        rarest = min(dict.fromkeys(terms), key=counts.get)
+        want[q] = sum(w == rarest and set(terms) <= set(t[max(0, i - 4) : i + 5]) for t in texts for i, w in enumerate(t))
+    assert found == want and all(want.values())
+
+
 def test_shards_stay_within_the_limit(docs, texts, none):
     limit = 2000
     # One key for all rows: only the row bits can part them.
