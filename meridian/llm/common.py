@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 from types import ModuleType
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.session import fresh_path
@@ -48,6 +50,52 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def join_by_weight(rows: DataFrame, table: DataFrame, keys: list[str], weight: str, how: str = "left") -> DataFrame:
+    """``rows`` with the columns of ``table``, which has one row per key (NULL equals NULL) and how many rows it has.
+
+    Keys that hold a thousandth of all rows or more are joined by broadcast, so
+    that no task gets all rows of a frequent key.  There can be no more than a
+    thousand of them, whatever the data.  The others meet in an ordinary join.
+    ``how`` is "left" or "inner"; both tables should be stored.
+    """
+    total = table.agg(F.sum(weight)).first()[0] or 0
+    frequent = F.col(weight) * 1000 >= total
+    renamed = table.withColumnsRenamed({k: f"_{k}" for k in keys})
+
+    def matched(side: DataFrame):
+        return reduce(and_, [rows[k].eqNullSafe(side[f"_{k}"]) for k in keys])
+
+    few, rest = F.broadcast(renamed.where(frequent)), renamed.where(~frequent)
+    hidden = [f"_{k}" for k in keys]
+    common = rows.join(few, matched(few), "inner").drop(*hidden)
+    others = rows.join(few, matched(few), "left_anti").join(rest, matched(rest), how).drop(*hidden)
+    return common.unionByName(others)
+
+
+def in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with ``at``, their place from 0 on in the order of ``columns`` (NULL first), cut into even ranges.
+
+    No range holds more than its share of the rows if ``columns`` tell all rows
+    apart.  ``rows`` should be stored, since Spark samples them to set the ranges.
+    """
+    ranged = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    # Spark numbers the rows of task t from t * 2^33 on.
+    placed = stored(ranged.withColumn("at", F.monotonically_increasing_id()), "ordered")
+    task = F.shiftright("at", 33)
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy(task.alias("task"))
+        .count()
+        .select("task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    )
+    inside = F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        placed.join(F.broadcast(offsets), task == F.col("task"))
+        .withColumn("at", inside + F.col("offset"))
+        .drop("task", "offset")
+    )
+
+
 def tiled(rows: DataFrame, cell: Column, spread: Column, cell_rows: int, tile_rows: int) -> DataFrame:
     """Deal rows into bounded tiles such that any two rows of a cell share exactly one tile, or more if in one chunk.
 

@@ -9,23 +9,28 @@ job hashes them, so that results can be compared without moving them.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm import (
     bpe,
+    clustering,
     decontamination,
     language,
     lines,
+    manifest,
     resampling,
     secrets,
     sharding,
     simhash,
     toxicity,
+    urls,
     vectors,
 )
-from meridian.llm.common import broadcast_if_small
+from meridian.llm.common import broadcast_if_small, stored
 from meridian.sources.tables import read_table
 
 SIMHASH_SHINGLE_WORDS = 4
@@ -36,6 +41,18 @@ SHARD_BYTES = 16 << 20
 TOXIC_FROM = 0.7
 VECTOR_COSINE = 0.93
 SELECTED_SHARE = 0.5
+VECTOR_DIMENSIONS = 64
+VECTOR_SCALE = 1024
+CLUSTERS = 8
+CLUSTER_ROUNDS = 10
+CLUSTER_SEED = 3
+URL_RULES = [
+    urls.Rule("org", "/", "allow"),
+    urls.Rule("example.org", "/es/", "block"),
+    urls.Rule("example.org", "/en/1", "block"),
+    urls.Rule("com", "/fr/", "allow"),
+    urls.Rule("com", "/de/", "block"),
+]
 
 
 def tokenizer_file() -> str:
@@ -155,3 +172,50 @@ def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without later copies of repeated line runs, and how many lines went."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return lines.drop_repeated_lines(docs, count="lines_cut")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the Merkle manifest, and whether a copy with lower-cased text would be found out.
+
+    One document in three, by its id, is checked with its text's letters A-Z in lower case, the others as they are.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    tampered = F.when(_fold(3) == 0, manifest.record_digest(*fields, lowered))
+    leaves = docs.select("doc_id", "lang", manifest.record_digest(*fields, "text").alias("leaf"), tampered.alias("tampered"))
+    built = manifest.build(leaves, "lang", "doc_id", "leaf")
+    root = F.lit(built.root).cast("string")
+    checked = F.coalesce("tampered", "leaf")
+    return built.rows.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        root.alias("root"),
+        manifest.proof_digest("proof").alias("proof_sha256"),
+        manifest.folded(checked, "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among eight, its squared distance, and the sums of those per cluster and over all."""
+    whole = clustering.whole_vector("embedding", VECTOR_DIMENSIONS, VECTOR_SCALE)
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    kept = stored(vectors.where("vector is not null"), "whole-vectors")
+    found, centroids = clustering.cluster(kept, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED)
+    found = stored(found, "clusters")
+    sums = {r["cluster"]: r["total"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    digests = [sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    per_cluster = spark.createDataFrame(
+        [(c, sums.get(c, 0), sum(sums.values()), digest) for c, digest in enumerate(digests)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return found.join(F.broadcast(per_cluster), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host, path, rule and verdict, with the template that decides where no rule does."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge(pages, "url", URL_RULES).drop("url")
