@@ -1,94 +1,101 @@
-"""Streaming label feedback: join arriving labels to earlier predictions within a delay bound.
-
-Both tables are read as streams.  A watermarked stream-stream interval join
-pairs each served prediction row with feedback received within 30 days of
-it; Spark drops join state once the watermarks pass the bound.  Every
-micro-batch appends its pairs and the latest label of each of its requests
-to a live labels table, which :func:`live_labels` reads.  Served prediction
-keys are logged too, so the final step can keep only pairs whose prediction
-is the request's first one, then take the latest matching label.  Feedback
-that matched nothing within the bound, or arrived behind the watermark, is
-written to a late-feedback table for the batch merge of the merged
-predictions table, which folds every label whatever its delay.
+"""Streaming label feedback: join arriving labels to predictions within a delay bound.
+
+Requests and feedback are read as one stream.  A watermark would drop rows
+of files that arrive after newer ones, so nothing expires here: two keyed
+tables keep each request's first served prediction and its feedback.  Every
+micro-batch adds its rows to them, joins the requests it touched with all
+that is known of those, and updates their live labels.  A prediction may
+thus arrive after its label, or turn out not to be the first one, and the
+result is the same for any split of the input over files, batches and runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.operators import predictions
-from meridian.streaming.runtime import batch_writer, read_output, read_stream, run_available, stream_root
-from meridian.sources.tables import read_table
+from meridian.sources.sinks import write_result
+from meridian.streaming.runtime import read_stream, run_available, stream_root
+from meridian.streaming.state_log import StateLog
 
-DELAY_BOUND = "30 days"
+DELAY_DAYS = 30
 
+_FIRST = "request_id long, p struct<ts: timestamp, logged_at: timestamp>"
+_FEEDBACK = "request_id long, f struct<received_at: timestamp, feedback_id: long, actual_value: int>, copies long"
+_LABELS = "request_id long, state struct<batch: long, feedback_rows: long, actual_value: int>"
 
-def stream_feedback(spark: SparkSession, data_dir: str, delay_bound: str = DELAY_BOUND) -> DataFrame:
-    root = stream_root(spark, "stream_feedback", data_dir)
-    preds = (
-        read_stream(spark, data_dir, "prediction_requests")
-        .where(F.col("status_code") == 200)
-        .select("request_id", F.col("ts").alias("p_ts"), F.col("logged_at").alias("p_logged_at"))
-        .withWatermark("p_ts", delay_bound)
-    )
-    fb = (
-        read_stream(spark, data_dir, "label_feedback")
-        .select(F.col("request_id").alias("f_request_id"), "feedback_id", "actual_value", "received_at")
-        .withWatermark("received_at", delay_bound)
-    )
-    joined = preds.join(
-        fb,
-        F.expr(
-            f"f_request_id = request_id AND received_at >= p_ts AND received_at <= p_ts + INTERVAL {delay_bound}"
-        ),
-        "inner",
-    ).drop("f_request_id")
-    append_pairs = batch_writer(root, ("matched", lambda b: b))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        append_pairs(batch, batch_id)
-        append_live_labels(root, batch, batch_id)
-
-    run_available(joined.writeStream.foreachBatch(process), root, "matched")
-    keys = read_stream(spark, data_dir, "prediction_requests").where(F.col("status_code") == 200).select(
-        "request_id", F.col("ts").alias("p_ts"), F.col("logged_at").alias("p_logged_at")
-    )
-    run_available(keys.writeStream.foreachBatch(batch_writer(root, ("predictions", lambda b: b))), root, "predictions")
-    matched = read_output(spark, root, "matched")
-    # Feedback the stream did not pair goes to the batch merge.
-    late = read_table(spark, data_dir, "label_feedback").join(matched.select("feedback_id").distinct(), "feedback_id", "left_anti")
-    late.write.mode("overwrite").parquet(f"{root}/late_feedback")
-    return final_labels(read_output(spark, root, "predictions"), matched)
 
+def first_predictions(spark: SparkSession, root: str) -> StateLog:
+    """(request_id, p) with the times of each request's first served prediction."""
+    return StateLog(spark, f"{root}/first_predictions", _FIRST, lambda r: r.groupBy("request_id").agg(F.min("p").alias("p")))
 
-def _latest(labels: DataFrame) -> DataFrame:
-    return labels.groupBy("request_id").agg(F.max("f").alias("f"))
 
+def known_feedback(spark: SparkSession, root: str) -> StateLog:
+    """(request_id, f, copies): every feedback row, repeated ones counted."""
 
-def append_live_labels(root: str, pairs: DataFrame, batch_id: int) -> None:
-    """Adds a micro-batch's latest matched label per request to the live labels table."""
-    labels = predictions.label_state(pairs.select("request_id", "received_at", "feedback_id", "actual_value"))
-    _latest(labels).write.mode("overwrite").parquet(f"{root}/live_labels/batch={batch_id}")
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("request_id", "f").agg(F.sum("copies").alias("copies"))
 
+    return StateLog(spark, f"{root}/feedback", _FEEDBACK, fold)
 
-def live_labels(spark: SparkSession, root: str) -> DataFrame:
-    """The latest matched label per request over all micro-batches so far: (request_id, f)."""
-    return _latest(read_output(spark, root, "live_labels"))
 
+def label_log(spark: SparkSession, root: str) -> StateLog:
+    """(request_id, state): each request's labels as of the last micro-batch that touched it."""
+    return StateLog(spark, f"{root}/live_labels", _LABELS, lambda r: r.groupBy("request_id").agg(F.max("state").alias("state")))
 
-def final_labels(predictions: DataFrame, matched: DataFrame) -> DataFrame:
-    """Per request: the latest matching label of its first prediction, and how many feedback rows matched it.
 
-    Identical retry rows of the first prediction each join every feedback
-    row, so pair counts are divided by the number of those copies.
-    """
-    copies = predictions.groupBy("request_id", "p_ts", "p_logged_at").agg(F.count("*").alias("copies"))
-    first = copies.groupBy("request_id").agg(F.min(F.struct("p_ts", "p_logged_at", "copies")).alias("first"))
-    pairs = matched.join(first, "request_id").where(
-        (F.col("p_ts") == F.col("first.p_ts")) & (F.col("p_logged_at") == F.col("first.p_logged_at"))
+def live_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per request with matching feedback: the latest label and how many feedback rows match."""
+    labels = label_log(spark, root).read().where(F.col("state.feedback_rows") > 0)
+    return labels.select("request_id", "state.actual_value", "state.feedback_rows")
+
+
+def _in_time(delay_days: int) -> Column:
+    """Whether feedback ``f`` came no earlier than prediction ``p`` and within the delay bound."""
+    received = F.col("f.received_at")
+    return (received >= F.col("p.ts")) & (received <= F.col("p.ts") + F.make_dt_interval(F.lit(delay_days)))
+
+
+def update_labels(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, delay_days: int) -> None:
+    """Adds a micro-batch of (request_id, p, f) rows, each with p or f, to the tables below ``root``."""
+    first, feedback = first_predictions(spark, root), known_feedback(spark, root)
+    new = first.append(batch.where("p is not null").select("request_id", "p"), batch_id).select("request_id")
+    counted = batch.where("f is not null").select("request_id", "f", F.lit(1).cast("long").alias("copies"))
+    touched = new.union(feedback.append(counted, batch_id).select("request_id")).distinct()
+    matching = (
+        feedback.read()
+        .join(touched, "request_id", "left_semi")
+        .join(first.read(), "request_id")
+        .where(_in_time(delay_days))
+        .groupBy("request_id")
+        .agg(F.sum("copies").alias("feedback_rows"), F.max("f").alias("f"))
     )
-    return pairs.groupBy("request_id").agg(
-        F.max_by("actual_value", F.struct("received_at", "feedback_id")).alias("actual_value"),
-        (F.count("*") / F.max("first.copies")).cast("long").alias("feedback_rows"),
+    # A request without a match is written too: an earlier prediction may have moved its bound.
+    state = F.struct(
+        F.lit(batch_id).cast("long").alias("batch"),
+        F.coalesce("feedback_rows", F.lit(0)).alias("feedback_rows"),
+        F.col("f.actual_value").alias("actual_value"),
+    )
+    label_log(spark, root).append(touched.join(matching, "request_id", "left").select("request_id", state.alias("state")), batch_id)
+
+
+def late_feedback(spark: SparkSession, root: str, delay_days: int = DELAY_DAYS) -> DataFrame:
+    """Feedback rows, once each, that match no prediction within the bound: work for the batch merge."""
+    rows = known_feedback(spark, root).read().join(first_predictions(spark, root).read(), "request_id", "left")
+    return rows.where(~F.coalesce(_in_time(delay_days), F.lit(False))).select("request_id", "f.*")
+
+
+def stream_feedback(spark: SparkSession, data_dir: str, delay_days: int = DELAY_DAYS) -> DataFrame:
+    """Runs the join over all input that has arrived and returns the live labels."""
+    root = stream_root(spark, "stream_feedback", data_dir)
+    served = read_stream(spark, data_dir, "prediction_requests").where(F.col("status_code") == 200)
+    labels = read_stream(spark, data_dir, "label_feedback")
+    p, f = F.struct("ts", "logged_at"), F.struct("received_at", "feedback_id", "actual_value")
+    p_type, f_type = served.select(p.alias("p")).schema["p"].dataType, labels.select(f.alias("f")).schema["f"].dataType
+    rows = served.select("request_id", p.alias("p"), F.lit(None).cast(f_type).alias("f")).unionByName(
+        labels.select("request_id", F.lit(None).cast(p_type).alias("p"), f.alias("f"))
     )
+    process = rows.writeStream.foreachBatch(lambda batch, i: update_labels(spark, root, batch, i, delay_days))
+    run_available(process, root, "labels")
+    write_result(late_feedback(spark, root, delay_days), "late_feedback")
+    return live_labels(spark, root)

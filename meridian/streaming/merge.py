@@ -1,12 +1,9 @@
 """Restartable merge of served predictions and label feedback.
 
-Both tables are read as file streams.  Each micro-batch folds its own
-prediction and label rows and writes them to ``batch=<id>`` with overwrite;
-reading the table folds all batches together.  The fold (minimum prediction
-struct, maximum label struct per request id) is associative, commutative
-and idempotent, so a batch's work depends on its own size only, a replayed
-batch rewrites the same folder, and the stream checkpoint makes a stopped
-job resume from the last input it processed.
+Both tables are read as file streams, and each micro-batch folds its own
+prediction and label rows into a keyed table.  The stream checkpoint makes a
+stopped job resume from the last input it processed.  The table compacts
+itself as batches arrive, so reading it costs what its live rows cost.
 """
 
 from __future__ import annotations
@@ -16,11 +13,17 @@ from pyspark.sql import functions as F
 
 from meridian.operators import predictions
 from meridian.streaming.runtime import read_stream, run_available, stream_root
+from meridian.streaming.state_log import StateLog
 
+_PREDICTION = "experiment_id: string, model_version: string, arm: string, prediction: int, probability: double"
 
-def fold_batch(root: str, batch: DataFrame, batch_id: int) -> None:
-    """Writes the folded (request_id, p, f) rows of one micro-batch."""
-    predictions.fold_states(batch).write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
+
+def merged_log(spark: SparkSession, root: str) -> StateLog:
+    """(request_id, p, f): each request's first served prediction and latest label."""
+    p = f"ts: timestamp, logged_at: timestamp, {_PREDICTION}"
+    f = "received_at: timestamp, feedback_id: long, actual_value: int"
+    schema = f"request_id long, p struct<{p}>, f struct<{f}>"
+    return StateLog(spark, f"{root}/state", schema, predictions.fold_states)
 
 
 def merge_stream(spark: SparkSession, data_dir: str) -> str:
@@ -32,10 +35,10 @@ def merge_stream(spark: SparkSession, data_dir: str) -> str:
     rows = preds.select("request_id", "p", F.lit(None).cast(f_type).alias("f")).unionByName(
         labels.select("request_id", F.lit(None).cast(p_type).alias("p"), "f")
     )
-    run_available(rows.writeStream.foreachBatch(lambda b, i: fold_batch(root, b, i)), root, "merge")
+    run_available(rows.writeStream.foreachBatch(lambda b, i: merged_log(spark, root).append(b, i)), root, "merge")
     return root
 
 
 def latest_state(spark: SparkSession, root: str) -> DataFrame:
-    """One (request_id, p, f) row per request, folded over all batches."""
-    return predictions.fold_states(spark.read.parquet(f"{root}/state"))
+    """One (request_id, p, f) row per request over all batches."""
+    return merged_log(spark, root).read()

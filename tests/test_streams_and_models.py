@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meridian.operators import models, triggers
 from meridian.plans import models as model_jobs
 from meridian.plans.streams import stream_scoring, stream_triggers
-from meridian.session import output_path
+from meridian.session import child_names, output_path
 from meridian.sources.tables import content_digest, read_table
 from meridian.streaming.scoring import SCORED_COLUMNS, score_requests
 
@@ -106,8 +106,7 @@ def test_merge_resumes_from_the_last_processed_input(spark, small_dir, tmp_path)
         half = table.num_rows // 2
         pq.write_table(table.slice(half), str(data / f"{name}.parquet" / "part-1.parquet"))
     root = merge.merge_stream(spark, str(data))
-    versions = sorted(r.batch for r in spark.read.parquet(f"{root}/state").select("batch").distinct().collect())
-    assert len(versions) >= 2
+    assert len(child_names(spark, f"{root}/state/valid")) >= 2
     resumed = predictions.merged_view(merge.latest_state(spark, root))
     whole = predictions.merged_view(
         predictions.fold(
@@ -156,7 +155,7 @@ def test_feature_pipeline_reports_the_fitted_preparation(spark, small_dir):
 
 def test_stream_feedback_keeps_live_labels_and_hands_late_feedback_on(spark, small_dir, tmp_path):
     from meridian.plans.streams import stream_feedback
-    from meridian.streaming.feedback import live_labels
+    from meridian.streaming.feedback import late_feedback, live_labels
     from meridian.streaming.runtime import stream_root
 
     # A fresh copy of the two tables, so the stream starts without a checkpoint.
@@ -167,19 +166,20 @@ def test_stream_feedback_keeps_live_labels_and_hands_late_feedback_on(spark, sma
     small_dir = str(folder)
     result = stream_feedback(spark, small_dir)
     root = stream_root(spark, "stream_feedback", small_dir)
-    live = live_labels(spark, root)
-    matched = spark.read.parquet(f"{root}/matched")
-    # The live table holds, per request, the latest label among its matched feedback.
-    want = matched.groupBy("request_id").agg(F.max(F.struct("received_at", "feedback_id", "actual_value")).alias("f"))
-    assert _rows(live.select("request_id", "f.feedback_id"), ["request_id", "feedback_id"]) == _rows(
-        want.select("request_id", "f.feedback_id"), ["request_id", "feedback_id"]
+    first = read_table(spark, small_dir, "prediction_requests").where("status_code = 200")
+    first = first.groupBy("request_id").agg(F.min("ts").alias("ts"))
+    feedback = read_table(spark, small_dir, "label_feedback")
+    paired = feedback.join(first, "request_id").where("received_at between ts and ts + interval 30 days")
+    # The live table holds, per request, the latest label among its matching feedback.
+    want = paired.groupBy("request_id").agg(F.max(F.struct("received_at", "feedback_id", "actual_value")).alias("f"))
+    assert _rows(live_labels(spark, root), ["request_id", "actual_value"]) == _rows(
+        want.select("request_id", "f.actual_value"), ["request_id", "actual_value"]
     )
-    # Every feedback row is either paired by the stream or handed to the batch merge, never both.
-    feedback = read_table(spark, small_dir, "label_feedback").select("feedback_id").distinct()
-    late = spark.read.parquet(f"{root}/late_feedback").select("feedback_id").distinct()
-    paired = matched.select("feedback_id").distinct()
+    # Every feedback row either matches or is handed to the batch merge, never both.
+    late = late_feedback(spark, root).select("feedback_id")
+    paired = paired.select("feedback_id").distinct()
     assert late.join(paired, "feedback_id").count() == 0
-    assert late.count() + paired.count() == feedback.count()
+    assert late.count() + paired.count() == feedback.select("feedback_id").distinct().count()
     assert result.count() > 0
 
 
