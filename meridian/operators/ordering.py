@@ -63,6 +63,40 @@ def running_totals(
     return out.drop("_o", "_b", *[f"_off_{v}" for v in values])
 
 
+def totals_up_to(
+    rows: DataFrame, points: DataFrame, keys: list[str], order: str, values: list[str], buckets: int | None = None
+) -> DataFrame:
+    """The distinct ``points`` (keys, order) with ``cum_<v>``: the sum of ``v`` over rows of the key up to and including the point.
+
+    The total of any stretch of a key's rows is then the difference of two
+    points, so many overlapping windows cost two points each instead of a
+    join of every row with every window.  Rows are first summed per distinct
+    ``order``; NULL values count as 0, and so does a key without rows.
+    """
+    summed = rows.groupBy(*keys, order).agg(*[F.sum(v).alias(v) for v in values], F.lit(0).alias("_point"))
+    marks = points.select(*keys, order, *[F.lit(None).alias(v) for v in values], F.lit(1).alias("_point"))
+    both = (
+        summed.unionByName(marks)
+        .groupBy(*keys, order)
+        .agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(v) for v in values], F.max("_point").alias("_point"))
+    )
+    totals = running_totals(both, keys, order, values, buckets=buckets)
+    return totals.where("_point = 1").select(*keys, order, *[f"cum_{v}" for v in values])
+
+
+def window_totals(
+    rows: DataFrame, windows: DataFrame, keys: list[str], order: str, start: str, end: str, values: list[str]
+) -> DataFrame:
+    """``windows`` with the sums of ``values`` over the key's rows whose whole number ``order`` lies in [start, end]."""
+    before, upto = F.col(start) - 1, F.col(end)
+    points = windows.select(*keys, F.explode(F.array(before, upto)).alias(order)).distinct()
+    sums = totals_up_to(rows, points, keys, order, values)
+    at_start = sums.select(*keys, F.col(order).alias("_at"), *[F.col(f"cum_{v}").alias(f"_before_{v}") for v in values])
+    at_end = sums.select(*keys, F.col(order).alias("_to"), *[F.col(f"cum_{v}").alias(f"_upto_{v}") for v in values])
+    joined = windows.withColumns({"_at": before, "_to": upto}).join(at_start, [*keys, "_at"]).join(at_end, [*keys, "_to"])
+    return joined.select(*windows.columns, *[(F.col(f"_upto_{v}") - F.col(f"_before_{v}")).alias(v) for v in values])
+
+
 def exact_percentiles(
     df: DataFrame,
     keys: list[str],

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators.experiments import arm_counts
 from meridian.operators.gates import quality_verdict
+from meridian.operators.ordering import window_totals
 from meridian.sources.tables import nan_to_null, utc_date
 
 DEFAULT_MIN_ROWS = 1000
@@ -51,14 +52,14 @@ def canary_check(
     )
     hits = _correct(labelled)
     own = hits.groupBy("model_version").agg(F.avg("hit").alias("accuracy"))
-    windows = served.select("model_version", "production_version", "_from", "_to")
-    against = (
-        hits.select(F.col("model_version").alias("production_version"), "ts", "hit")
-        .join(windows, "production_version")
-        .where(F.col("ts").between(F.col("_from"), F.col("_to")))
-        .groupBy("model_version")
-        .agg(F.avg("hit").alias("production_accuracy"))
+    windows = served.where("production_version is not null").select(
+        "model_version", "production_version", F.unix_micros("_from").alias("_from"), F.unix_micros("_to").alias("_to")
     )
+    judged = hits.select(
+        F.col("model_version").alias("production_version"), F.unix_micros("ts").alias("us"), "hit", F.lit(1.0).alias("rows")
+    )
+    in_window = window_totals(judged, windows, ["production_version"], "us", "_from", "_to", ["hit", "rows"])
+    against = in_window.where("rows > 0").select("model_version", (F.col("hit") / F.col("rows")).alias("production_accuracy"))
     out = served.join(own, "model_version", "left").join(against, "model_version", "left")
     drop = F.col("production_accuracy") - F.col("accuracy")
     passed = (F.col("mean_latency_ms") < max_latency_ms) & (drop < max_drop)

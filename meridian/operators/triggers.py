@@ -1,22 +1,22 @@
 """Retraining triggers from model snapshots, and the per-model cooldown.
 
 Threshold rules compare each snapshot with the mean of its model's recent
-snapshots.  The look-back windows are time ranges of at most 24 hours, so
-instead of one window partition per model (a hot model would land in one
-task), every snapshot is placed in its own UTC day and copied into the next
-day as context: a (model, day) partition then holds every row any of its
-own rows needs, and partitions stay bounded by two days of one model.
+snapshots.  A busy model may hold most of the snapshots, so neither its
+look-back sums nor the order of its triggers are worked out in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR_US = 3_600_000_000
+from meridian.operators.ordering import totals_up_to, window_totals
+from meridian.sources.sinks import write_result
+
+MINUTE_US = 60_000_000
+HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 COOLDOWN_HOURS = 6
 DATA_WINDOW_DAYS = 30
@@ -43,39 +43,93 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     return rows.select("model_id", "instance_id", "ts", *metrics)
 
 
+def _recent_means(rows: DataFrame) -> DataFrame:
+    """Per (model_id, _us): _n24, and for each rule its look-back's row count _n<i> and mean _m<i>.
+
+    A look-back of whole hours that ends within minute m begins within an
+    earlier minute at the same second.  It is summed from three parts: the
+    whole minutes in between, from one total per model and minute; the rows
+    of minute m up to its end; and the rows after its begin in the first
+    minute.  So a window sorts either one model's minutes of two days or one
+    model's rows of a single minute, however many instances report.
+    """
+    spans = {f"_{i}": (metric, hours) for i, (metric, _, _, hours, *_) in enumerate(RULES)}
+    metrics = sorted({metric for metric, _ in spans.values()})
+    parts = [F.count("*").alias("n")]
+    for m in metrics:
+        parts += [F.count(m).alias(f"c_{m}"), F.coalesce(F.sum(m), F.lit(0.0)).alias(f"s_{m}")]
+    names = ["n", *[f"{side}_{m}" for m in metrics for side in "cs"]]
+    minute = F.floor(F.col("at") / MINUTE_US).alias("minute")
+    times = rows.groupBy("model_id", F.col("_us").alias("at")).agg(*parts)
+
+    # For every span: its sums over the whole minutes before a row's own.
+    days = F.explode(F.array(F.floor(F.col("minute") / 1440), F.floor(F.col("minute") / 1440) + 1))
+    minutes = times.groupBy("model_id", minute).agg(*[F.sum(c).alias(c) for c in names])
+    ordered = Window.partitionBy("model_id", "day").orderBy("minute")
+    inner = {h: ordered.rangeBetween(1 - 60 * h, -1) for h in {24, *[h for _, h in spans.values()]}}
+
+    def whole(column: str, hours: int):
+        return F.coalesce(F.sum(column).over(inner[hours]), F.lit(0))
+
+    sums = {"_n24": whole("n", 24)}
+    for key, (metric, hours) in spans.items():
+        sums |= {f"_n{key}": whole("n", hours), f"_c{key}": whole(f"c_{metric}", hours), f"_s{key}": whole(f"s_{metric}", hours)}
+    between = (
+        minutes.withColumn("day", days)
+        .select("model_id", "minute", "day", *[v.alias(k) for k, v in sums.items()])
+        .where(F.col("day") == F.floor(F.col("minute") / 1440))
+        .drop("day")
+    )
+
+    # The two edges: a mark at the row's own time, and one at the begin of every span.
+    back = F.explode(F.array(*[F.lit(h) for h in (0, *sorted(inner))])).alias("hours")
+    marks = times.select("model_id", F.col("at").alias("_us"), back)
+    marks = marks.withColumn("at", F.col("_us") - F.col("hours") * HOUR_US)
+    both = times.unionByName(marks, allowMissingColumns=True).withColumn("minute", minute)
+    same_minute = Window.partitionBy("model_id", "minute")
+    upto = same_minute.orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    after = same_minute.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    edge = [F.coalesce(F.when(F.col("hours") == 0, F.sum(c).over(upto)).otherwise(F.sum(c).over(after)), F.lit(0)).alias(c) for c in names]
+    edges = both.select("model_id", "_us", "hours", *edge).where("hours is not null")
+
+    def part(column: str, hours: int, name: str):
+        return F.sum(F.when(F.col("hours").isin(0, hours), F.col(column))).alias(f"e{name}")
+
+    ends = [part("n", 24, "_n24")]
+    for key, (metric, hours) in spans.items():
+        ends += [part("n", hours, f"_n{key}"), part(f"c_{metric}", hours, f"_c{key}"), part(f"s_{metric}", hours, f"_s{key}")]
+    joined = (
+        edges.groupBy("model_id", "_us")
+        .agg(*ends)
+        .withColumn("minute", F.floor(F.col("_us") / MINUTE_US))
+        .join(between, ["model_id", "minute"])
+    )
+    total = {name: F.col(name) + F.col(f"e{name}") for name in sums}
+    out = [total["_n24"].alias("_n24")]
+    for i, key in enumerate(spans):
+        mean = F.try_divide(total[f"_s{key}"], total[f"_c{key}"])
+        out += [total[f"_n{key}"].alias(f"_n{i}"), mean.alias(f"_m{i}")]
+    return joined.select("model_id", "_us", *out)
+
+
 def retraining_triggers(snapshots: DataFrame) -> DataFrame:
     """Every (snapshot, rule) that fires, with the value and the look-back mean."""
     rows = clean_snapshots(snapshots).withColumn("_us", F.unix_micros("ts"))
-    rows = rows.withColumn("_day", F.floor(F.col("_us") / DAY_US))
-    halo = rows.withColumn("_bucket", F.explode(F.array(F.col("_day"), F.col("_day") + 1)))
-    part = Window.partitionBy("model_id", "_bucket").orderBy("_us")
-
-    def frame(hours: int):
-        return part.rangeBetween(-(hours * HOUR_US - 1), 0)
-
-    halo = halo.withColumn("_n24", F.count("*").over(frame(24)))
+    recent = rows.join(_recent_means(rows), ["model_id", "_us"])
     fired = []
-    for order, (metric, test, thr, hours, min24, kind, severity) in enumerate(RULES):
-        n = F.count("*").over(frame(hours))
-        mean = F.avg(metric).over(frame(hours))
-        halo = halo.withColumn(f"_n{order}", n).withColumn(f"_m{order}", mean)
-        value = F.col(metric)
-        hit = (F.col(f"_m{order}") - value > thr) if test == "drop" else (value > thr)
+    for order, (metric, test, thr, _, min24, kind, severity) in enumerate(RULES):
+        value, mean = F.col(metric), F.col(f"_m{order}")
+        hit = (mean - value > thr) if test == "drop" else (value > thr)
         ok = value.isNotNull() & (F.col("_n24") >= min24) & (F.col(f"_n{order}") >= 3) & hit
-        fired.append(
-            F.when(
-                ok,
-                F.struct(
-                    F.lit(order).alias("rule_order"),
-                    F.lit(kind).alias("trigger_type"),
-                    F.lit(severity).alias("severity"),
-                    value.alias("value"),
-                    F.col(f"_m{order}").alias("baseline"),
-                ),
-            )
+        firing = F.struct(
+            F.lit(order).alias("rule_order"),
+            F.lit(kind).alias("trigger_type"),
+            F.lit(severity).alias("severity"),
+            value.alias("value"),
+            mean.alias("baseline"),
         )
-    own = halo.where(F.col("_bucket") == F.col("_day"))
-    out = own.select("model_id", "instance_id", "ts", F.explode(F.array_compact(F.array(*fired))).alias("t"))
+        fired.append(F.when(ok, firing))
+    out = recent.select("model_id", "instance_id", "ts", F.explode(F.array_compact(F.array(*fired))).alias("t"))
     return out.select("model_id", "instance_id", "ts", "t.trigger_type", "t.severity", "t.value", "t.baseline", "t.rule_order")
 
 
@@ -86,41 +140,38 @@ def severity_rank(col: str = "severity"):
     return rank
 
 
-def trigger_cooldown(firings: DataFrame, cooldown_hours: int = COOLDOWN_HOURS, initial_state: DataFrame | None = None) -> DataFrame:
-    """Accepted firings per model: outranking the active trigger, none accepted in the previous cooldown.
+def _accepted(firings: DataFrame, keys: list[str], cooldown_hours: int, initial_state: DataFrame | None = None) -> DataFrame:
+    """Accepted firings per key: outranking the active trigger, none accepted in the previous cooldown.
 
     Accepted triggers stay active and must strictly outrank each other, so a
-    model accepts at most one trigger per severity rank; the fold over the
+    key accepts at most one trigger per severity rank; the fold over the
     ordered firings is therefore at most four rounds of "first eligible
-    firing after the last accepted one", each a join with a one-row-per-model
-    state and a grouped ``min_by``.  ``initial_state`` (model_id, _last_us,
-    _active) continues the fold from earlier firings.
+    firing after the last accepted one", each a join with a one-row-per-key
+    state and a grouped ``min_by`` that reduces before its shuffle.
+    ``firings`` has _us and _rank; ``initial_state`` (keys, _last_us, _active)
+    continues the fold from earlier firings.
     """
-    f = firings.withColumn("_rank", severity_rank()).withColumn("_us", F.unix_micros("ts"))
     order = F.struct("_us", "rule_order", "instance_id")
-
-    def eligible():
-        return (F.col("_us") >= F.col("_last_us") + cooldown_hours * HOUR_US) & (F.col("_rank") > F.col("_active"))
-
+    eligible = (F.col("_us") >= F.col("_last_us") + cooldown_hours * HOUR_US) & (F.col("_rank") > F.col("_active"))
     accepted = []
     state = None
     for round_no in range(len(SEVERITY_RANK)):
-        if round_no == 0:
-            if initial_state is None:
-                cand = f
-            else:
-                # One row per model.
-                cand = f.join(F.broadcast(initial_state), "model_id", "left").where(F.col("_last_us").isNull() | eligible())
+        if round_no:
+            cand = firings.join(state, keys).where(eligible)
+        elif initial_state is None:
+            cand = firings
         else:
-            cand = f.join(F.broadcast(state), "model_id").where(eligible())
-        picked = cand.groupBy("model_id").agg(F.min_by(F.struct("ts", "_us", "trigger_type", "severity", "_rank"), order).alias("a"))
-        picked = picked.select("model_id", "a.*")
-        accepted.append(picked.select("model_id", "ts", "trigger_type", "severity", "_rank"))
-        state = picked.select("model_id", F.col("_us").alias("_last_us"), F.col("_rank").alias("_active"))
-    out = accepted[0]
-    for a in accepted[1:]:
-        out = out.unionByName(a)
-    return out.select(
+            cand = firings.join(initial_state, keys, "left").where(F.col("_last_us").isNull() | eligible)
+        picked = cand.groupBy(*keys).agg(F.min_by(F.struct("ts", "_us", "trigger_type", "severity", "_rank"), order).alias("a"))
+        accepted.append(picked.select(*keys, "a.*"))
+        state = accepted[-1].select(*keys, F.col("_us").alias("_last_us"), F.col("_rank").alias("_active"))
+    return reduce(DataFrame.unionByName, accepted)
+
+
+def trigger_cooldown(firings: DataFrame, cooldown_hours: int = COOLDOWN_HOURS, initial_state: DataFrame | None = None) -> DataFrame:
+    """Accepted firings per model; ``initial_state`` (model_id, _last_us, _active) continues from earlier ones."""
+    ranked = firings.withColumn("_rank", severity_rank()).withColumn("_us", F.unix_micros("ts"))
+    return _accepted(ranked, ["model_id"], cooldown_hours, initial_state).select(
         "model_id", "ts", "trigger_type", "severity", F.col("_rank").alias("priority"), F.lit(DATA_WINDOW_DAYS).alias("data_window_days")
     )
 
@@ -133,63 +184,66 @@ RETRAINING_OPTIONS = {
 }
 
 
-def _accept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Accepted triggers of a partition sorted by model and time; keeps three numbers between rows."""
-    model, last, active = None, None, 0
-    for batch in batches:
-        keep = []
-        for m, us, rank in zip(batch["model_id"], batch["us"], batch["priority"]):
-            if m != model:
-                model, last, active = m, None, 0
-            taken = rank > active and (last is None or us >= last + COOLDOWN_HOURS * HOUR_US)
-            if rank == 0:
-                active = 0
-            elif taken:
-                last, active = us, rank
-            keep.append(taken)
-        yield batch[keep]
-
-
 def accepted_retraining(firings: DataFrame, events: DataFrame) -> DataFrame:
     """(model_id, ts, trigger_type, severity, priority): triggers accepted between finished retrains.
 
     Automatic firings and requests by hand are taken in time order.  A
-    finished retrain clears the model's active trigger, but not its
-    cooldown.  The number of acceptances has no bound, so each model's
-    triggers stream through one sorted pass instead of joins per rank.
+    finished retrain clears the model's active trigger, but not its cooldown.
+
+    Finished retrains cut a model's triggers into stretches, and all
+    stretches are worked through at once: a stretch starts without an active
+    trigger, and all it needs from those before it is when the last trigger
+    was accepted.  It is first taken to be long ago.  Where the stretches
+    before it say otherwise, the stretch is worked through again, until
+    nothing changes; each pass settles at least one more stretch per model,
+    and more than two or three are needed only where retrains follow each
+    other within the cooldown.
     """
-    automatic = firings.select("model_id", "ts", "trigger_type", "severity", "rule_order", severity_rank().alias("priority"))
-    ts = F.col("ts").cast("timestamp").alias("ts")
     by_hand = events.where(F.col("action") == "requested").select(
-        "model_id", ts, F.lit("manual").alias("trigger_type"), F.lit("medium").alias("severity"),
-        F.lit(len(RULES)).alias("rule_order"), F.lit(SEVERITY_RANK["medium"]).alias("priority"),
+        "model_id", F.col("ts").cast("timestamp").alias("ts"), F.lit("manual").alias("trigger_type"),
+        F.lit("medium").alias("severity"), F.lit(len(RULES)).alias("rule_order"),
+    )
+    all_rows = firings.select("model_id", "ts", "trigger_type", "severity", "rule_order").unionByName(by_hand)
+    # Of several triggers of one time and rank only the first can be accepted, however many instances report them.
+    first = (
+        all_rows.groupBy("model_id", "ts", severity_rank().alias("_rank"))
+        .agg(F.min(F.struct("rule_order", "trigger_type", "severity")).alias("t"))
+        .select("model_id", "ts", F.unix_micros("ts").alias("_us"), "_rank", "t.*", F.lit("").alias("instance_id"))
     )
-    # Rank 0 marks a finished retrain; its order puts it before triggers of the same time.
     finished = events.where(F.col("action") == "completed").select(
-        "model_id", ts, F.lit("completed").alias("trigger_type"), F.lit("").alias("severity"),
-        F.lit(-1).alias("rule_order"), F.lit(0).alias("priority"),
+        "model_id", F.unix_micros(F.col("ts").cast("timestamp")).alias("_us"), F.lit(1).alias("finished")
     )
-    rows = automatic.unionByName(by_hand).unionByName(finished).distinct().withColumn("us", F.unix_micros("ts"))
-    ordered = rows.repartition("model_id").sortWithinPartitions("model_id", "us", "rule_order")
-    return ordered.mapInPandas(_accept, ordered.schema).drop("us", "rule_order")
+    # A retrain that finishes at the time of a trigger comes before it.
+    stretches = totals_up_to(finished, first.select("model_id", "_us").distinct(), ["model_id"], "_us", ["finished"])
+    cut = write_result(first.join(stretches, ["model_id", "_us"]).withColumnRenamed("cum_finished", "stretch"), "trigger_stretches")
+    keys = ["model_id", "stretch"]
+    before = Window.partitionBy("model_id").orderBy("stretch").rangeBetween(Window.unboundedPreceding, -1)
+    starts = None
+    while True:
+        accepted = write_result(_accepted(cut, keys, COOLDOWN_HOURS, starts), "accepted_triggers")
+        # At most four rows per stretch are left here.
+        last = accepted.groupBy(*keys).agg(F.max("_us").alias("_last_us"))
+        known = cut.select(*keys).distinct().join(last, keys, "left")
+        found = known.select(*keys, F.max("_last_us").over(before).alias("_last_us"), F.lit(0).alias("_active"))
+        found = write_result(found.where("_last_us is not null"), "stretch_starts")
+        if found.isEmpty() or (starts is not None and found.exceptAll(starts).isEmpty() and starts.exceptAll(found).isEmpty()):
+            return accepted.select("model_id", "ts", "trigger_type", "severity", F.col("_rank").alias("priority"))
+        starts = found
 
 
 def retraining_queue(accepted: DataFrame, labelled: DataFrame, window_days: int = DATA_WINDOW_DAYS) -> DataFrame:
     """Accepted triggers as retraining requests: training window, labelled rows in it, and options."""
     queue = accepted.withColumn("window_start", F.col("ts") - F.make_dt_interval(F.lit(window_days)))
-    rows = labelled.where(F.col("actual_value").isNotNull()).select(F.col("model_version").alias("model_id"), F.col("ts").alias("_ts"))
-    sizes = (
-        rows.join(queue.select("model_id", "ts", "window_start"), "model_id")
-        .where(F.col("_ts").between(F.col("window_start"), F.col("ts")))
-        .groupBy("model_id", "ts")
-        .agg(F.count("*").alias("training_rows"))
+    windows = queue.withColumns({"_from": F.unix_micros("window_start"), "_to": F.unix_micros("ts")})
+    rows = labelled.where(F.col("actual_value").isNotNull()).select(
+        F.col("model_version").alias("model_id"), F.unix_micros("ts").alias("us"), F.lit(1).alias("training_rows")
     )
     options = F.array().cast("array<string>")
     for kind, names in RETRAINING_OPTIONS.items():
         options = F.when(F.col("trigger_type") == kind, F.array(*[F.lit(n) for n in names])).otherwise(options)
-    return queue.join(sizes, ["model_id", "ts"], "left").select(
+    return window_totals(rows, windows, ["model_id"], "us", "_from", "_to", ["training_rows"]).select(
         "model_id", "ts", "trigger_type", "severity", "priority", "window_start",
-        F.coalesce("training_rows", F.lit(0)).alias("training_rows"), options.alias("options"),
+        F.col("training_rows").cast("long").alias("training_rows"), options.alias("options"),
     )
 
 
