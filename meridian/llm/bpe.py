@@ -16,6 +16,7 @@ import json
 import re
 import struct
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import count
 from unicodedata import category
 
@@ -91,13 +92,25 @@ class Encoder(dict):
         """Ids of a text, as bytes of int32."""
         if self.special.search(text):
             # Special tokens are taken from the raw text, before anything else.
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+            return self._by_library(text)
         if _BEYOND_LATIN.search(text):
+            if self.newer.search(text):
+                return self._by_library(text)
             words = self.split(self.tokenizer.normalizer.normalize_str(text))
         else:
             words = self.split_latin(text.lower())
         return b"".join(map(self.__getitem__, words))
 
+    @cached_property
+    def newer(self) -> re.Pattern:
+        """Letters and digits known to only one of two Unicode tables, so new that the library's own may go either way."""
+        every = [c for c in map(chr, range(0x180, 0x110000)) if not "\ud800" <= c <= "\udfff"]
+        letters = set(regex.findall(r"[\p{L}\p{N}]", "".join(every)))
+        return re.compile("[" + "".join(c for c in every if (category(c)[0] in "LN") != (c in letters)) + "\ud800]")
+
+    def _by_library(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+
 
 # What the supported tokenizers do to a text first.
 _NFC_LOWER = {

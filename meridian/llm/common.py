@@ -50,6 +50,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once per row, even where ``use`` reads it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def join_by_weight(rows: DataFrame, table: DataFrame, keys: list[str], weight: str, how: str = "left") -> DataFrame:
     """``rows`` with the columns of ``table``, which has one row per key (NULL equals NULL) and how many rows it has.
 

@@ -34,11 +34,10 @@ class Profiles:
     """The symbols of all characters and the vectors of all trigrams."""
 
     def __init__(self) -> None:
-        self.symbols = np.zeros(1 << 16, np.uint8)
-        for code in range(1 << 16):
+        self.symbols = np.zeros(0x110000, np.uint8)
+        for code in range(0x110000):
             char = chr(code)
-            # Letters past U+FFFF come as two surrogates; those of the emoji blocks are no letters.
-            if char.isalpha() or 0xD800 <= code < 0xD83C or 0xD840 <= code < 0xD8C0:
+            if char.isalpha():
                 low = ord(char.lower()[0])
                 self.symbols[code] = low - 96 if low < 0x80 else 27 + low % 21
         letters = np.random.default_rng(SEED).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
@@ -47,7 +46,7 @@ class Profiles:
 
     def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """(trigram codes, how often); both empty when the text has no letter.  Runs of blanks count once."""
-        codes = np.frombuffer((text or "").encode("utf-16-le", "surrogatepass"), "<u2")
+        codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
         line = self.symbols[codes]
         if not line.any():
             return np.zeros(0, np.int64), np.zeros(0, np.int64)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meridian.llm.common import broadcast_if_small, stored
+from meridian.llm.common import broadcast_if_small, join_by_weight, once, stored
 
 LINE_BREAK = "\n"
 
@@ -57,18 +57,22 @@ def _sequences(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataF
         .dropDuplicates(["_id", "_hash"])
     )
     words = F.col("lines.words")
-    runs = F.transform(
-        "lines",
-        lambda x, i: F.struct(
-            x["line_no"].alias("line_no"),
-            x["line"].alias("line"),
-            _lines_until(F.slice(words, i + 1, min_words), min_words).alias("ahead"),
-            _lines_until(
-                F.reverse(F.slice(words, F.greatest(F.lit(1), i + 2 - min_words), F.least(i + 1, F.lit(min_words)))),
-                min_words,
-            ).alias("back"),
-        ),
-    )
+
+    def with_runs(words: Column) -> Column:
+        return F.transform(
+            "lines",
+            lambda x, i: F.struct(
+                x["line_no"].alias("line_no"),
+                x["line"].alias("line"),
+                _lines_until(F.slice(words, i + 1, min_words), min_words).alias("ahead"),
+                _lines_until(
+                    F.reverse(F.slice(words, F.greatest(F.lit(1), i + 2 - min_words), F.least(i + 1, F.lit(min_words)))),
+                    min_words,
+                ).alias("back"),
+            ),
+        )
+
+    runs = once(words, with_runs)
     # A document with fewer words than a run needs can't hold one.
     enough = F.aggregate(words, F.lit(0).cast("long"), lambda n, w: n + w) >= min_words
     ordered = per_doc.where(enough).orderBy(F.col("_id").asc_nulls_last(), "_hash")
@@ -79,16 +83,16 @@ def _sequences(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataF
 
 
 def _ranked(blocks: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """(at, rank) of the blocks whose keys occur more than once; ranks sort like the keys."""
+    """(at, rank) of the stored blocks whose keys occur more than once; ranks sort like the keys."""
     order = stored(
         blocks.groupBy(*keys)
         .agg(F.count("*").alias("copies"))
         .where("copies > 1")
         .orderBy(*keys)
-        .select(*keys, F.monotonically_increasing_id().alias("rank")),
+        .select(*keys, "copies", F.monotonically_increasing_id().alias("rank")),
         "rank-order",
     )
-    return stored(blocks.join(order, keys).select("at", "rank"), name)
+    return stored(join_by_weight(blocks, order, keys, "copies", "inner").select("at", "rank"), name)
 
 
 def repeated_runs(
@@ -118,7 +122,7 @@ def repeated_runs(
         room = lines.where(F.col("n") - F.col("pos") >= 2**depth).select("at")
         nxt = ranks.select((F.col("at") - 2 ** (depth - 1)).alias("at"), F.col("rank").alias("then"))
         blocks = ranks.withColumnRenamed("rank", "now").join(nxt, "at").join(room, "at", "left_semi")
-        ranks = _ranked(blocks, ["now", "then"], "ranks")
+        ranks = _ranked(stored(blocks, "blocks"), ["now", "then"], "ranks")
         suffixes = suffixes.union(ranks.withColumn("level", F.lit(depth)))
 
     head = suffixes.select("level", "at", F.col("rank").alias("head"))
@@ -128,7 +132,7 @@ def repeated_runs(
     interval = ["size", "head", "tail"]
     named = stored(named.select("at", *interval), "line-intervals")
     firsts = named.groupBy(*interval).agg(F.min("at").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = named.join(firsts, interval).where("at > first")
+    later = join_by_weight(named, stored(firsts, "first-copies"), interval, "copies", "inner").where("at > first")
     gone = later.select(
         F.explode(
             F.sequence(F.greatest("at", F.col("first") + F.col("size")), F.col("at") + F.col("size") - 1)

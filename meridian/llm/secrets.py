@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.common import broadcast_if_small, stored
+from meridian.llm.common import broadcast_if_small, once, stored
 
 
 class Rule(NamedTuple):
@@ -45,11 +45,13 @@ RULES = (
 )
 _ANY = "\0"  # stands for text that a pattern leaves open
 _INDEXED = re.compile(r"[a-z0-9_]{3}")
+_UNINDEXED = re.compile(r"[^a-z0-9_]+")
 MAX_ALTERNATIVES = 64
+CHUNK = 256
 
 
 def _literals(tree) -> set[str]:
-    """What a parsed pattern may match, case-folded, with open parts as one _ANY each."""
+    """What a parsed pattern may match, case-folded; open parts and characters that no trigram has are one _ANY."""
     found = {""}
     for kind, what in tree:
         if kind is parser.LITERAL:
@@ -66,7 +68,7 @@ def _literals(tree) -> set[str]:
             part = {p + _ANY for p in _literals(what[2])}
         else:
             part = {_ANY}
-        found = {a + b for a in found for b in part}
+        found = {_UNINDEXED.sub(_ANY, a + b) for a in found for b in part}
         if len(found) > MAX_ALTERNATIVES:
             return {_ANY}
     return found
@@ -120,6 +122,10 @@ def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return lists.select("doc", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _no_spans() -> Column:
+    return F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
+
+
 def _matches(rule: Rule, order: int, text: Column) -> Column:
     """(start, order, kind, end) of a rule's leftmost matches that don't overlap, in characters."""
     pattern = F.lit(rule.pattern)
@@ -127,7 +133,6 @@ def _matches(rule: Rule, order: int, text: Column) -> Column:
     value = F.regexp_extract_all(text, pattern, F.lit(rule.group))
     # The text between matches gives their places.
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("before"), whole.alias("match"), value.alias("value"))
-    empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
     add = lambda seen, x: F.struct(
         (seen["at"] + F.length(x["before"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
         F.when(
@@ -145,8 +150,23 @@ def _matches(rule: Rule, order: int, text: Column) -> Column:
         .otherwise(seen["spans"])
         .alias("spans"),
     )
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(F.size(whole) > 0, F.aggregate(parts, start, add, lambda seen: seen["spans"])).otherwise(empty)
+    start = F.struct(F.lit(0).alias("at"), _no_spans().alias("spans"))
+
+    def chunk(of: Column, i: Column) -> Column:
+        return F.aggregate(F.slice(of, i * CHUNK + 1, CHUNK), start, add)
+
+    def moved(chunks: Column, one: Column, i: Column) -> Column:
+        offset = F.aggregate(F.slice(chunks, 1, i), F.lit(0), lambda n, c: n + c["at"])
+        shift = lambda by: F.transform(
+            one["spans"], lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by)
+        )
+        return once(offset, shift)
+
+    # Appending copies what is there already, so a fold covers a limited number of matches.
+    numbers = F.sequence(F.lit(0), F.floor((F.size(whole)) / CHUNK).cast("int"))
+    chunks = once(parts, lambda of: F.transform(numbers, lambda i: chunk(of, i)))
+    spans = once(chunks, lambda all_: F.flatten(F.transform(all_, lambda one, i: moved(all_, one, i))))
+    return F.when(F.size(whole) > 0, spans).otherwise(_no_spans())
 
 
 def find_secrets(
@@ -166,5 +186,5 @@ def find_secrets(
         match = _matches(rule, order, F.col("_text"))
         if trigram_query(rule.pattern):
             match = F.when(F.array_contains("kinds", rule.kind), match)
-        spans.append(F.coalesce(match, F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")))
+        spans.append(F.coalesce(match, _no_spans()))
     return joined.select(F.col("_id").alias(doc_id), F.array_sort(F.concat(*spans)).alias("secrets"))

@@ -65,7 +65,7 @@ def assign_shards(docs: DataFrame, limit_bytes: int, key: list[str], text: str =
     texts stay within ``limit_bytes``, except a shard of a single row that is
     larger by itself.  NULL keys hash like any other value.  ``key`` decides
     which rows tend to stay together; rows of one key share a shard unless
-    they overfill it.
+    they overfill it.  A given column called shard is replaced.
     """
     if limit_bytes < 1:
         raise ValueError("limit_bytes must be at least 1")
@@ -74,8 +74,9 @@ def assign_shards(docs: DataFrame, limit_bytes: int, key: list[str], text: str =
         F.shiftrightunsigned(spread, 64 - ROW_BITS)
     )
     size = F.coalesce(F.octet_length(F.col(f"`{text}`")), F.lit(0)).cast("long")
+    kept = [f"`{c}`" for c in docs.columns if c != "shard"]
     # Row ids can differ each time that docs is computed; a row must keep the address it was counted under.
-    rows = stored(docs.select(F.struct("*").alias("row"), address.alias("address"), size.alias("bytes")), "addressed-rows")
+    rows = stored(docs.select(F.struct(*kept).alias("row"), address.alias("address"), size.alias("bytes")), "addressed-rows")
     directory, depth, left = None, 0, rows.select("address", "bytes")
     while depth < ADDRESS_BITS:
         placed, left = _split_round(left, limit_bytes, depth)
@@ -101,5 +102,7 @@ def write_shards(
     """
     path = path or fresh_path(docs.sparkSession, "corpus", "shards")
     sharded = assign_shards(docs, limit_bytes, key, text).withColumn("shard", F.concat(F.lit("s"), "shard"))
-    sharded.repartition("shard").write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    # The directory keeps this small: one row per shard.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, sharded.select("shard").distinct().count() // 8)
+    sharded.repartition(tasks, "shard").write.partitionBy("shard").option("compression", "zstd").parquet(path)
     return path, docs.sparkSession.read.schema(sharded.schema).parquet(path)
