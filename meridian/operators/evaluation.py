@@ -8,11 +8,11 @@ curves and matrices cost one small row per (key, label, class) or per
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.stats import safe_div
-from meridian.operators.ordering import running_totals
+from meridian.operators.ordering import range_buckets, running_totals
 
 
 def _ratio(num, den) -> Column:
@@ -166,33 +166,48 @@ def _descending_curve(df: DataFrame, by, score: str, actual: str) -> DataFrame:
 def roc_curve(df: DataFrame, by, score: str = "probability", actual: str = "actual_value") -> DataFrame:
     """(fpr, tpr) per distinct threshold, descending, from (0, 0); collinear interior points dropped.
 
-    Neighbours are found by equi-joins on the point index, not by a window
-    over a whole key, so a model with many distinct scores is spread over
-    many tasks.
+    A point lies on a line with its neighbours if the next threshold adds
+    positives and negatives in the same proportion.  Thresholds are cut into
+    range buckets, so a model with many of them is spread over many tasks;
+    a bucket's last threshold looks at the first one of the next bucket,
+    which is known from one row per bucket.
     """
     by = list(by)
-    c = _descending_curve(df, by, score, actual).where((F.col("P") > 0) & (F.col("N") > 0))
-    origin = c.select(*by, "P", "N").distinct().select(
-        *by, F.lit(None).cast("double").alias("score"), F.lit(0).cast("long").alias("tp"),
-        F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("idx"), "P", "N",
-    )
-    pts = origin.unionByName(c)
-    prev = pts.select(*by, (F.col("idx") + 1).alias("idx"), F.col("tp").alias("_ptp"), F.col("fp").alias("_pfp"))
-    nxt = pts.select(*by, (F.col("idx") - 1).alias("idx"), F.col("tp").alias("_ntp"), F.col("fp").alias("_nfp"))
-    pts = pts.join(prev, [*by, "idx"], "left").join(nxt, [*by, "idx"], "left")
-    collinear = (
-        (F.col("fp") - F.col("_pfp")) * (F.col("_ntp") - F.col("tp"))
-        - (F.col("tp") - F.col("_ptp")) * (F.col("_nfp") - F.col("fp"))
-    ) == 0
-    kept = pts.where(F.col("_ptp").isNull() | F.col("_ntp").isNull() | ~collinear).withColumn("one", F.lit(1))
-    numbered = running_totals(kept, by, "idx", ["one"])
-    return numbered.select(
+    counts = score_counts(df, by, score, actual).withColumn("_o", -F.col("score"))
+    tagged = range_buckets(counts, [*by, "_o"])
+    buckets = Window.partitionBy(*by).orderBy("_b")
+    firsts = tagged.groupBy(*by, "_b").agg(F.min_by(F.struct("pos", "neg"), "_o").alias("_first"))
+    following = firsts.select(*by, "_b", F.lead("_first").over(buckets).alias("_edge"))
+    inside = Window.partitionBy(*by, "_b").orderBy("_o")
+    then = F.coalesce(F.lead(F.struct("pos", "neg")).over(inside), F.col("_edge"))
+    steps = tagged.join(following, [*by, "_b"]).withColumn("_then", then)
+    bends = F.col("pos") * F.col("_then.neg") != F.col("neg") * F.col("_then.pos")
+    steps = steps.withColumn("one", (F.col("_then").isNull() | bends).cast("long"))
+
+    values = ("pos", "neg", "one")
+    sums = steps.groupBy(*by, "_b").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before, whole = buckets.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(*by)
+    offsets = sums.select(
+        *by,
+        "_b",
+        *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values],
+        F.sum("_t_pos").over(whole).alias("P"),
+        F.sum("_t_neg").over(whole).alias("N"),
+    ).where((F.col("P") > 0) & (F.col("N") > 0))
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = {v: F.col(f"_off_{v}") + F.sum(v).over(running) for v in values}
+    points = steps.join(offsets, [*by, "_b"]).select(
         *by,
-        (F.col("cum_one") - 1).cast("int").alias("point"),
+        cum["one"].cast("int").alias("point"),
         F.col("score").alias("threshold"),
-        (F.col("fp") / F.col("N")).alias("fpr"),
-        (F.col("tp") / F.col("P")).alias("tpr"),
+        (cum["neg"] / F.col("N")).alias("fpr"),
+        (cum["pos"] / F.col("P")).alias("tpr"),
+        "one",
+    )
+    origin = offsets.select(*by).distinct().select(
+        *by, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
     )
+    return origin.unionByName(points.where("one = 1").drop("one"))
 
 
 def pr_curve(df: DataFrame, by, score: str = "probability", actual: str = "actual_value") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.operators import timeseries as ts
+from meridian.sources.sinks import write_result
 from meridian.sources.tables import read_table
 
 
@@ -58,9 +59,9 @@ def temporal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with finding codes.
 
     The daily series is small (one row per experiment and day) and is
-    persisted once for the six analyses.
+    stored once for the six analyses.
     """
-    series = _series(spark, data_dir).persist()
+    series = write_result(_series(spark, data_dir), "daily_series")
     key = "experiment_id"
     tr = ts.trend(series).select(key, "points", "slope", "r2", "direction")
     seas = ts.seasonal_patterns(series).groupBy(key).agg(

@@ -69,10 +69,11 @@ def stream_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
         new_upto = new_max - LATENESS_US if new_max is not None else None
         cooldown = prev.select("model_id", "_last_us", "_active").where(F.col("model_id").isNotNull()) if prev is not None else None
         if new_upto is not None and (prev_upto is None or new_upto > prev_upto):
-            accepted = _evaluate(spark, root, prev_upto, new_upto, cooldown).persist()
+            accepted = _evaluate(spark, root, prev_upto, new_upto, cooldown)
         else:
             accepted = spark.createDataFrame([], "model_id string, ts timestamp, trigger_type string, severity string, priority int, data_window_days int")
         accepted.write.mode("overwrite").parquet(f"{root}/accepted/batch={batch_id}")
+        accepted = spark.read.schema(accepted.schema).parquet(f"{root}/accepted/batch={batch_id}")
         state = triggers.cooldown_state(accepted, cooldown)
         marker = spark.createDataFrame([(None, None, None, new_max, new_upto)], STATE_SCHEMA)
         state.select("model_id", "_last_us", "_active", F.lit(new_max).cast("long").alias("max_us"), F.lit(new_upto).cast("long").alias("upto_us")).unionByName(
