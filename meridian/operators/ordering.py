@@ -91,9 +91,13 @@ def window_totals(
     before, upto = F.col(start) - 1, F.col(end)
     points = windows.select(*keys, F.explode(F.array(before, upto)).alias(order)).distinct()
     sums = totals_up_to(rows, points, keys, order, values)
-    at_start = sums.select(*keys, F.col(order).alias("_at"), *[F.col(f"cum_{v}").alias(f"_before_{v}") for v in values])
-    at_end = sums.select(*keys, F.col(order).alias("_to"), *[F.col(f"cum_{v}").alias(f"_upto_{v}") for v in values])
-    joined = windows.withColumns({"_at": before, "_to": upto}).join(at_start, [*keys, "_at"]).join(at_end, [*keys, "_to"])
+    at_start = sums.select(*keys, F.col(order).alias("_w_before"), *[F.col(f"cum_{v}").alias(f"_before_{v}") for v in values])
+    at_end = sums.select(*keys, F.col(order).alias("_w_upto"), *[F.col(f"cum_{v}").alias(f"_upto_{v}") for v in values])
+    joined = (
+        windows.withColumns({"_w_before": before, "_w_upto": upto})
+        .join(at_start, [*keys, "_w_before"])
+        .join(at_end, [*keys, "_w_upto"])
+    )
     return joined.select(*windows.columns, *[(F.col(f"_upto_{v}") - F.col(f"_before_{v}")).alias(v) for v in values])
 
 

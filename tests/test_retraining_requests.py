@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from meridian.operators import ordering, releases, triggers
+from meridian.operators import labels, ordering, releases, triggers
 
 START = datetime(2026, 8, 3, tzinfo=timezone.utc)
 KINDS = [(kind, severity) for *_, kind, severity in triggers.RULES]
@@ -110,3 +110,16 @@ def test_canary_compares_within_the_served_window(spark):
     )
     rows = {r.model_version: (r.production_version, r.accuracy, r.production_accuracy, r.passed) for r in found.collect()}
     assert rows == {"a:b:2": ("a:b:1", 1.0, pytest.approx(2 / 3), True), "a:b:1": ("a:b:1", 0.2, 0.0, True), "x": (None, None, None, False)}
+
+
+def test_retraining_effect_is_judged_between_retrainings(spark):
+    day = [START + timedelta(days=d) for d in range(40)]
+    events = [(1, "m", "completed", day[10]), (2, "m", "completed", day[13]), (3, "m", "failed", day[11]), (4, "new", "completed", day[5])]
+    # Wrong before the first retraining, right after it, and one row at its very time.
+    rows = [("m", day[10] + timedelta(hours=h), 1, int(h >= 0)) for h in range(-100, 100)]
+    found = labels.retraining_effect(
+        spark.createDataFrame(events, "event_id long, model_id string, action string, ts timestamp"),
+        spark.createDataFrame(rows + [("m", day[9], None, 1)], "model_version string, ts timestamp, prediction int, actual_value int"),
+    )
+    got = {r.event_id: (r.rows_before, r.rows_after, r.change, r.p_value and round(r.p_value, 3), r.effect) for r in found.collect()}
+    assert got == {1: (100, 72, 1.0, 0.0, "improved"), 2: (72, 28, 0.0, 1.0, "unclear"), 4: (0, 0, None, None, "unclear")}
