@@ -85,7 +85,8 @@ def _components(column: pa.Array, width: int) -> np.ndarray:
 
 def encode(vectors: DataFrame, words: Dictionary) -> DataFrame:
     """Each vector's id and ``codes``, stored; a vector with a subvector outside the dictionary keeps ``vector`` instead."""
-    shared = vectors.sparkSession.sparkContext.broadcast(words)
+    # A plain tuple, which workers unpickle without this package.
+    shared = vectors.sparkSession.sparkContext.broadcast(tuple(words))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width, entries, keys, starts = shared.value
@@ -112,17 +113,13 @@ def _where(chosen: pa.Array, values: pa.Array) -> pa.Array:
     return pa.compute.if_else(chosen, values, pa.scalar(None, values.type))
 
 
-class _Round:
+class Round(NamedTuple):
     """What the tasks of one round need: the centroids and every dictionary entry's distances to them."""
 
-    def __init__(self, words: Dictionary, centroids: np.ndarray):
-        self.width, self.entries = words.width, words.entries
-        self.centroids = np.pad(centroids, ((0, 0), (0, -centroids.shape[1] % words.width)))
-        self.distances = np.zeros((len(words.entries), len(centroids)), np.int64)
-        for b, (first, end) in enumerate(zip(words.starts, words.starts[1:])):
-            part = self.centroids[:, b * self.width : (b + 1) * self.width]
-            apart = words.entries[first:end, None, :] - part
-            self.distances[first:end] = (apart * apart).sum(axis=2)
+    width: int
+    entries: np.ndarray
+    centroids: np.ndarray
+    distances: np.ndarray
 
     def measured(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
         """Ids, components, nearest centroids (the smaller one on a tie) and distances of the coded and the other rows."""
@@ -138,6 +135,17 @@ class _Round:
             yield other["id"], matrix, *_least(total)
 
 
+def _start_round(words: Dictionary, centroids: np.ndarray) -> tuple:
+    """The distances of all dictionary entries, worked out once, with what else a :class:`Round` holds."""
+    width, entries, _, starts = words
+    centroids = np.pad(centroids, ((0, 0), (0, -centroids.shape[1] % width)))
+    distances = np.zeros((len(entries), len(centroids)), np.int64)
+    for b, (first, end) in enumerate(zip(starts, starts[1:])):
+        apart = entries[first:end, None, :] - centroids[:, b * width : (b + 1) * width]
+        distances[first:end] = (apart * apart).sum(axis=2)
+    return width, entries, centroids, distances
+
+
 def _least(total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     nearest = total.argmin(axis=1)
     return nearest, total[np.arange(len(nearest)), nearest]
@@ -145,14 +153,14 @@ def _least(total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _moved(encoded: DataFrame, words: Dictionary, centroids: np.ndarray) -> np.ndarray:
     """Centroids after one round: the rounded-down means of their vectors; those without vectors stay."""
-    shared = encoded.sparkSession.sparkContext.broadcast(_Round(words, centroids))
+    shared = encoded.sparkSession.sparkContext.broadcast(_start_round(words, centroids))
     k, dimensions = centroids.shape
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One total per task, however many batches it reads.
         count, total = np.zeros(k, np.int64), np.zeros((k, dimensions), np.int64)
         for batch in batches:
-            for _, matrix, nearest, _ in shared.value.measured(batch):
+            for _, matrix, nearest, _ in Round(*shared.value).measured(batch):
                 count += np.bincount(nearest, minlength=k)
                 for c in range(k):
                     total[c] += matrix[nearest == c, :dimensions].sum(axis=0)
@@ -195,11 +203,11 @@ def cluster(
     encoded = encode(vectors, words)
     for _ in range(rounds):
         centroids = _moved(encoded, words, centroids)
-    shared = encoded.sparkSession.sparkContext.broadcast(_Round(words, centroids))
+    shared = encoded.sparkSession.sparkContext.broadcast(_start_round(words, centroids))
 
     def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, _, nearest, distance in shared.value.measured(batch):
+            for ids, _, nearest, distance in Round(*shared.value).measured(batch):
                 columns = [ids, pa.array(nearest.astype(np.int32)), pa.array(distance)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "cluster", "distance"])
 
