@@ -14,10 +14,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.operators.ordering import exact_percentiles
 from meridian.sources.sinks import write_result
 
 BINS = 32
@@ -62,9 +62,10 @@ def _draws(keys: np.ndarray, trees: int) -> np.ndarray:
 
 
 def _bin_edges(rows: DataFrame) -> dict[str, list[np.ndarray]]:
-    """Per group and feature the values that part its rows into up to BINS bins of even size."""
+    """Per group and feature the values that part its rows into up to BINS bins of about even size."""
     values = rows.select("group", F.posexplode("x").alias("feature", "v"))
-    cuts = exact_percentiles(values, ["group", "feature"], "v", [i / BINS for i in range(1, BINS)], name="cuts")
+    at = [i / BINS for i in range(1, BINS)]
+    cuts = values.groupBy("group", "feature").agg(F.percentile_approx("v", at, 10_000).alias("cuts"))
     edges: dict[str, dict[int, np.ndarray]] = {}
     for r in cuts.collect():
         edges.setdefault(r["group"], {})[r["feature"]] = np.unique(r["cuts"])
@@ -115,8 +116,13 @@ def _cells(forest: Trees, part: pd.DataFrame, trees: int, level: int) -> np.ndar
     return counts
 
 
-def _counter(forests, trees: int, level: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Counts the rows of a task group by group; ``forests`` is a broadcast."""
+def _shared(spark: SparkSession, forests: dict[str, Trees]) -> Broadcast:
+    """The forests for all tasks, as plain tuples: workers unpickle them without this package."""
+    return spark.sparkContext.broadcast({group: tuple(forest) for group, forest in forests.items()})
+
+
+def _counter(forests: Broadcast, trees: int, level: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Counts the rows of a task group by group."""
 
     def finished(group: str, counts: np.ndarray) -> pd.DataFrame:
         return pd.DataFrame({"group": group, "tree": range(trees), "counts": list(counts.reshape(trees, -1))})
@@ -127,7 +133,7 @@ def _counter(forests, trees: int, level: int) -> Callable[[Iterator[pd.DataFrame
             for name, part in frame.groupby("group"):
                 if group is not None and name != group:
                     yield finished(group, counts)
-                cells = _cells(forests.value[name], part, trees, level)
+                cells = _cells(Trees(*forests.value[name]), part, trees, level)
                 group, counts = name, cells + counts if name == group else cells
         if group is not None:
             yield finished(group, counts)
@@ -157,7 +163,7 @@ def grow(rows: DataFrame, trees: int = 50, depth: int = 5) -> dict[str, Trees]:
         for group, edges in _bin_edges(rows).items()
     }
     for level in range(depth):
-        found = rows.mapInPandas(_counter(rows.sparkSession.sparkContext.broadcast(forests), trees, level), _COUNTS)
+        found = rows.mapInPandas(_counter(_shared(rows.sparkSession, forests), trees, level), _COUNTS)
         for s in found.groupBy("group", "tree").applyInPandas(_splitter(level), _SPLITS).collect():
             forest, at = forests[s["group"]], (s["tree"], s["node"])
             forest.value[at], forest.feature[at], forest.bin[at] = s["value"], s["feature"], s["bin"]
@@ -167,13 +173,13 @@ def grow(rows: DataFrame, trees: int = 50, depth: int = 5) -> dict[str, Trees]:
 
 def score(rows: DataFrame, forests: dict[str, Trees], depth: int = 5) -> DataFrame:
     """``rows`` of groups that have a forest, with ``probability`` of class 1: the mean over the group's trees."""
-    shared = rows.sparkSession.sparkContext.broadcast(forests)
+    shared = _shared(rows.sparkSession, forests)
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for name, part in frame.groupby("group"):
-                forest = shared.value.get(name)
-                if forest is not None:
+                if name in shared.value:
+                    forest = Trees(*shared.value[name])
                     node = forest.nodes(forest.binned(np.stack(part["x"].to_numpy())), depth)
                     yield part.assign(probability=forest.value[np.arange(node.shape[1]), node].mean(axis=1))
 

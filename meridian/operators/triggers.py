@@ -217,18 +217,27 @@ def accepted_retraining(firings: DataFrame, events: DataFrame) -> DataFrame:
     stretches = totals_up_to(finished, first.select("model_id", "_us").distinct(), ["model_id"], "_us", ["finished"])
     cut = write_result(first.join(stretches, ["model_id", "_us"]).withColumnRenamed("cum_finished", "stretch"), "trigger_stretches")
     keys = ["model_id", "stretch"]
-    before = Window.partitionBy("model_id").orderBy("stretch").rangeBetween(Window.unboundedPreceding, -1)
-    starts = None
+    cooldown = COOLDOWN_HOURS * HOUR_US
+    before = Window.partitionBy("model_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    assumed, starts = F.lit(None).cast("long"), None
     while True:
         accepted = write_result(_accepted(cut, keys, COOLDOWN_HOURS, starts), "accepted_triggers")
         # At most four rows per stretch are left here.
-        last = accepted.groupBy(*keys).agg(F.max("_us").alias("_last_us"))
-        known = cut.select(*keys).distinct().join(last, keys, "left")
-        found = known.select(*keys, F.max("_last_us").over(before).alias("_last_us"), F.lit(0).alias("_active"))
-        found = write_result(found.where("_last_us is not null"), "stretch_starts")
-        if found.isEmpty() or (starts is not None and found.exceptAll(starts).isEmpty() and starts.exceptAll(found).isEmpty()):
+        ends = accepted.groupBy(*keys).agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
+        known = cut.select(*keys).distinct().join(ends, keys, "left")
+        if starts is not None:
+            known = known.join(starts.select(*keys, F.col("_last_us").alias("_assumed")), keys, "left")
+            assumed = F.col("_assumed")
+        found = known.select(*keys, "_first", assumed.alias("_assumed"), F.max("_last").over(before).alias("_last_us"))
+        found = write_result(found, "stretch_starts")
+        # A later start changes nothing if the first trigger was accepted after its cooldown anyway.
+        harmless = (F.col("_assumed").isNull() | (F.col("_assumed") <= F.col("_last_us"))) & (
+            F.col("_first").isNull() | (F.col("_first") >= F.col("_last_us") + cooldown)
+        )
+        same = F.col("_assumed").eqNullSafe(F.col("_last_us"))
+        if found.where(~(same | F.coalesce(harmless, F.lit(False)))).isEmpty():
             return accepted.select("model_id", "ts", "trigger_type", "severity", F.col("_rank").alias("priority"))
-        starts = found
+        starts = found.where("_last_us is not null").select(*keys, "_last_us", F.lit(0).alias("_active"))
 
 
 def retraining_queue(accepted: DataFrame, labelled: DataFrame, window_days: int = DATA_WINDOW_DAYS) -> DataFrame:
