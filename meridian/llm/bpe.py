@@ -104,9 +104,14 @@ class Encoder(dict):
     @cached_property
     def newer(self) -> re.Pattern:
         """Letters and digits known to only one of two Unicode tables, so new that the library's own may go either way."""
-        every = [c for c in map(chr, range(0x180, 0x110000)) if not "\ud800" <= c <= "\udfff"]
-        letters = set(regex.findall(r"[\p{L}\p{N}]", "".join(every)))
-        return re.compile("[" + "".join(c for c in every if (category(c)[0] in "LN") != (c in letters)) + "\ud800]")
+        differ = []
+        # A block at a time: a million strings at once would stay with the worker as memory it can't return.
+        for first in range(0x100, 0x110000, 0x100):
+            if not 0xD800 <= first < 0xE000:
+                block = "".join(map(chr, range(first, first + 0x100)))
+                letters = set(regex.findall(r"[\p{L}\p{N}]", block))
+                differ += [c for c in block if (category(c)[0] in "LN") != (c in letters)]
+        return re.compile("[" + "".join(differ) + "\ud800]")
 
     def _by_library(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
