@@ -2,7 +2,7 @@
 
 Two neighbouring bytes that stand side by side in no vocabulary token can
 never end up in one token, so a text may be cut between them.  The pieces are
-encoded on their own, each different piece once per worker while it is
+encoded on their own, each different piece once per task while it is
 remembered, and their ids are put back in order.  The result equals encoding
 the text in one go, and a long unbroken string costs no more than its pieces.
 
@@ -179,6 +179,8 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
                 lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(flat))
                 rest = batch.select([n for n in batch.schema.names if n != text])
                 yield _with_column(rest, ids, lists)
+        # An idle worker should not hold memory that the next stage needs.
+        encoder.clear()
 
     kept = [f for f in docs.schema.fields if f.name != text]
     return docs.mapInArrow(run, T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
