@@ -3,7 +3,7 @@ features and the baseline rule classifier."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.operators.evaluation import binary_metrics
@@ -181,3 +181,34 @@ def best_threshold_rule(train: DataFrame, holdout: DataFrame, features: list[str
     g = g.withColumn("f1", F.when(F.col("_pr") + F.col("_re") > 0, 2 * F.col("_pr") * F.col("_re") / (F.col("_pr") + F.col("_re"))).otherwise(0.0))
     best = g.groupBy().agg(F.min_by(F.struct("feature", "quantile", "threshold", "direction", "f1"), F.struct(-F.col("f1"), "_fi", "quantile", "_di")).alias("b"))
     return best.where(F.col("b").isNotNull()).select("b.*")
+
+
+AUDITED = ("addr_state", "home_ownership", "emp_length")
+
+
+def approval_audit(decided: DataFrame, attributes: tuple[str, ...] = AUDITED, four_fifths: float = 0.8) -> DataFrame:
+    """Approval rates and errors per value of every attribute, against the attribute's most common value.
+
+    ``decided`` holds one row per loan with ``approved`` and its outcome
+    ``label`` (1: charged off).  A value is flagged if its approval rate is
+    under four fifths of the most common value's.
+    """
+    values = F.array(*[F.struct(F.lit(a).alias("attribute"), F.upper(F.trim(F.col(a))).alias("value")) for a in attributes])
+    approved = F.col("approved").cast("double")
+    groups = (
+        decided.select("approved", "label", F.explode(values).alias("v"))
+        .groupBy("v.attribute", "v.value")
+        .agg(
+            F.count("*").alias("loans"),
+            F.avg(approved).alias("approval_rate"),
+            F.avg(F.when(F.col("label") == 0, 1 - approved)).alias("wrongly_declined"),
+            F.avg(F.when(F.col("label") == 1, approved)).alias("wrongly_approved"),
+        )
+    )
+    # One row per value of an attribute is left.
+    most = Window.partitionBy("attribute").orderBy(F.desc("loans"), "value")
+    ratio = F.try_divide("approval_rate", F.first("approval_rate").over(most))
+    return groups.withColumn("impact_ratio", ratio).select(
+        "attribute", "value", "loans", "approval_rate", "impact_ratio", "wrongly_declined", "wrongly_approved",
+        F.coalesce(F.col("impact_ratio") < four_fifths, F.lit(False)).alias("flagged"),
+    )

@@ -69,3 +69,46 @@ def user_cohorts(requests: DataFrame) -> DataFrame:
         "active",
         (F.col("active") / F.col("users")).alias("retention"),
     )
+
+
+def experiment_overlap(requests: DataFrame) -> DataFrame:
+    """Per pair of experiments with shared users: a chi-square test that their arms were dealt independently.
+
+    A user's arm is that of their earliest request in the experiment.  Users
+    with the same experiments and arms are counted together before pairs are
+    formed, so the pairs grow with the different combinations, not with users.
+    """
+    first = requests.groupBy("experiment_id", F.trim("user_id").alias("user_id")).agg(F.min(F.struct("ts", "arm"))["arm"].alias("arm"))
+    # At most one entry per experiment.
+    dealt = first.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("experiment_id", "arm"))).alias("a"))
+    combinations = dealt.where(F.size("a") > 1).groupBy("a").agg(F.count("*").alias("n"))
+    sides = combinations.select("n", "a", F.posexplode("a").alias("i", "one")).select(
+        "n", "one", F.explode(F.slice("a", F.col("i") + 2, F.size("a"))).alias("other")
+    )
+    pair, arms = ["experiment_a", "experiment_b"], ["arm_a", "arm_b"]
+    cells = sides.groupBy(
+        F.col("one.experiment_id").alias(pair[0]), F.col("other.experiment_id").alias(pair[1]),
+        F.col("one.arm").alias(arms[0]), F.col("other.arm").alias(arms[1]),
+    ).agg(F.sum("n").alias("n"))
+    return _independence(cells, pair, arms)
+
+
+def _independence(cells: DataFrame, pair: list[str], arms: list[str]) -> DataFrame:
+    """Chi-square, p-value and Cramér's V of every pair's table of counts ``n``; combinations without users count as 0."""
+    rows, columns = (cells.groupBy(*pair, arm).agg(F.sum("n").alias(f"_{arm}")) for arm in arms)
+    counts = cells.select(*pair, *arms, "n")
+    # A few arms a side, so every combination of them can be listed.
+    grid = rows.join(columns, pair).join(counts, [*pair, *arms], "left")
+    whole = cells.groupBy(*pair).agg(
+        F.sum("n").alias("users"), *[(F.count_distinct(arm) - 1).alias(f"_free_{arm}") for arm in arms]
+    )
+    expected = F.col("_arm_a") * F.col("_arm_b") / F.col("users")
+    distance = (F.coalesce("n", F.lit(0)) - expected) ** 2 / expected
+    free_a, free_b = (F.col(f"_free_{arm}") for arm in arms)
+    tests = grid.join(whole, pair).groupBy(*pair, "users", "_free_arm_a", "_free_arm_b").agg(F.sum(distance).alias("_chi2"))
+    split = (free_a > 0) & (free_b > 0)
+    return tests.withColumn("chi2", F.when(split, F.col("_chi2")).otherwise(0.0)).select(
+        *pair, "users", "chi2",
+        F.when(split, chi2_sf("chi2", free_a * free_b)).otherwise(1.0).alias("p_value"),
+        F.when(split, F.sqrt(F.col("chi2") / (F.col("users") * F.least(free_a, free_b)))).otherwise(0.0).alias("cramers_v"),
+    )

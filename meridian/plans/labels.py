@@ -1,12 +1,13 @@
-"""Jobs over labels that arrive late: their delay, and the effect of retraining on labelled accuracy."""
+"""Jobs over labels that arrive late: their delay, what they say about scores and retraining, and the data to retrain on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meridian.operators import labels
+from meridian.operators import history, labels, scores
 from meridian.plans.monitoring import labelled_predictions
-from meridian.sources.tables import read_table
+from meridian.sources.sinks import write_result
+from meridian.sources.tables import NAN_SAFE_DUCKDB, read_table
 
 
 def label_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +18,22 @@ def retraining_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.retraining_effect(read_table(spark, data_dir, "retraining_events"), labelled_predictions(spark, data_dir))
 
 
+def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each challenger arm's scores rank defaults better than the control's."""
+    return scores.champion_challenger(labelled_predictions(spark, data_dir))
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calibration table of every model version: the default rate observed in each range of its probabilities."""
+    return write_result(scores.calibration(labelled_predictions(spark, data_dir)), "calibration")
+
+
+def history_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled requests with their features and what was known about the user when they were scored."""
+    rows = history.training_set(read_table(spark, data_dir, "prediction_requests"), read_table(spark, data_dir, "label_feedback"))
+    return write_result(rows, "history_training_set")
+
+
 # Reference SQL (DuckDB).
 
 LABEL_DELAY_CURVE_SQL = """
@@ -53,3 +70,22 @@ sides AS (
 SELECT event_id, model_id, ts, rows_before, rows_after, accuracy_before, accuracy_after, accuracy_after - accuracy_before AS change
 FROM sides
 """
+
+HISTORY_TRAINING_SET_SQL = f"""{NAN_SAFE_DUCKDB}
+WITH served AS (
+  SELECT * REPLACE (trim(user_id, ' ') AS user_id) FROM prediction_requests WHERE status_code = 200
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY ts, logged_at) = 1),
+label AS (SELECT request_id, arg_max_null(actual_value, (received_at, feedback_id)) AS label FROM label_feedback GROUP BY 1),
+labelled AS (SELECT s.*, l.label FROM served s JOIN label l USING (request_id) WHERE l.label IN (0, 1)),
+prior AS (SELECT l.request_id, l.ts AS scored_at, p.request_id AS earlier, p.ts, p.probability
+          FROM labelled l JOIN served p ON p.user_id = l.user_id AND p.ts < l.ts),
+known AS (SELECT p.request_id, p.earlier, arg_max_null(f.actual_value, (f.received_at, f.feedback_id)) AS outcome
+          FROM prior p JOIN label_feedback f ON f.request_id = p.earlier AND f.received_at < p.scored_at GROUP BY 1, 2),
+asked AS (SELECT request_id, count(*) AS n, (epoch_us(any_value(scored_at)) - epoch_us(max(ts))) / 86400e6 AS days,
+                 avg(probability) FILTER (NOT isnan(probability)) AS probability FROM prior GROUP BY 1),
+told AS (SELECT request_id, count(outcome) AS n, count(*) FILTER (outcome = 1) AS defaults FROM known GROUP BY 1)
+SELECT l.request_id, l.user_id, l.ts, l.loan_amount, l.income, l.credit_score, l.debt_to_income, l.employment_years,
+       coalesce(a.n, 0) AS prior_requests, a.days AS days_since_last, a.probability AS prior_probability,
+       coalesce(t.n, 0) AS known_outcomes, coalesce(t.defaults, 0) AS known_defaults, l.label
+FROM labelled l LEFT JOIN asked a USING (request_id) LEFT JOIN told t USING (request_id)
+"""

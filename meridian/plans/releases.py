@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meridian.operators import releases, users
 from meridian.plans.experiments import winner_combined
@@ -52,6 +53,12 @@ def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_cohorts(read_table(spark, data_dir, "prediction_requests"))
 
 
+def experiment_overlap(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Pairs of experiments that share users; entangled if their arms depend on each other (Bonferroni over all pairs)."""
+    pairs = write_result(users.experiment_overlap(read_table(spark, data_dir, "prediction_requests")), "experiment_overlap")
+    return pairs.withColumn("entangled", F.col("p_value") < alpha / max(pairs.count(), 1))
+
+
 # Reference SQL (DuckDB).
 
 CANARY_CHECK_SQL = NAN_SAFE_DUCKDB + f"""
@@ -96,3 +103,19 @@ SELECT n.cohort_week, ((w.week - n.cohort_week) // 7)::INT AS week_offset, users
        coalesce(active, 0) / users AS retention
 FROM n JOIN w ON w.week >= n.cohort_week LEFT JOIN a ON a.cohort_week = n.cohort_week AND a.week = w.week
 """
+
+EXPERIMENT_OVERLAP_SQL = """
+WITH dealt AS (SELECT experiment_id, trim(user_id, ' ') AS user_id, min((ts, arm)) AS first FROM prediction_requests GROUP BY 1, 2),
+arms AS (SELECT experiment_id, user_id, struct_extract(first, 2) AS arm FROM dealt),
+shared AS (SELECT a.experiment_id AS experiment_a, b.experiment_id AS experiment_b, a.arm AS arm_a, b.arm AS arm_b
+           FROM arms a JOIN arms b ON a.user_id = b.user_id AND a.experiment_id < b.experiment_id),
+cells AS (SELECT experiment_a, experiment_b, arm_a, arm_b, count(*) AS n FROM shared GROUP BY ALL),
+a AS (SELECT experiment_a, experiment_b, arm_a, count(*) AS na FROM shared GROUP BY ALL),
+b AS (SELECT experiment_a, experiment_b, arm_b, count(*) AS nb FROM shared GROUP BY ALL),
+n AS (SELECT experiment_a, experiment_b, count(*) AS users, least(count(DISTINCT arm_a), count(DISTINCT arm_b)) - 1 AS free
+      FROM shared GROUP BY ALL),
+tests AS (SELECT experiment_a, experiment_b, users, free, sum((coalesce(c.n, 0) - na * nb / users) ** 2 / (na * nb / users)) AS chi2
+          FROM a JOIN b USING (experiment_a, experiment_b) JOIN n USING (experiment_a, experiment_b)
+          LEFT JOIN cells c USING (experiment_a, experiment_b, arm_a, arm_b) GROUP BY ALL)
+SELECT experiment_a, experiment_b, users, chi2, CASE WHEN free > 0 THEN sqrt(chi2 / (users * free)) ELSE 0 END AS cramers_v FROM tests
+"""
