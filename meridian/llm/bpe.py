@@ -181,6 +181,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
                 yield _with_column(rest, ids, lists)
         # An idle worker should not hold memory that the next stage needs.
         encoder.clear()
+        pa.default_memory_pool().release_unused()
 
     kept = [f for f in docs.schema.fields if f.name != text]
     return docs.mapInArrow(run, T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
