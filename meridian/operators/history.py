@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators.ordering import range_buckets
 from meridian.operators.predictions import PREDICTION_FIELDS
-from meridian.sources.tables import REQUEST_FEATURES, latest_feedback, served_requests
+from meridian.sources.tables import REQUEST_FEATURES, served_requests
 
 DAY_US = 86_400_000_000
 SUMS = ("requests", "scores", "score_sum", "known", "defaults")
@@ -20,64 +20,72 @@ def scored_requests(requests: DataFrame) -> DataFrame:
 
 
 def _events(scored: DataFrame, feedback: DataFrame) -> DataFrame:
-    """What changes a user's history, and when: requests, and outcomes as they become known, change or are withdrawn."""
+    """What changes a user's history, and when: requests, and outcomes as they become known, change or are withdrawn.
+
+    The event of a request with a 0/1 label carries its training row as ``row``.
+    """
+    # A few labels per request; each replaces the one before it.
+    in_order = Window.partitionBy("request_id").orderBy("received_at", "feedback_id", "actual_value")
+    states = {"known": F.col("actual_value").isNotNull(), "defaults": F.coalesce(F.col("actual_value") == 1, F.lit(False))}
+    changes = {k: s.cast("int") - F.coalesce(F.lag(s.cast("int")).over(in_order), F.lit(0)) for k, s in states.items()}
+    latest = F.lead(F.lit(True)).over(in_order).isNull().alias("latest")
+    told = feedback.select("request_id", "received_at", "actual_value", latest, *[c.alias(k) for k, c in changes.items()])
+
     usable = F.col("probability").isNotNull() & ~F.isnan("probability")
     at = F.unix_micros("ts")
-    asked = scored.select(
-        "user_id", at.alias("us"), F.lit(1).alias("requests"), usable.cast("int").alias("scores"),
+    row = F.struct("request_id", "ts", *REQUEST_FEATURES, F.col("actual_value").cast("int").alias("label"))
+    asked = F.struct(
+        at.alias("us"), F.lit(1).alias("requests"), usable.cast("int").alias("scores"),
         F.when(usable, F.col("probability")).otherwise(0.0).alias("score_sum"),
         F.lit(0).alias("known"), F.lit(0).alias("defaults"), at.alias("last"),
+        F.when(F.col("actual_value").isin(0, 1), row).alias("row"),
     )
-    # A few labels per request; each replaces the one before it.
-    in_order = Window.partitionBy("request_id").orderBy("received_at", "feedback_id")
-    states = {"known": F.col("actual_value").isNotNull(), "defaults": F.coalesce(F.col("actual_value") == 1, F.lit(False))}
-    changes = {k: s.cast("int") - F.coalesce(F.lag(s.cast("int")).over(in_order), F.lit(0)) for k, s in states.items()}
-    told = feedback.select("request_id", "received_at", *[c.alias(k) for k, c in changes.items()])
     # An outcome counts for later requests only, even if it was told before its own request.
-    learned = told.where("known != 0 or defaults != 0").join(scored.select("request_id", "user_id", "ts"), "request_id").select(
-        "user_id", F.unix_micros(F.greatest("ts", "received_at")).alias("us"), F.lit(0).alias("requests"),
-        F.lit(0).alias("scores"), F.lit(0.0).alias("score_sum"), "known", "defaults", F.lit(None).cast("long").alias("last"),
+    learned = F.struct(
+        F.unix_micros(F.greatest("ts", "received_at")).alias("us"), F.lit(0).alias("requests"), F.lit(0).alias("scores"),
+        F.lit(0.0).alias("score_sum"), "known", "defaults", F.lit(None).cast("long").alias("last"), F.lit(None).alias("row"),
     )
-    return asked.unionByName(learned)
+    # Each request is asked once: beside its latest label, or alone if it has none.
+    both = F.array(F.when(F.coalesce("latest", F.lit(True)), asked), F.when(F.expr("known != 0 or defaults != 0"), learned))
+    return scored.join(told, "request_id", "left").select("user_id", F.explode(F.array_compact(both)).alias("e")).select("user_id", "e.*")
 
 
-def user_history(scored: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Per user and time ``us`` of an event: the sums of all strictly earlier events, and the time of the last earlier request.
+def with_history(events: DataFrame) -> DataFrame:
+    """Events that carry a ``row``, with the sums of the user's strictly earlier events and the time of the last earlier request.
 
     Events are cut into ranges of user and time, so that a user with very
     many requests is spread over many tasks.
     """
-    sums = [F.sum(c).alias(c) for c in SUMS]
-    events = _events(scored, feedback).groupBy("user_id", "us").agg(*sums, F.max("last").alias("last"))
     tagged = range_buckets(events, ["user_id", "us"])
-    ranges = tagged.groupBy("user_id", "_b").agg(*sums, F.max("last").alias("last"))
-    earlier = (Window.unboundedPreceding, -1)
-    before = Window.partitionBy("user_id").orderBy("_b").rowsBetween(*earlier)
+    sums = [F.sum(c).alias(c) for c in SUMS]
+    # A user in several ranges comes first in all but one of them: at most one user per range.
+    parted = tagged.groupBy("_b").agg(F.min("user_id").alias("user_id")).select("user_id").distinct()
+    ranges = tagged.join(F.broadcast(parted), "user_id").groupBy("user_id", "_b").agg(*sums, F.max("last").alias("last"))
+    before = Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.select(
         "user_id", "_b", *[F.sum(c).over(before).alias(f"_{c}") for c in SUMS], F.max("last").over(before).alias("_last")
     )
-    inside = Window.partitionBy("user_id", "_b").orderBy("us").rowsBetween(*earlier)
-    both = [(F.coalesce(F.sum(c).over(inside), F.lit(0)) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in SUMS]
-    last = F.greatest(F.max("last").over(inside), F.col("_last")).alias("last")
-    return tagged.join(offsets, ["user_id", "_b"]).select("user_id", "us", *both, last)
+    inside = Window.partitionBy("user_id", "_b").orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
+    within = tagged.select("user_id", "_b", "us", "row", *[F.sum(c).over(inside).alias(c) for c in SUMS], F.max("last").over(inside).alias("last"))
+    both = [(F.coalesce(c, F.lit(0)) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in SUMS]
+    return within.where("row is not null").join(F.broadcast(offsets), ["user_id", "_b"], "left").select(
+        "user_id", "us", "row", *both, F.greatest("last", "_last").alias("last")
+    )
 
 
 def training_set(requests: DataFrame, feedback: DataFrame) -> DataFrame:
     """One row per served request with a 0/1 label: its features, and its user's history up to but not at its time.
 
     Outcomes count as they were known then: a label that came later, or that
-    later replaced another, leaves earlier rows as they are.
+    later replaced another, leaves earlier rows as they are.  Requests and
+    labels are matched once, and a training row stays with its event until
+    its history is known.
     """
-    scored = scored_requests(requests)
-    history = user_history(scored, feedback)
-    labels = latest_feedback(feedback).where(F.col("actual_value").isin(0, 1))
-    rows = scored.join(labels.select("request_id", "actual_value"), "request_id").withColumn("us", F.unix_micros("ts"))
-    joined = rows.join(history, ["user_id", "us"], "left")
-    counts = {name: F.coalesce(c, F.lit(0)).cast("long").alias(name) for name, c in (
-        ("prior_requests", "requests"), ("known_outcomes", "known"), ("known_defaults", "defaults"))}
-    return joined.select(
-        "request_id", "user_id", "ts", *REQUEST_FEATURES, counts["prior_requests"],
+    rows = with_history(_events(scored_requests(requests), feedback))
+    return rows.select(
+        "row.request_id", "user_id", "row.ts", *[f"row.{c}" for c in REQUEST_FEATURES],
+        F.col("requests").cast("long").alias("prior_requests"),
         ((F.col("us") - F.col("last")) / DAY_US).alias("days_since_last"),
         F.when(F.col("scores") > 0, F.col("score_sum") / F.col("scores")).alias("prior_probability"),
-        counts["known_outcomes"], counts["known_defaults"], F.col("actual_value").cast("int").alias("label"),
+        F.col("known").cast("long").alias("known_outcomes"), F.col("defaults").cast("long").alias("known_defaults"), "row.label",
     )
