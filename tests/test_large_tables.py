@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from meridian.operators import history
+from meridian.operators import history, triggers
 
 START = datetime(2026, 9, 1, tzinfo=timezone.utc)
 
@@ -21,6 +21,17 @@ def _counted(df, column):
     return df.withColumn(column, F.udf(count, kind).asNondeterministic()(column)), seen
 
 
+def test_snapshots_of_a_task_are_bounded(spark, monkeypatch):
+    # Made-up snapshots: one a minute, every tenth with a high error rate.
+    rows = [("m", "pod", START + timedelta(minutes=i), 0.9, 0.5 if i % 10 == 0 else 0.01, 0.9, 0.0, 0.0, 10.0) for i in range(200)]
+    metrics = "accuracy double, error_rate double, f1_score double, data_drift_score double, concept_drift_score double, latency_p95 double"
+    snapshots = spark.createDataFrame(rows, f"model_id string, instance_id string, ts timestamp, {metrics}")
+    monkeypatch.setattr(triggers, "TASK_ROWS", 5, raising=False)
+    fired = triggers.retraining_triggers(snapshots)
+    assert fired.rdd.getNumPartitions() >= 40
+    assert sorted(r["ts"].minute + 60 * r["ts"].hour for r in fired.collect()) == list(range(30, 200, 10))
+
+
 def test_history_reads_requests_once(spark):
     # Made-up requests of 40 users, five each, with a label for every second one.
     rows = [(i, START + timedelta(hours=i), START + timedelta(hours=i), f"u{i % 40}", 200, 0.5) for i in range(200)]
