@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from meridian.operators import history, triggers
+from meridian.operators import history, models, triggers
 
 START = datetime(2026, 9, 1, tzinfo=timezone.utc)
 
@@ -21,6 +21,22 @@ def _counted(df, column):
     return df.withColumn(column, F.udf(count, kind).asNondeterministic()(column)), seen
 
 
+def test_training_rows_of_a_task_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(models, "TASK_ROWS", 100, raising=False)
+    spread = models.spread(spark.range(0, 5000, 1, 20).withColumnRenamed("id", "x"))
+    sizes = spread.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 5000
+    assert sizes.max() <= 110
+
+
+def test_quality_scores_each_row_once(spark):
+    rows = [("test" if i % 3 else "train", i % 2, (i % 7) / 7, int(i % 7 > 3)) for i in range(300)]
+    scored, seen = _counted(spark.createDataFrame(rows, "split string, label int, probability double, prediction int"), "probability")
+    quality = {r["split"]: r for r in models.split_quality(scored).collect()}
+    assert {k: r["rows"] for k, r in quality.items()} == {"test": 200, "train": 100}
+    assert seen.value == 300
+
+
 def test_snapshots_of_a_task_are_bounded(spark, monkeypatch):
     # Made-up snapshots: one a minute, every tenth with a high error rate.
     rows = [("m", "pod", START + timedelta(minutes=i), 0.9, 0.5 if i % 10 == 0 else 0.01, 0.9, 0.0, 0.0, 10.0) for i in range(200)]
