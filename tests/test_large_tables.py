@@ -29,6 +29,18 @@ def test_training_rows_of_a_task_are_bounded(spark, monkeypatch):
     assert sizes.max() <= 110
 
 
+def test_similar_requests_lie_together_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models, "REQUEST_TASK_ROWS", 100)
+    number = F.col("id") * 7919 % 2003
+    requests = spark.range(0, 2000, 1, 4).select(
+        number.alias("credit_score"), *[F.col("id").alias(c) for c in ("debt_to_income", "income", "loan_amount")]
+    )
+    tasks = models.request_training_rows(requests).rdd.map(lambda r: r["credit_score"]).glom().collect()
+    assert sorted(v for task in tasks for v in task) == sorted(i * 7919 % 2003 for i in range(2000))
+    assert max(map(len, tasks)) <= 110
+    assert all(task == sorted(task) for task in tasks)
+
+
 def test_quality_scores_each_row_once(spark):
     rows = [("test" if i % 3 else "train", i % 2, (i % 7) / 7, int(i % 7 > 3)) for i in range(300)]
     scored, seen = _counted(spark.createDataFrame(rows, "split string, label int, probability double, prediction int"), "probability")
