@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from meridian.operators import history, models, triggers
+from meridian.operators.ordering import running_totals
 
 START = datetime(2026, 9, 1, tzinfo=timezone.utc)
 
@@ -41,6 +42,22 @@ def test_similar_requests_lie_together_in_bounded_tasks(spark, monkeypatch):
     assert all(task == sorted(task) for task in tasks)
 
 
+def test_splits_rank_hashes_and_leave_wide_rows_where_they_are(spark, monkeypatch):
+    ranked = []
+
+    def totals(df, *args, **kwargs):
+        ranked.append(df.columns)
+        return running_totals(df, *args, **kwargs)
+
+    monkeypatch.setattr(models, "running_totals", totals)
+    loans = spark.range(1000).select(F.col("id").alias("loan_id"), (F.col("id") % 4 == 0).cast("int").alias("label"), F.lit("x").alias("desc"))
+    split = models.stratified_split(loans)
+    sizes = {(r["label"], r["split"]): r["count"] for r in split.groupBy("label", "split").count().collect()}
+    shares = (("train", 0.6), ("validation", 0.2), ("test", 0.2))
+    assert sizes == {(label, name): round(n * share) for label, n in ((0, 750), (1, 250)) for name, share in shares}
+    assert len(ranked) == 1 and not {"desc", "loan_id"} & set(ranked[0])
+
+
 def test_quality_scores_each_row_once(spark):
     rows = [("test" if i % 3 else "train", i % 2, (i % 7) / 7, int(i % 7 > 3)) for i in range(300)]
     scored, seen = _counted(spark.createDataFrame(rows, "split string, label int, probability double, prediction int"), "probability")
