op3_quantised_vectors: copy a vector once per group of lists, not once per list

Symptom: On 51,282 embeddings the query took 3,553 CPU seconds per GB of input (JVM 1,514, Python 2,111, GC 16).
Evidence: Nearly every list can hold a neighbour, so the search wrote 1,476,488 copies of the vectors and shuffled 2,939,709; each pair was also compared from both sides, with new distance tables for every list.
Fix: The lists of a label are searched in groups of about 4,096 vectors, two groups meet in one place, each pair is compared once, and one set of tables serves all lists.
Effect: at 0.6 GB of input CPU 389 -> 230 s, shuffle 1.18 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.17 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 151 -> 68 MB; at 6 GB of input CPU 9584 -> 1394 s, shuffle 53.69 -> 9.83 GB, spill 38.34 -> 0.00 GB, read 1.70 -> 1.68 GB, longest task 199 -> 13 s, peak JVM execution memory of a task 1040 -> 109 MB; with hot keys, at 0.6 GB of input CPU 363 -> 250 s, shuffle 0.83 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 109 -> 67 MB.

@@ -4,10 +4,14 @@ A coarse quantiser deals the unit vectors into inverted lists; what remains
 after its centroid is taken off is stored as one code per subspace.  A query
 looks into every list that can hold a neighbour: the vectors of a list lie on
 their centroid's side of the plane half way to the query's own centroid, so a
-list whose plane is further away than the search radius is left out.  Inside
-a list, distances come from a table of the query's distance to every codeword.
-A code misplaces its vector by a known distance, so only pairs beyond radius
-plus that error are dropped, and the others get the exact cosine.
+list whose plane is further away than the search radius is left out.
+Distances come from tables of the query's products with every centroid and
+codeword.  A code misplaces its vector by a known distance, so only pairs
+beyond radius plus that error are dropped, and the others get the exact cosine.
+
+The lists of a label are searched in groups of a few thousand vectors, and two
+groups meet in one place: a vector is copied once for each group that can hold
+a neighbour, and every pair is compared once.
 
 Both quantisers are fitted on a bounded sample; they decide how much is
 compared, not what is found.
@@ -21,14 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meridian.llm.common import stored, tiled
+from meridian.llm.common import broadcast_if_small, stored, tiled
 from meridian.llm.components import connected_components, local_components
 
 SAMPLE_VECTORS = 20_000
 LISTS = 32
 SUBSPACES = 8
 CODEWORDS = 64
-BLOCK = 1024
+GROUP_ROWS = 4096
+BLOCK = 512
 
 
 def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -64,18 +69,20 @@ class Quantiser:
         to_plane = (d - d[np.arange(len(x)), own][:, None]) / (2 * np.maximum(apart, 1e-12))
         return own, to_plane <= radius + 1e-6
 
-    def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(codes, distance between each residual and what its codes stand for)."""
-        codes = np.stack([_distances(residuals[:, p], c).argmin(1) for p, c in zip(self.parts, self.codewords)], axis=1)
-        meant = np.concatenate([c[codes[:, i]] for i, c in enumerate(self.codewords)], axis=1)
-        return codes, np.linalg.norm(residuals - meant, axis=1)
+    def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(list and codes of each vector, the vector that they stand for)."""
+        own = _distances(x, self.centroids).argmin(1)
+        residuals = x - self.centroids[own]
+        codes = [_distances(residuals[:, p], c).argmin(1) for p, c in zip(self.parts, self.codewords)]
+        meant = np.concatenate([c[code] for c, code in zip(self.codewords, codes)], axis=1)
+        return np.stack([own, *codes]), self.centroids[own] + meant
 
-    def table_distances(self, residuals: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Distances of query residuals to coded vectors, summed from one table per subspace."""
-        total = np.zeros((len(residuals), len(codes)), np.float32)
-        for i, (part, words) in enumerate(zip(self.parts, self.codewords)):
-            total += _distances(residuals[:, part], words).astype(np.float32)[:, codes[:, i]]
-        return np.sqrt(total)
+    def table_distances(self, x: np.ndarray, codes: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Squared distances of coded vectors (rows) of squared ``length`` to unit vectors ``x``, from one table per code."""
+        total = (1 - 2 * self.centroids @ x.T).astype(np.float32)[codes[0]]
+        for part, words, code in zip(self.parts, self.codewords, codes[1:]):
+            total += (-2 * words @ x[:, part].T).astype(np.float32)[code]
+        return total + length.astype(np.float32)[:, None]
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -85,46 +92,51 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 def _place(quantiser: Quantiser, radius: float):
     def place(batches):
-        """A row for each list that a vector must be compared in; ``home`` marks its own."""
+        """Adds a vector's ``home`` among the groups of its label's lists, and the group of each list it must be compared in."""
         for batch in batches:
             if len(batch):
                 own, open_lists = quantiser.lists(_unit(batch["vector"]), radius)
-                row, at = np.nonzero(open_lists)
-                yield batch.iloc[row].assign(list=at, home=own[row] == at)
+                n_lists = open_lists.shape[1]
+                group = np.arange(n_lists) * batch["groups"].to_numpy()[:, None] // n_lists
+                meets = [g[is_open] for g, is_open in zip(group, open_lists)]
+                yield batch.drop(columns="groups").assign(home=group[np.arange(len(own)), own], meets=meets)
 
     return place
 
 
 def _compare(quantiser: Quantiser, radius: float, min_cosine: float):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        """Per vector of a tile: copies linked to it by vectors at home here, and the root of its links."""
-        ids, weights = rows["id"].to_numpy(), rows["copies"].to_numpy()
-        cells, chunks, lists = rows["cell"].to_numpy(), rows["chunk"].to_numpy(), rows["list"].to_numpy()
-        home, unit = rows["home"].to_numpy(), _unit(rows["vector"])
+        """Per vector of a tile: copies linked to it here, and the root of its links."""
+        rows = rows.sort_values("cell", ignore_index=True)
+        ids, weights, unit = rows["id"].to_numpy(), rows["copies"].to_numpy(), _unit(rows["vector"])
+        home, meets, chunks = rows["home"].to_numpy(), rows["meets"].to_numpy(), rows["chunk"].to_numpy()
         mixed = bool((rows["other"] != rows["chunk"]).any())
+        codes, meant = quantiser.encode(unit)
+        length, reach = (meant**2).sum(1), radius + np.linalg.norm(unit - meant, axis=1)
         links, label = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for cell in np.unique(cells):
-            every = np.flatnonzero(cells == cell)
-            members = every[home[every]]
-            if not len(members):
-                continue
-            centre = quantiser.centroids[lists[every[0]]]
-            codes, error = quantiser.encode(unit[members] - centre)
-            for a in range(0, len(every), BLOCK):
-                query = every[a : a + BLOCK]
-                for b in range(0, len(members), BLOCK * 4):
-                    part = slice(b, b + BLOCK * 4)
-                    near = quantiser.table_distances(unit[query] - centre, codes[part]) <= radius + error[part] + 1e-4
-                    q, m = np.nonzero(near)
-                    q, m = query[q], members[part][m]
-                    # A tile of two chunks holds the pairs between them; each chunk's own pairs have their own tile.
-                    wanted = (q != m) & ((chunks[q] != chunks[m]) | (not mixed))
+        for cell in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(rows["cell"])) + 1):
+            # A cell of two groups, or a tile of two chunks, holds the pairs between them; each one's own pairs are elsewhere.
+            if home[cell[0]] != meets[cell[0]]:
+                left, right = cell[home[cell] < meets[cell]], cell[home[cell] > meets[cell]]
+            elif mixed:
+                left, right = cell[chunks[cell] == chunks[cell].min()], cell[chunks[cell] == chunks[cell].max()]
+            else:
+                left = right = cell
+            for a in range(0, len(left), BLOCK):
+                query = left[a : a + BLOCK]
+                for b in range(a if right is left else 0, len(right), BLOCK):
+                    part = right[b : b + BLOCK]
+                    distance = quantiser.table_distances(unit[query], codes[:, part], length[part])
+                    m, q = np.nonzero(distance <= reach[part][:, None] ** 2 + 1e-4)
+                    q, m = query[q], part[m]
+                    wanted = ((q < m) | (right is not left)) & ((chunks[q] != chunks[m]) | (not mixed))
                     q, m = q[wanted], m[wanted]
                     close = np.einsum("ij,ij->i", unit[q], unit[m]) >= min_cosine
                     q, m = q[close], m[close]
-                    links += np.bincount(q, weights[m], len(rows)).astype(np.int64)
+                    np.add.at(links, q, weights[m])
+                    np.add.at(links, m, weights[q])
                     label = local_components(len(rows), q, m, label)
-        found = (links > 0) | (label != np.arange(len(rows)))
+        found = links > 0
         return pd.DataFrame({"id": ids[found], "links": links[found], "root": ids[label[found]]})
 
     return compare
@@ -153,9 +165,10 @@ def near_duplicate_vectors(
         marked.where("usable").groupBy(*group).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
         "distinct-vectors",
     )
+    sizes = stored(distinct.groupBy("label", F.size("vector").alias("size")).count(), "label-sizes")
     answers = []
-    for size in [r[0] for r in distinct.select(F.size("vector")).distinct().collect()]:
-        answers.append(_links(distinct.where(F.size("vector") == size), min_cosine))
+    for size in [r[0] for r in sizes.select("size").distinct().collect()]:
+        answers.append(_links(distinct.where(F.size("vector") == size), sizes.where(F.col("size") == size), min_cosine))
     schema = "id long, links long, root long"
     found = rows.sparkSession.createDataFrame([], schema)
     for one in answers:
@@ -178,13 +191,22 @@ def near_duplicate_vectors(
     )
 
 
-def _links(distinct: DataFrame, min_cosine: float) -> DataFrame:
+def _links(distinct: DataFrame, sizes: DataFrame, min_cosine: float) -> DataFrame:
     """(id, links, root) of the vectors that have a neighbour, one row per tile that found one."""
     radius = float(np.sqrt(2 - 2 * min_cosine))
     sample = distinct.orderBy(F.xxhash64("vector")).limit(SAMPLE_VECTORS).select("vector").toArrow().to_pandas()
     quantiser = Quantiser(_unit(sample["vector"]))
-    given = distinct.select("id", F.col("label").cast("string").alias("label"), "vector", "copies")
-    schema = T.StructType([*given.schema, T.StructField("list", T.IntegerType()), T.StructField("home", T.BooleanType())])
-    placed = stored(given.mapInPandas(_place(quantiser, radius), schema), "inverted-lists")
-    tiles = tiled(placed, F.xxhash64("label", "list"), F.col("id"), 4096, 4096)
+    # A label of up to GROUP_ROWS vectors is one group; a larger one has at most a group per list.
+    groups = F.least(F.ceil(F.col("count") / GROUP_ROWS), F.lit(len(quantiser.centroids))).cast("int").alias("groups")
+    large = sizes.where(F.col("count") > GROUP_ROWS).select("label", groups)
+    given = distinct.join(broadcast_if_small(large), "label", "left").select(
+        "id", F.col("label").cast("string").alias("label"), "vector", "copies", F.coalesce("groups", F.lit(1)).alias("groups")
+    )
+    schema = T.StructType(
+        [*given.drop("groups").schema, T.StructField("home", T.IntegerType()), T.StructField("meets", T.ArrayType(T.IntegerType()))]
+    )
+    placed = given.mapInPandas(_place(quantiser, radius), schema).withColumn("meets", F.array_distinct("meets"))
+    placed = stored(placed, "inverted-lists").withColumn("meets", F.explode("meets"))
+    cell = F.xxhash64("label", F.least("home", "meets"), F.greatest("home", "meets"))
+    tiles = tiled(placed, cell, F.col("id"), GROUP_ROWS, GROUP_ROWS)
     return tiles.groupBy("tile").applyInPandas(_compare(quantiser, radius, min_cosine), "id long, links long, root long")

@@ -220,6 +220,27 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.near_duplicate_vectors(table.limit(0), 0.93).count() == 0
 
 
+@pytest.mark.parametrize("group_rows, most_copies", [(4096, 1), (60, 24)])
+def test_vectors_are_dealt_once_per_group_of_lists(spark, monkeypatch, group_rows, most_copies):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(150, 16))
+    x = np.concatenate([base, base + rng.normal(size=(150, 16)) * 0.2]).astype(np.float32)
+    of = np.array([0] * 250 + [1] * 50)
+    rows = [(i, v.tolist(), int(c)) for i, (v, c) in enumerate(zip(x, of))]
+    dealt, tiled = [], vectors.tiled
+    monkeypatch.setattr(vectors, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(vectors, "tiled", lambda given, *more: dealt.append(given.count()) or tiled(given, *more))
+    # Each row comes twice.
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows * 2, "vec_id long, embedding array<float>, label int"), 0.93)
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93) & (of[:, None] == of)
+    root = groups(range(300), list(zip(*map(np.ndarray.tolist, np.nonzero(near)))))
+    assert Counter(tuple(r) for r in found.collect()) == Counter(
+        {(i, int(near[i].sum()) * 2 - 1, root[i], root[i] == i): 2 for i in range(300)}
+    )
+    assert 300 <= dealt[0] <= 300 * most_copies
+
+
 def test_secrets_and_their_trigrams(spark):
     assert secrets.trigram_query("[0-9a-f]{24,}") == []
     assert secrets.trigram_query("AKIA[A-Z0-9]{16,}") == [["aki", "kia"]]
