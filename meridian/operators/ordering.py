retraining_queue: shuffle snapshots and labelled rows fewer times

Symptom: On 0.11 GB of input the query wrote 440 MB of shuffle data and read 500.
Evidence: Look-back sums sent each snapshot through 14 shuffles, among them eight marks per snapshot there and back, and 1.2 million labelled rows were sorted and shuffled three times to count those in 165 training windows.
Fix: Snapshots are dealt by time once and their sums sent on to the minutes that need them (7 shuffles); labelled rows of an hour in which no training window begins or ends are counted before they are sorted.
Effect: at 1 GB of input CPU 1255 -> 888 s, shuffle 4.74 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.83 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 910 -> 910 MB; at 6 GB of input CPU 4011 -> 2606 s, shuffle 29.23 -> 15.14 GB, spill 3.10 -> 0.00 GB, read 6.23 -> 5.06 GB, longest task 49 -> 33 s, peak JVM execution memory of a task 2080 -> 503 MB; with hot keys, at 1 GB of input CPU 1254 -> 1032 s, shuffle 4.74 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.83 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 910 -> 910 MB.

@@ -84,12 +84,27 @@ def totals_up_to(
     return totals.where("_point = 1").select(*keys, order, *[f"cum_{v}" for v in values])
 
 
+def _summed_between(rows: DataFrame, points: DataFrame, keys: list[str], order: str, step: int) -> DataFrame:
+    """``rows`` with ``order`` raised to the end of its step of ``step``, unless the key has a point in that step."""
+    number = F.floor(F.col(order) / step)
+    steps = points.select(*keys, number.alias("_step"), F.lit(True).alias("_exact")).distinct()
+    placed = rows.withColumn("_step", number).join(steps, [*keys, "_step"], "left")
+    return placed.withColumn(order, F.when(F.col("_exact"), F.col(order)).otherwise((F.col("_step") + 1) * step - 1)).drop("_step", "_exact")
+
+
 def window_totals(
-    rows: DataFrame, windows: DataFrame, keys: list[str], order: str, start: str, end: str, values: list[str]
+    rows: DataFrame, windows: DataFrame, keys: list[str], order: str, start: str, end: str, values: list[str], step: int | None = None
 ) -> DataFrame:
-    """``windows`` with the sums of ``values`` over the key's rows whose whole number ``order`` lies in [start, end]."""
+    """``windows`` with the sums of ``values`` over the key's rows whose whole number ``order`` lies in [start, end].
+
+    Where windows are few beside the rows, ``step`` saves sorting most rows:
+    those of a step of ``order`` in which no window of the key begins or ends
+    are first summed into one.
+    """
     before, upto = F.col(start) - 1, F.col(end)
     points = windows.select(*keys, F.explode(F.array(before, upto)).alias(order)).distinct()
+    if step:
+        rows = _summed_between(rows, points, keys, order, step)
     sums = totals_up_to(rows, points, keys, order, values)
     at_start = sums.select(*keys, F.col(order).alias("_w_before"), *[F.col(f"cum_{v}").alias(f"_before_{v}") for v in values])
     at_end = sums.select(*keys, F.col(order).alias("_w_upto"), *[F.col(f"cum_{v}").alias(f"_upto_{v}") for v in values])

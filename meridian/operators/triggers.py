@@ -21,7 +21,7 @@ HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 COOLDOWN_HOURS = 6
 DATA_WINDOW_DAYS = 30
-# Each snapshot is sorted as eight rows of about 200 bytes, twice.
+# Each snapshot is sorted as seven rows of about 250 bytes, twice.
 TASK_ROWS = 50_000
 SEVERITY_RANK = {"low": 1, "medium": 2, "high": 3, "critical": 4}
 
@@ -46,16 +46,18 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     return rows.select("model_id", "instance_id", "ts", *metrics)
 
 
-def _recent_means(rows: DataFrame, tasks: int) -> DataFrame:
-    """Per (model_id, _us): _n24, and for each rule its look-back's row count _n<i> and mean _m<i>.
+def _with_recent_means(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` with _n24, and for each rule its look-back's row count _n<i> and mean _m<i>.
 
     A look-back of whole hours that ends within minute m begins within an
     earlier minute at the same second.  It is summed from three parts: the
     whole minutes in between, from one total per model and minute; the rows
     of minute m up to its end; and the rows after its begin in the first
-    minute.  So a window sorts either one model's minutes of two days or one
-    model's rows of a single minute, however many instances report.  The
-    rows are spread over ``tasks`` tasks.
+    minute.  For the last part, each time's sums are sent on by every
+    look-back's hours to the minute that needs them.  So a window sorts
+    either one model's minutes of two days or what one model has for a single
+    minute, however many instances report.  The rows are spread over
+    ``tasks`` tasks.
     """
     spans = {f"_{i}": (metric, hours) for i, (metric, _, _, hours, *_) in enumerate(RULES)}
     metrics = sorted({metric for metric, _ in spans.values()})
@@ -64,7 +66,7 @@ def _recent_means(rows: DataFrame, tasks: int) -> DataFrame:
         parts += [F.count(m).alias(f"c_{m}"), F.coalesce(F.sum(m), F.lit(0.0)).alias(f"s_{m}")]
     names = ["n", *[f"{side}_{m}" for m in metrics for side in "cs"]]
     minute = F.floor(F.col("at") / MINUTE_US).alias("minute")
-    times = rows.groupBy("model_id", F.col("_us").alias("at")).agg(*parts)
+    times = rows.groupBy("model_id", "ts").agg(*parts).withColumn("at", F.unix_micros("ts"))
 
     # For every span: its sums over the whole minutes before a row's own.
     days = F.explode(F.array(F.floor(F.col("minute") / 1440), F.floor(F.col("minute") / 1440) + 1))
@@ -91,46 +93,49 @@ def _recent_means(rows: DataFrame, tasks: int) -> DataFrame:
         .drop("day")
     )
 
-    # The two edges: a mark at the row's own time, and one at the begin of every span.
-    back = F.explode(F.array(*[F.lit(h) for h in (0, *sorted(inner))])).alias("hours")
-    marks = times.select("model_id", F.col("at").alias("_us"), back)
-    marks = marks.withColumn("at", F.col("_us") - F.col("hours") * HOUR_US)
-    both = times.unionByName(marks, allowMissingColumns=True).withColumn("minute", minute)
-    both = both.repartition(tasks, "model_id", "minute")
+    # The edge where spans begin: earlier times, sent on by the span's hours, as far as they lie after a row.
+    def needed(column: str, metric: str):
+        return F.when(F.col("hours").isin([h for m, h in spans.values() if m == metric]), F.col(column))
+
+    sent = times.withColumn("hours", F.explode(F.array(*[F.lit(h) for h in sorted(inner)]))).select(
+        "model_id", (F.col("at") + F.col("hours") * HOUR_US).alias("at"), "hours", "n",
+        *[needed(f"c_{m}", m).alias(f"c_{m}") for m in metrics],
+        *[needed(f"s_{m}", m).alias(m) for m in metrics],
+    )
+    own = rows.select("model_id", "instance_id", F.unix_micros("ts").alias("at"), *metrics)
+    both = own.unionByName(sent, allowMissingColumns=True).withColumn("minute", minute).repartition(tasks, "model_id", "minute")
     same_minute = Window.partitionBy("model_id", "minute")
-    upto = same_minute.orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
     after = same_minute.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
-    edge = [F.coalesce(F.when(F.col("hours") == 0, F.sum(c).over(upto)).otherwise(F.sum(c).over(after)), F.lit(0)).alias(c) for c in names]
-    edges = both.select("model_id", "_us", "hours", *edge).where("hours is not null")
+    upto = same_minute.orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
 
-    def part(column: str, hours: int, name: str):
-        return F.sum(F.when(F.col("hours").isin(0, hours), F.col(column))).alias(f"e{name}")
+    def begin(column: str, hours: int):
+        return F.coalesce(F.sum(F.when(F.col("hours") == hours, F.col(column))).over(after), F.lit(0))
 
-    ends = [part("n", 24, "_n24")]
+    begins, ends = {"_n24": begin("n", 24)}, {"_n24": F.count("*").over(upto)}
     for key, (metric, hours) in spans.items():
-        ends += [part("n", hours, f"_n{key}"), part(f"c_{metric}", hours, f"_c{key}"), part(f"s_{metric}", hours, f"_s{key}")]
-    joined = (
-        edges.repartition(tasks, "model_id", "_us")
-        .groupBy("model_id", "_us")
-        .agg(*ends)
-        .withColumn("minute", F.floor(F.col("_us") / MINUTE_US))
-        .repartition(tasks, "model_id", "minute")
-        .join(between.repartition(tasks, "model_id", "minute"), ["model_id", "minute"])
-    )
+        begins |= {f"_n{key}": begin("n", hours), f"_c{key}": begin(f"c_{metric}", hours), f"_s{key}": begin(metric, hours)}
+        ends |= {
+            f"_n{key}": F.count("*").over(upto),
+            f"_c{key}": F.count(metric).over(upto),
+            f"_s{key}": F.coalesce(F.sum(metric).over(upto), F.lit(0)),
+        }
+    edges = both.select(*own.columns, "minute", "hours", *[v.alias(f"b{k}") for k, v in begins.items()]).where("hours is null")
+    # The edge where they end: only the rows themselves are left to sort.
+    edges = edges.select(*own.columns, "minute", *[(F.col(f"b{k}") + v).alias(f"e{k}") for k, v in ends.items()])
+    joined = edges.join(between.repartition(tasks, "model_id", "minute"), ["model_id", "minute"])
     total = {name: F.col(name) + F.col(f"e{name}") for name in sums}
     out = [total["_n24"].alias("_n24")]
     for i, key in enumerate(spans):
         mean = F.try_divide(total[f"_s{key}"], total[f"_c{key}"])
         out += [total[f"_n{key}"].alias(f"_n{i}"), mean.alias(f"_m{i}")]
-    return joined.select("model_id", "_us", *out)
+    return joined.select("model_id", "instance_id", F.timestamp_micros("at").alias("ts"), *metrics, *out)
 
 
 def retraining_triggers(snapshots: DataFrame) -> DataFrame:
     """Every (snapshot, rule) that fires, with the value and the look-back mean."""
-    rows = clean_snapshots(snapshots).withColumn("_us", F.unix_micros("ts"))
     tasks = task_count(snapshots.sparkSession, snapshots.count(), TASK_ROWS)
-    at = "model_id", "_us"
-    recent = rows.repartition(tasks, *at).join(_recent_means(rows, tasks).repartition(tasks, *at), list(at))
+    # Dealt by time, repeated rows and the instances of one time meet without another shuffle.
+    recent = _with_recent_means(clean_snapshots(snapshots.repartition(tasks, "model_id", "ts")), tasks)
     fired = []
     for order, (metric, test, thr, _, min24, kind, severity) in enumerate(RULES):
         value, mean = F.col(metric), F.col(f"_m{order}")
@@ -265,7 +270,7 @@ def retraining_queue(accepted: DataFrame, labelled: DataFrame, window_days: int
     options = F.array().cast("array<string>")
     for kind, names in RETRAINING_OPTIONS.items():
         options = F.when(F.col("trigger_type") == kind, F.array(*[F.lit(n) for n in names])).otherwise(options)
-    return window_totals(rows, windows, ["model_id"], "us", "_from", "_to", ["training_rows"]).select(
+    return window_totals(rows, windows, ["model_id"], "us", "_from", "_to", ["training_rows"], HOUR_US).select(
         "model_id", "ts", "trigger_type", "severity", "priority", "window_start",
         F.col("training_rows").cast("long").alias("training_rows"), options.alias("options"),
     )

@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from meridian.operators import labels, ordering, releases, triggers
 
@@ -59,18 +60,41 @@ def test_queue_counts_labelled_rows_in_each_window(spark):
     assert rows == {("m", day[40]): (31, ["drift_adaptation"]), ("m", day[45]): (31, []), ("other", day[5]): (0, [])}
 
 
-def test_window_totals_equal_a_loop(spark):
+@pytest.mark.parametrize("step", [None, 1, 7, 1000])
+def test_window_totals_equal_a_loop(spark, step):
     rng = random.Random(2)
     rows = [(rng.choice(["hot", "hot", "hot", "cold", None]), rng.randrange(50), rng.choice([1, 2, None])) for _ in range(300)]
     windows = [(k, i, i + rng.randrange(-1, 40)) for k in ("hot", "cold", "absent") for i in range(0, 50, 7)] * 2
     found = ordering.window_totals(
         spark.createDataFrame(rows, "k string, at long, v long"), spark.createDataFrame(windows, "k string, a long, b long"),
-        ["k"], "at", "a", "b", ["v"],
+        ["k"], "at", "a", "b", ["v"], step,
     )
     want = [(k, a, b, sum(v or 0 for key, at, v in rows if key == k and a <= at <= b)) for k, a, b in windows]
     assert sorted(tuple(r) for r in found.collect()) == sorted(want)
 
 
+def test_queue_sorts_only_rows_near_the_ends_of_windows(spark, monkeypatch):
+    accepted = [("m", START + timedelta(days=40), "data_drift", "high", 3)]
+    # A request every minute for 50 days, all of one model.
+    labelled = spark.range(50 * 1440).select(
+        F.lit("m").alias("model_version"), (F.lit(START) + F.make_dt_interval(mins=F.col("id"))).alias("ts"), F.lit(1).alias("actual_value")
+    )
+    sorted_rows, buckets = [], ordering.range_buckets
+    monkeypatch.setattr(ordering, "range_buckets", lambda df, *more: sorted_rows.append(df.count()) or buckets(df, *more))
+    found = triggers.retraining_queue(
+        spark.createDataFrame(accepted, "model_id string, ts timestamp, trigger_type string, severity string, priority int"), labelled
+    )
+    assert [r["training_rows"] for r in found.collect()] == [30 * 1440 + 1]
+    assert sorted_rows[0] <= 50 * 24 + 2 * 60 + 2
+
+
+def test_look_backs_need_few_shuffles(spark):
+    metrics = ", ".join(f"{rule[0]} double" for rule in triggers.RULES)
+    fired = triggers.retraining_triggers(spark.createDataFrame([], f"model_id string, instance_id string, ts timestamp, {metrics}"))
+    plan = fired._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange hashpartitioning") <= 8
+
+
 def test_look_back_means_with_many_instances_in_a_minute(spark):
     """Windows begin and end inside minutes and cross midnight; metrics may be missing."""
     rng = random.Random(4)
