history_training_set: sum a user's history in one pass

Symptom: For 0.09 GB of input the query read 13.1 million rows.
Evidence: Requests and labels were joined a second time just to set the bounds of user and time ranges, and the stored ranges were then read three times.
Fix: All events of a user are summed by one window; only users with over 10,000 requests and a thousandth of all are still cut into ranges. Finding them takes a count of requests per user.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 863 -> 583 s, shuffle 4.95 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.55 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3830 -> 2170 s, shuffle 29.70 -> 22.31 GB, spill 0.00 -> 0.00 GB, read 19.81 -> 9.31 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 834 -> 835 s, shuffle 4.77 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 4.81 GB, longest task 9 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from meridian.operators.ordering import range_buckets
 from meridian.operators.predictions import PREDICTION_FIELDS
+from meridian.sources.sinks import write_result
 from meridian.sources.tables import REQUEST_FEATURES, served_requests
 
 DAY_US = 86_400_000_000
 SUMS = ("requests", "scores", "score_sum", "known", "defaults")
+# One task can sort this many requests of a user, whatever the size of the table.
+USER_REQUESTS = 10_000
 
 
 def scored_requests(requests: DataFrame) -> DataFrame:
@@ -50,12 +53,36 @@ def _events(scored: DataFrame, feedback: DataFrame) -> DataFrame:
     return scored.join(told, "request_id", "left").select("user_id", F.explode(F.array_compact(both)).alias("e")).select("user_id", "e.*")
 
 
-def with_history(events: DataFrame) -> DataFrame:
+def frequent_users(requests: DataFrame) -> list[str | None]:
+    """Users with more than USER_REQUESTS requests and a thousandth of all requests: no more than a thousand users."""
+    counts = requests.groupBy(F.trim("user_id").alias("user_id")).count()
+    total, most = counts.agg(F.sum("count"), F.max("count")).first()
+    limit = max(USER_REQUESTS, (total or 0) // 1000)
+    return [r["user_id"] for r in counts.where(F.col("count") > limit).collect()] if (most or 0) > limit else []
+
+
+def with_history(events: DataFrame, frequent: list[str | None]) -> DataFrame:
     """Events that carry a ``row``, with the sums of the user's strictly earlier events and the time of the last earlier request.
 
-    Events are cut into ranges of user and time, so that a user with very
-    many requests is spread over many tasks.
+    A task reads all events of a user, except for the ``frequent`` users,
+    who are spread over many tasks.
     """
+    if not frequent:
+        return _history_by_user(events)
+    # Stored, so that the two kinds of users don't match requests and labels twice.
+    events = write_result(events, "user_events")
+    often = F.coalesce(F.col("user_id").isin([u for u in frequent if u is not None]), F.lit(None in frequent))
+    return _history_by_user(events.where(~often)).unionByName(_history_by_range(events.where(often)))
+
+
+def _history_by_user(events: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy("user_id").orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
+    sums = [F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in SUMS]
+    return events.select("user_id", "us", "row", *sums, F.max("last").over(earlier).alias("last")).where("row is not null")
+
+
+def _history_by_range(events: DataFrame) -> DataFrame:
+    """The same from events cut into ranges of user and time, so that one user's may lie in many tasks."""
     tagged = range_buckets(events, ["user_id", "us"])
     sums = [F.sum(c).alias(c) for c in SUMS]
     # A user in several ranges comes first in all but one of them: at most one user per range.
@@ -81,7 +108,7 @@ def training_set(requests: DataFrame, feedback: DataFrame) -> DataFrame:
     labels are matched once, and a training row stays with its event until
     its history is known.
     """
-    rows = with_history(_events(scored_requests(requests), feedback))
+    rows = with_history(_events(scored_requests(requests), feedback), frequent_users(requests))
     return rows.select(
         "row.request_id", "user_id", "row.ts", *[f"row.{c}" for c in REQUEST_FEATURES],
         F.col("requests").cast("long").alias("prior_requests"),
